@@ -218,22 +218,26 @@ def post_listing_snapshot(listings: DataFrame, community: str | None = None
     return snapshot, rejects
 
 
-def post_csv_documents(snapshot: DataFrame, max_rows: int = 300, salts: int = 64) -> DataFrame:
+def post_csv_documents(snapshot: DataFrame, max_rows: int = 300,
+                       bucket_chunks: int = 1000) -> DataFrame:
     """Cut each run date's snapshot rows into CSV documents of at most ``max_rows``.
 
-    Rows are spread over ``salts`` buckets per run date by a hash of their
-    content, numbered within a bucket, and cut there, so a run date holding
-    most rows is numbered by many tasks.  Chunks are then numbered 1.. per run
-    date over the small table of (bucket, piece) pairs.  Each document is the
-    header line plus one line per row, every line ending in LF.
+    A run date's rows are spread by a content hash over just enough buckets
+    that each holds about ``bucket_chunks`` documents, so a run date holding
+    most rows is numbered by many tasks while small dates stay in one bucket.
+    Rows are numbered within a bucket and cut there; chunks are then numbered
+    1.. per run date over the small table of (bucket, piece) pairs.  Each
+    document is the header line plus one line per row, every line ending in LF.
     """
     from moodlake.functions.csvdoc import csv_line
     from moodlake.schemas import POST_HEADER
 
     cols = [F.col(c) for c in POST_SNAPSHOT_COLUMNS]
-    lines = snapshot.select(
+    per_date = snapshot.groupBy("run_date").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(max_rows * bucket_chunks)).alias("_buckets"))
+    lines = snapshot.join(per_date, "run_date").select(
         "run_date",
-        (F.abs(F.xxhash64(*cols)) % salts).alias("_salt"),
+        F.pmod(F.xxhash64(*cols), F.col("_buckets")).alias("_salt"),
         csv_line(*cols).alias("_line"))
     w = Window.partitionBy("run_date", "_salt").orderBy("_line")
     pieces = lines.withColumn(
