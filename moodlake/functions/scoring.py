@@ -94,6 +94,43 @@ def standin_logits(text: Column | str) -> Column:
     return F.when(text.isNotNull() & (text != ""), F.array(*values))
 
 
+def _staged_probabilities(df: DataFrame, logits: Column | str) -> DataFrame:
+    """Project logits, validity and maximum, then the exponentials and their
+    sum, then the three probabilities, each as columns of their own, so every
+    intermediate value is computed once per row."""
+    staged = df.withColumn("_logits", _col(logits))
+    xs = _items(F.col("_logits"))
+    staged = (staged.withColumn("_valid", logits_valid("_logits"))
+              .withColumn("_top", F.greatest(*xs)))
+    staged = staged.withColumn("_exp", F.when(F.col("_valid"), F.array(
+        *[F.exp(x - F.col("_top")) for x in xs])))
+    es = [F.get(F.col("_exp"), i) for i in range(N_CLASSES)]
+    staged = staged.withColumn("_sum", es[0] + es[1] + es[2] + es[3] + es[4])
+    ps = [e / F.col("_sum") for e in es]
+    return (staged.withColumn("_probs", F.struct((ps[0] + ps[1]).alias("n"), ps[2].alias("u"),
+                                                  (ps[3] + ps[4]).alias("p")))
+            .drop("_exp", "_sum", "_top"))
+
+
+def with_probabilities(df: DataFrame, logits: Column | str, prefix: str = "") -> DataFrame:
+    """Add Negative, Neutral and Positive probability columns computed from ``logits``."""
+    staged = _staged_probabilities(df, logits)
+    return (staged.withColumn(prefix + "Negative", F.col("_probs.n"))
+            .withColumn(prefix + "Neutral", F.col("_probs.u"))
+            .withColumn(prefix + "Positive", F.col("_probs.p"))
+            .drop("_logits", "_valid", "_probs"))
+
+
+def with_label(df: DataFrame, logits: Column | str, out_col: str = "Sentiments",
+               stars_col: str | None = None) -> DataFrame:
+    """Add the three-way label (and optionally the star rating) of ``logits``."""
+    staged = _staged_probabilities(df, logits)
+    out = staged.withColumn(out_col, label("_probs.n", "_probs.u", "_probs.p"))
+    if stars_col:
+        out = out.withColumn(stars_col, stars("_logits"))
+    return out.drop("_logits", "_valid", "_probs")
+
+
 def with_sentiment(df: DataFrame, text_col: str, out_col: str = "Sentiments",
                    logits_col: Column | None = None) -> DataFrame:
     """Add a label column right after ``text_col``; all other columns are kept.
@@ -101,11 +138,11 @@ def with_sentiment(df: DataFrame, text_col: str, out_col: str = "Sentiments",
     ``logits_col`` defaults to the stand-in scorer applied to ``text_col``.
     """
     logits = standin_logits(text_col) if logits_col is None else logits_col
+    others = [c for c in df.columns if c != out_col]
+    labelled = with_label(df.select(*others), logits, out_col)
     cols = []
-    for name in df.columns:
-        if name == out_col:
-            continue
-        cols.append(F.col(name))
+    for name in others:
+        cols.append(name)
         if name == text_col:
-            cols.append(sentiment(logits).alias(out_col))
-    return df.select(*cols)
+            cols.append(out_col)
+    return labelled.select(*cols)

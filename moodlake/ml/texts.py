@@ -49,4 +49,4 @@ def run_batch_inference(spark: SparkSession, root: str, model_path: str | None =
     vocab = tokenize.read_vocab(vocab_path) if vocab_path else None
     logits = inference.predict_logits(F.col("text"), batch_size, model_path, vocab)
     out = texts.select("record_key", logits.alias("logits"))
-    return out.withColumn("Sentiments", scoring.sentiment("logits"))
+    return scoring.with_label(out, "logits", "Sentiments")

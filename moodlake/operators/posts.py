@@ -158,10 +158,11 @@ def community_linked_hosts(listings: DataFrame, k: int = 10) -> DataFrame:
 
 def community_daily_sentiment(listings: DataFrame, communities: DataFrame) -> DataFrame:
     """Posts per community, creation day and stand-in label of the title."""
-    posts = latest_snapshots(listings).select(
-        "id", "subreddit_id",
-        dates.day_text(dates.epoch_to_instant("created_utc")).alias("day"),
-        scoring.sentiment(scoring.standin_logits("title")).alias("Sentiments"))
+    posts = scoring.with_label(
+        latest_snapshots(listings).select(
+            "id", "subreddit_id", "title",
+            dates.day_text(dates.epoch_to_instant("created_utc")).alias("day")),
+        scoring.standin_logits("title"), "Sentiments")
     counts = posts.groupBy("subreddit_id", "day", "Sentiments").agg(
         F.countDistinct("id").alias("posts"))
     names = communities.select("subreddit_id", "name")

@@ -23,18 +23,15 @@ def distinct_outputs(model_outputs: DataFrame) -> DataFrame:
 
 def score_probabilities(model_outputs: DataFrame) -> DataFrame:
     """Negative, Neutral and Positive probabilities per (record_key, model_version)."""
-    neg, neu, pos = scoring.probabilities("logits")
-    return distinct_outputs(model_outputs).select(
-        "record_key", "model_version",
-        neg.alias("Negative"), neu.alias("Neutral"), pos.alias("Positive"))
+    return scoring.with_probabilities(distinct_outputs(model_outputs), "logits").select(
+        "record_key", "model_version", "Negative", "Neutral", "Positive")
 
 
 def label_from_logits(model_outputs: DataFrame) -> DataFrame:
     """Three-way label and five-class star rating per (record_key, model_version)."""
-    return distinct_outputs(model_outputs).select(
-        "record_key", "model_version",
-        scoring.sentiment("logits").alias("Sentiments"),
-        scoring.stars("logits").alias("stars"))
+    return scoring.with_label(distinct_outputs(model_outputs), "logits", "Sentiments",
+                              "stars").select("record_key", "model_version", "Sentiments",
+                                              "stars")
 
 
 def labels_of_version(model_outputs: DataFrame, version: str = DEFAULT_VERSION) -> DataFrame:
