@@ -134,19 +134,32 @@ def combine_feeds_job(spark: SparkSession, clean_root: str, out_dir: str) -> boo
 
 
 def publish_scored(spark: SparkSession, combined: DataFrame, out_dir: str,
-                   logits: F.Column | None = None) -> DataFrame:
+                   predictions: DataFrame | None = None) -> DataFrame:
     """Score ``combined``, check one prediction per input row, then publish.
 
-    The scored rows are staged as Parquet while an observation counts them in
-    the same pass; the CSV export is replaced only when that count equals the
-    number of input rows.
+    Without ``predictions`` the stand-in scorer labels each row inline.  With
+    ``predictions`` (record_key, logits) made elsewhere, they are attached by
+    record key, never by position, and every input row must have exactly one
+    of them; otherwise nothing is written and the job fails.  The scored rows
+    are staged as Parquet while an observation counts them in the same pass;
+    the CSV export is replaced only when that count equals the input count.
     """
     require_text_column(combined)
     n_input = combined.count()
-    scored = score_rows(combined, logits).select(*SCORED_COLUMNS)
+    if predictions is None:
+        scored = score_rows(combined)
+    else:
+        per_key = predictions.groupBy("record_key").agg(F.count(F.lit(1)).alias("_n"))
+        bad = (combined.select("record_key").join(per_key, "record_key", "left")
+               .where(F.coalesce(F.col("_n"), F.lit(0)) != 1).count())
+        if bad:
+            raise RuntimeError(f"{bad} of {n_input} input rows lack exactly one prediction; "
+                               "nothing published")
+        attached = combined.join(predictions.select("record_key", "logits"), "record_key", "left")
+        scored = score_rows(attached, F.col("logits")).drop("logits")
+    scored = scored.select(*SCORED_COLUMNS)
     seen = Observation("scored")
-    observed = scored.observe(seen, F.count(F.lit(1)).alias("rows"),
-                              F.count(LABEL_COLUMN).alias("labelled"))
+    observed = scored.observe(seen, F.count(F.lit(1)).alias("rows"))
     sinks.replace_parquet(observed, f"{out_dir}/table")
     n_scored = seen.get["rows"]
     if n_scored != n_input:
