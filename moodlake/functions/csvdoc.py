@@ -53,7 +53,9 @@ def csv_records_udf(n_fields: int):
     def parse(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: parse_csv_records(t, n_fields))
 
-    return parse
+    # Marked nondeterministic so filters on its result are not pushed below
+    # the message dedup, which would run the parser a second time there.
+    return parse.asNondeterministic()
 
 
 def csv_field(c: Column) -> Column:

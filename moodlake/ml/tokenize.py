@@ -38,10 +38,11 @@ def read_vocab(path: str) -> list[str]:
 
 def build_vocab(texts: DataFrame, text_col: str, size: int = 30000) -> list[str]:
     """A word-piece vocabulary of at most ``size`` entries learned from a text column."""
-    words = (texts.select(F.explode(F.split(F.lower(F.col(text_col)), WORD_SPLIT)).alias("w"))
+    lowered = texts.select(F.lower(F.col(text_col)).alias("t"))
+    words = (lowered.select(F.explode(F.split("t", WORD_SPLIT)).alias("w"))
              .where(F.col("w") != ""))
-    chars = (words.select(F.explode(F.split("w", "")).alias("c")).where(F.col("c") != "")
-             .distinct().orderBy("c").limit(size).collect())
+    chars = (lowered.select(F.explode(F.split(F.regexp_replace("t", r"\s+", ""), "")).alias("c"))
+             .where(F.col("c") != "").distinct().orderBy("c").limit(size).collect())
     base = list(SPECIAL_TOKENS) + [r["c"] for r in chars] + ["##" + r["c"] for r in chars]
     room = max(size - len(base), 0)
     top = (words.groupBy("w").agg(F.count(F.lit(1)).alias("n"))
@@ -58,7 +59,7 @@ def _tokenizer(vocab: list[str], max_length: int):
         from tokenizers.models import WordPiece
         ids = {t: i for i, t in enumerate(vocab)}
         tok = Tokenizer(WordPiece(vocab=ids, unk_token="[UNK]"))
-        tok.normalizer = normalizers.BertNormalizer(lowercase=True)
+        tok.normalizer = normalizers.BertNormalizer(lowercase=True, strip_accents=False)
         tok.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
         tok.post_processor = processors.TemplateProcessing(
             single="[CLS] $A [SEP]", special_tokens=[("[CLS]", ids["[CLS]"]),
