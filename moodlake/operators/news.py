@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from moodlake.functions import dates, text
 from moodlake.operators import predictions
 
-# Largest phrase list matched as a constant in the plan; longer lists are
-# matched with a distributed equi-join on character grams instead.
+# Largest phrase list broadcast to every task; longer lists are matched with
+# a distributed equi-join on character grams instead.
 MAX_INLINE_PHRASES = 5000
 # Gram length of the equi-join phrase matcher.
 GRAM = 3
@@ -28,22 +28,15 @@ def usable_phrases(phrases: DataFrame) -> DataFrame:
             .select("phrase_id", "topic", "active", F.lower("phrase").alias("phrase_lc")))
 
 
-def _inline_matches(articles: DataFrame, phrase_rows: list) -> DataFrame:
-    structs = [F.struct(F.lit(r["phrase_id"]).cast("long").alias("phrase_id"),
-                        F.lit(r["topic"]).alias("topic"),
-                        F.lit(r["phrase_lc"]).alias("p")) for r in phrase_rows]
-    table = F.array(*structs) if structs else F.array().cast(
-        "array<struct<phrase_id:bigint,topic:string,p:string>>")
-    t = F.coalesce(F.lower("title"), F.lit(""))
-    d = F.coalesce(F.lower("description"), F.lit(""))
-    staged = articles.withColumn("_t", t).withColumn("_d", d)
-    matched = F.filter(table, lambda ph: (F.instr(F.col("_t"), ph["p"]) > 0)
-                       | (F.instr(F.col("_d"), ph["p"]) > 0))
-    return (staged.withColumn("_m", matched)
-            .where(F.size("_m") > 0)
-            .select("record_key", F.explode("_m").alias("_ph"))
-            .select("record_key", F.col("_ph.phrase_id").alias("phrase_id"),
-                    F.col("_ph.topic").alias("topic")))
+def _broadcast_matches(articles: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Substring matching against a phrase table of checked, bounded size: the
+    lower-cased texts are projected once per article and every article meets
+    every phrase in a broadcast nested-loop join, with no shuffle."""
+    texts = articles.select("record_key", F.coalesce(F.lower("title"), F.lit("")).alias("_t"),
+                            F.coalesce(F.lower("description"), F.lit("")).alias("_d"))
+    cond = (F.instr(F.col("_t"), F.col("phrase_lc")) > 0) | (F.instr(F.col("_d"), F.col("phrase_lc")) > 0)
+    return (texts.join(F.broadcast(phrases.select("phrase_id", "topic", "phrase_lc")), cond)
+            .select("record_key", "phrase_id", "topic"))
 
 
 def _gram_join_matches(articles: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -77,39 +70,22 @@ def phrase_matches(articles: DataFrame, phrases: DataFrame,
     """(record_key, phrase_id, topic) for every article whose Unicode lower-cased
     title or description contains the lower-cased phrase.
 
-    A phrase list of checked, bounded size is placed in the plan as a constant
-    array, so matching is a projection with no shuffle; a longer list falls
-    back to the gram equi-join.
+    The phrase table is broadcast only after a bounded read proves it holds at
+    most ``max_inline`` usable phrases; a longer list is matched with the gram
+    equi-join, which shuffles instead.
     """
     usable = usable_phrases(phrases)
-    rows = usable.limit(max_inline + 1).collect()
-    if len(rows) <= max_inline:
-        return _inline_matches(articles, rows)
+    if usable.limit(max_inline + 1).count() <= max_inline:
+        return _broadcast_matches(articles, usable)
     return _gram_join_matches(articles, usable)
 
 
 def phrase_filter(articles: DataFrame, phrases: DataFrame, topic: str = "vaccines") -> DataFrame:
     """Articles matching any active phrase of a topic, with the matching phrase ids."""
     chosen = phrases.where((F.col("topic") == topic) & F.col("active"))
-    usable = usable_phrases(chosen)
-    rows = usable.limit(MAX_INLINE_PHRASES + 1).collect()
-    if len(rows) <= MAX_INLINE_PHRASES:
-        structs = [F.struct(F.lit(r["phrase_id"]).cast("long").alias("phrase_id"),
-                            F.lit(r["phrase_lc"]).alias("p")) for r in rows]
-        table = F.array(*structs) if structs else F.array().cast(
-            "array<struct<phrase_id:bigint,p:string>>")
-        staged = (articles.withColumn("_t", F.coalesce(F.lower("title"), F.lit("")))
-                  .withColumn("_d", F.coalesce(F.lower("description"), F.lit(""))))
-        ids = F.transform(F.filter(table, lambda ph: (F.instr(F.col("_t"), ph["p"]) > 0)
-                                   | (F.instr(F.col("_d"), ph["p"]) > 0)),
-                          lambda ph: ph["phrase_id"])
-        out = staged.withColumn("matched_phrases", F.array_sort(F.array_distinct(ids)))
-        return (out.where(F.size("matched_phrases") > 0)
-                .select("record_key", "title", "description", "matched_phrases"))
-    matches = _gram_join_matches(articles, usable)
-    ids = matches.groupBy("record_key").agg(
-        F.array_sort(F.collect_set("phrase_id")).alias("matched_phrases"))
-    return articles.join(ids, "record_key").select(
+    ids = (phrase_matches(articles, chosen).groupBy("record_key")
+           .agg(F.array_sort(F.collect_set("phrase_id")).alias("matched_phrases")))
+    return articles.select("record_key", "title", "description").join(ids, "record_key").select(
         "record_key", "title", "description", "matched_phrases")
 
 

@@ -102,20 +102,41 @@ def run_post_csv_publish(spark: SparkSession, root: str, max_rows: int = 300,
     return stored
 
 
-def lower_case_columns(df: DataFrame) -> DataFrame:
-    """Rename columns to lower case; names that collide get a numeric suffix."""
+def lower_case_names(names: list[str]) -> list[str]:
+    """Lower-cased names; names that collide get a numeric suffix."""
     seen: dict[str, int] = {}
-    names = []
-    for name in df.columns:
+    out = []
+    for name in names:
         low = name.lower()
         seen[low] = seen.get(low, 0) + 1
-        names.append(low if seen[low] == 1 else f"{low}_{seen[low]}")
-    return df.toDF(*names)
+        out.append(low if seen[low] == 1 else f"{low}_{seen[low]}")
+    return out
+
+
+def discover_json_table(spark: SparkSession, path: str):
+    """Infer the schema of JSON-lines files and read them with lower-cased names.
+
+    Keys that differ only in case are distinct JSON fields, so the schema is
+    inferred with case-sensitive names and each field is then taken by its
+    exact name through a VARIANT path, whose lookups are always case-sensitive.
+    """
+    previous = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        schema = spark.read.json(path).schema
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", previous)
+    parsed = spark.read.text(path).select(F.try_parse_json("value").alias("_v"))
+    names = lower_case_names([f.name for f in schema.fields])
+    cols = [F.try_variant_get("_v", "$['" + f.name.replace("'", "\\'") + "']",
+                              f.dataType.simpleString()).alias(n)
+            for f, n in zip(schema.fields, names)]
+    return parsed.select(*cols)
 
 
 def run_schema_discovery(spark: SparkSession, root: str, view: str = "raw_news") -> DataFrame:
-    """Land the news topic's decodable bodies as JSON lines, infer their schema
-    with Spark's JSON reader, lower-case the column names and register a view."""
+    """Land the news topic's decodable bodies as JSON lines, infer their schema,
+    read them with lower-cased column names and register them as a view."""
     prepare(spark)
     base = run_dir(spark, "schema_discovery")
     distinct = messages.distinct_messages(read_table(spark, root, "topic_messages"),
@@ -126,6 +147,6 @@ def run_schema_discovery(spark: SparkSession, root: str, view: str = "raw_news")
     # One JSON object per line: JSON text holds no raw line breaks.
     objects.select(F.regexp_replace("body", "[\r\n]", " ").alias("value")) \
         .write.mode("overwrite").text(f"{base}/raw")
-    table = lower_case_columns(spark.read.json(f"{base}/raw"))
+    table = discover_json_table(spark, f"{base}/raw")
     table.createOrReplaceTempView(view)
     return table
