@@ -19,11 +19,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+def _is_single_file(table: DataFrame, path: str) -> bool:
+    files = table.inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
@@ -35,10 +33,10 @@ def stream_table(spark: SparkSession, root: str, name: str,
     (and later files of the same name pattern) are picked up.
     """
     path = table_path(root, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_dir(spark, path):
+    if not _is_single_file(table, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root.rstrip("/"))

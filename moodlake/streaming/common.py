@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -26,27 +27,25 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    return read_parquet_or_none(spark, path) is not None
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with a completed output folder (one holding a _SUCCESS marker)."""
-    hpath, fs = _fs(spark, root)
-    if not fs.exists(hpath):
+    """Ids of the micro-batches whose output folder below ``root`` was committed.
+
+    Writers commit a folder as a whole, so the ``batch=N`` folders Spark's
+    partition discovery finds hold only finished outputs.
+    """
+    table = read_parquet_or_none(spark, root)
+    if table is None or "batch" not in table.columns:
         return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            marker = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(marker):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    return sorted(r[0] for r in table.select("batch").distinct().collect())
