@@ -207,9 +207,9 @@ def post_article_links(posts: DataFrame, articles: DataFrame) -> DataFrame:
 def top_negative_articles_daily(articles: DataFrame, model_outputs: DataFrame, k: int = 5,
                                 model_version: str = predictions.DEFAULT_VERSION) -> DataFrame:
     """Each day's k most negative articles by stored probabilities."""
-    probs = (predictions.score_probabilities(
-        model_outputs.where(F.col("model_version") == model_version))
-        .where(F.col("Negative").isNotNull()).select("record_key", "Negative"))
+    probs = (predictions.score_probabilities(predictions.valid_outputs(
+        model_outputs.where(F.col("model_version") == model_version)))
+        .select("record_key", "Negative"))
     rows = (articles.where(F.col("published_ts").isNotNull())
             .select("record_key", "title", "url", F.to_date("published_ts").alias("day"))
             .join(probs, "record_key"))
@@ -228,8 +228,7 @@ def rolling_sentiment_share_7d(articles: DataFrame, model_outputs: DataFrame,
     the ``days`` windows that contain it, so no ordered window over the whole
     range is needed and every day of the range gets a row.
     """
-    labels = predictions.labels_of_version(model_outputs, model_version).where(
-        F.col("Sentiments").isNotNull())
+    labels = predictions.labels_of_version(predictions.valid_outputs(model_outputs), model_version)
     daily = (articles.where(F.col("published_ts").isNotNull())
              .select("record_key", F.to_date("published_ts").alias("D"))
              .join(labels, "record_key")

@@ -21,6 +21,16 @@ def distinct_outputs(model_outputs: DataFrame) -> DataFrame:
     return model_outputs.select("record_key", "model_version", "logits").distinct()
 
 
+def valid_outputs(model_outputs: DataFrame) -> DataFrame:
+    """Model outputs whose logits are five finite numbers, i.e. those with a label.
+
+    Filter with this instead of on a derived label or probability: a filter on
+    a derived column is pushed below its projection and would repeat the whole
+    softmax inside the filter.
+    """
+    return model_outputs.where(scoring.logits_valid("logits"))
+
+
 def score_probabilities(model_outputs: DataFrame) -> DataFrame:
     """Negative, Neutral and Positive probabilities per (record_key, model_version)."""
     return scoring.with_probabilities(distinct_outputs(model_outputs), "logits").select(
@@ -130,9 +140,9 @@ def scorer_accuracy(rated_texts: DataFrame, model_outputs: DataFrame) -> DataFra
     product is built.
     """
     gold = gold_labels(rated_texts).withColumn("record_key", rated_key("text_id"))
-    labels = label_from_logits(model_outputs).select("record_key", "model_version", "Sentiments")
-    matched = gold.join(labels, "record_key", "inner")
-    labelled = (matched.where(F.col("Sentiments").isNotNull())
+    valid = label_from_logits(valid_outputs(model_outputs)).select(
+        "record_key", "model_version", "Sentiments")
+    labelled = (gold.join(valid, "record_key", "inner")
                 .groupBy("model_version", "gold", F.col("Sentiments").alias("predicted"))
                 .agg(F.count(F.lit(1)).alias("texts")))
     gold_totals = gold.groupBy("gold").agg(F.count(F.lit(1)).alias("_total"))
