@@ -87,6 +87,39 @@ def scored_rows(topic_df: DataFrame) -> DataFrame:
     return score_rows(combined_rows(topic_df)).select(*SCORED_COLUMNS)
 
 
+OUTPUT_MODES = ("labels", "probabilities")
+INPUT_CONTENT_TYPES = ("text/plain", "text/csv")
+
+
+def read_scoring_input(spark: SparkSession, path: str, content_type: str = "text/plain"
+                       ) -> DataFrame:
+    """The CSV table at ``path`` as scoring input; it must hold the text column.
+
+    ``text/plain`` means the request names the CSV path, ``text/csv`` that the
+    path holds CSV documents; any other content type is an error.
+    """
+    if content_type not in INPUT_CONTENT_TYPES:
+        raise ValueError(f"unsupported content type {content_type!r}")
+    table = (spark.read.options(**sinks.CSV_READ_OPTIONS).option("recursiveFileLookup", "true")
+             .option("inferSchema", "false").csv(path))
+    require_text_column(table)
+    return table
+
+
+def score_texts(df: DataFrame, output_mode: str = "labels",
+                logits: F.Column | None = None) -> DataFrame:
+    """Score a text table: ``labels`` inserts ``Sentiments`` after the text
+    column; ``probabilities`` returns Negative, Neutral and Positive columns.
+    Any other output mode is an error."""
+    require_text_column(df)
+    if output_mode == "labels":
+        return score_rows(df, logits)
+    if output_mode == "probabilities":
+        scores = scoring.standin_logits(TEXT_COLUMN) if logits is None else logits
+        return scoring.with_probabilities(df, scores).select("Negative", "Neutral", "Positive")
+    raise ValueError(f"unsupported output mode {output_mode!r}; use one of {OUTPUT_MODES}")
+
+
 # --- jobs with sinks ---------------------------------------------------------------
 
 def news_clean_job(topic_df: DataFrame, clean_root: str, rejects_root: str) -> None:

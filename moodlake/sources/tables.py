@@ -40,3 +40,16 @@ def stream_table(spark: SparkSession, root: str, name: str,
     if not _is_single_file(table, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root.rstrip("/"))
+
+
+def register_tables(spark: SparkSession, root: str, names: list[str]) -> list[str]:
+    """Register feed tables as temporary views under their names, so they can be
+    read by name with ``spark.table(name)`` or from SQL."""
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return names
+
+
+def catalog_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
+    """Read a table or view of the session catalog by (database and) name."""
+    return spark.table(f"{database}.{name}" if database else name)

@@ -158,3 +158,39 @@ def test_news_topic_export_round_trips(spark, scratch):
     cols = list(exports.EXPORT_COLUMNS)
     assert_same_rows(multiset(back.collect(), cols), multiset(rows.collect(), cols))
     assert rejects.count() > 0
+
+
+def test_scoring_modes_and_input_checks(spark, scratch):
+    df = spark.createDataFrame([("k", "u", "some text", "2024/01/01")],
+                               "record_key STRING, url STRING, public_post_comments STRING, published_date STRING")
+    assert feeds.score_texts(df).columns == ["record_key", "url", "public_post_comments", "Sentiments",
+                                             "published_date"]
+    probs = feeds.score_texts(df, "probabilities").first()
+    assert probs["Negative"] + probs["Neutral"] + probs["Positive"] == pytest.approx(1.0)
+    with pytest.raises(ValueError):
+        feeds.score_texts(df, "text/csv")
+    sinks.write_csv(df.select("url", "public_post_comments"), f"{scratch}/in")
+    assert feeds.read_scoring_input(spark, f"{scratch}/in").count() == 1
+    with pytest.raises(ValueError):
+        feeds.read_scoring_input(spark, f"{scratch}/in", "application/json")
+    sinks.write_csv(df.select("url"), f"{scratch}/no_text")
+    with pytest.raises(ValueError):
+        feeds.read_scoring_input(spark, f"{scratch}/no_text")
+
+
+def test_dispatch_starts_each_job_once_in_order(spark):
+    from moodlake.plans import dispatch
+    events = read_table(spark, data_root("sf0.01"), "storage_events")
+    calls = []
+    fake = {name: (lambda s, r, n=name: calls.append(n)) for name in dispatch.JOB_ORDER}
+    ran = dispatch.start_dispatched_jobs(spark, "unused", events, fake)
+    assert ran == calls
+    assert ran.index("news_clean") < ran.index("combine_feeds_clean") < ran.index("score_and_publish")
+    assert len(ran) == len(set(ran))
+
+
+def test_catalog_tables_read_by_name(spark):
+    from moodlake.sources import tables
+    tables.register_tables(spark, data_root("sf0.01"), ["communities"])
+    assert tables.catalog_table(spark, "communities").count() == \
+        read_table(spark, data_root("sf0.01"), "communities").count()
