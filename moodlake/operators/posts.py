@@ -170,6 +170,17 @@ def community_daily_sentiment(listings: DataFrame, communities: DataFrame) -> Da
         "subreddit_id", "name", "day", "Sentiments", "posts")
 
 
+def community_sentiment_share(listings: DataFrame, communities: DataFrame) -> DataFrame:
+    """Each community's posts per stand-in title label and the label's share of
+    the community's labelled and unlabelled posts together."""
+    daily = community_daily_sentiment(listings, communities)
+    counts = daily.groupBy("subreddit_id", "name", "Sentiments").agg(F.sum("posts").alias("posts"))
+    # One row per label of a community (at most four), so the window is bounded.
+    total = F.sum("posts").over(Window.partitionBy("subreddit_id"))
+    return counts.select("subreddit_id", "name", "Sentiments", "posts",
+                         (F.col("posts") / total).alias("share"))
+
+
 def approx_distinct_authors(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact posts and HyperLogLog++ distinct authors per community."""
     return latest_snapshots(listings).groupBy("subreddit_id").agg(

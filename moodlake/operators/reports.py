@@ -39,3 +39,14 @@ def feed_volume_daily(combined: DataFrame) -> DataFrame:
     return (combined.withColumn("feed", feed_of())
             .groupBy("feed", "published_date")
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("url").alias("distinct_urls")))
+
+
+def sentiment_weekly_trend(scored: DataFrame) -> DataFrame:
+    """Scored rows per ISO week (starting Monday) of publication and label.
+
+    A coarser grain of the daily trend for long ranges; rows without a
+    parsable publication day form the NULL week.
+    """
+    day = F.to_date(F.col("published_date"), "yyyy/MM/dd")
+    return (scored.withColumn("week_start", F.to_date(F.date_trunc("week", day)))
+            .groupBy("week_start", "Sentiments").agg(F.count(F.lit(1)).alias("rows")))

@@ -182,6 +182,11 @@ def run_community_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
                                            _t(spark, root, "communities"))
 
 
+def run_community_sentiment_share(spark: SparkSession, root: str) -> DataFrame:
+    return posts.community_sentiment_share(_t(spark, root, "post_listings"),
+                                           _t(spark, root, "communities"))
+
+
 def run_approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
     return posts.approx_distinct_authors(_t(spark, root, "post_listings"))
 

@@ -286,3 +286,9 @@ def run_sentiment_daily_by_feed(spark: SparkSession, root: str) -> DataFrame:
 def run_feed_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     return reports.feed_volume_daily(combined_rows(read_table(spark, root, "topic_messages")))
+
+
+def run_sentiment_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Scored rows per ISO publication week and label."""
+    prepare(spark)
+    return reports.sentiment_weekly_trend(scored_rows(read_table(spark, root, "topic_messages")))

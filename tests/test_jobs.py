@@ -194,3 +194,20 @@ def test_catalog_tables_read_by_name(spark):
     tables.register_tables(spark, data_root("sf0.01"), ["communities"])
     assert tables.catalog_table(spark, "communities").count() == \
         read_table(spark, data_root("sf0.01"), "communities").count()
+
+
+def test_weekly_trend_sums_the_daily_trend(spark):
+    from moodlake.operators import reports
+    scored = feeds.scored_rows(read_table(spark, data_root("sf0.01"), "topic_messages"))
+    weekly = reports.sentiment_weekly_trend(scored)
+    daily = reports.sentiment_daily_trend(scored).collect()
+    want = Counter()
+    import datetime as dt
+    for r in daily:
+        week = None
+        if r["published_date"] is not None:
+            d = dt.datetime.strptime(r["published_date"], "%Y/%m/%d").date()
+            week = d - dt.timedelta(days=d.weekday())
+        want[(week, r["Sentiments"])] += r["rows"]
+    got = Counter({(r["week_start"], r["Sentiments"]): r["rows"] for r in weekly.collect()})
+    assert got == want
