@@ -36,19 +36,27 @@ def decode_news(messages: DataFrame) -> DataFrame:
     ``title``, ``description``, ``url``, ``published_at`` (fields named exactly
     so; absent or JSON null gives NULL) and ``published_ts``, the parsed
     ISO-8601 instant.
+
+    The decoded fields come out of a one-element ``inline`` generator.  The
+    optimizer cannot push a filter on a generator's output below it, so a
+    later filter such as ``reason IS NULL`` is applied to the decoded row
+    instead of being copied, with the JSON parse inside it, below the dedup.
+    Each body is therefore parsed once.
     """
     staged = (messages
               .withColumn("_text", codec.body_text("value"))
               .withColumn("_json", F.try_parse_json("_text")))
-    staged = staged.withColumn("reason", codec.json_object_reason("value", "_text", "_json"))
-    ok = F.col("reason").isNull()
+    reason = codec.json_object_reason("value", "_text", "_json")
+    ok = reason.isNull()
     fields = {"title": "title", "description": "description", "url": "url",
               "published_at": "publishedAt"}
+    decoded = F.struct(reason.alias("reason"),
+                       *[F.when(ok, F.try_variant_get("_json", f"$.{src}", "string")).alias(dst)
+                         for dst, src in fields.items()])
     out = staged.select(
         codec.record_key("topic", "partition", "offset").alias("record_key"),
-        "topic", "partition", "offset", "arrival", "reason",
-        *[F.when(ok, F.try_variant_get("_json", f"$.{src}", "string")).alias(dst)
-          for dst, src in fields.items()])
+        "topic", "partition", "offset", "arrival",
+        F.inline(F.array(decoded)))
     return out.withColumn("published_ts", parse_instant("published_at"))
 
 
