@@ -48,38 +48,63 @@ def post_current_state(listings: DataFrame) -> DataFrame:
 
 # --- incremental upsert -----------------------------------------------------
 
-def post_state_batch(listings: DataFrame) -> DataFrame:
-    """Mergeable state of a batch of listings: winner struct, fetch span and the
-    sorted set of listing ids holding each post."""
-    return listings.groupBy("id").agg(
+class PostState:
+    """State of the post current-state table.
+
+    ``winners`` holds one row per post id (winner struct, first and last
+    fetch time), merged with max and min; ``fetch_pairs`` holds the distinct
+    (id, listing_id) pairs, merged by set union.  Both merges are
+    order-independent and idempotent, and no post's fetches are ever gathered
+    into one value, so a post fetched very often stays spread over tasks.
+    """
+
+    def __init__(self, winners: DataFrame, fetch_pairs: DataFrame):
+        self.winners = winners
+        self.fetch_pairs = fetch_pairs
+
+    def write(self, path: str) -> None:
+        self.winners.write.mode("overwrite").parquet(f"{path}/winners")
+        self.fetch_pairs.write.mode("overwrite").parquet(f"{path}/fetch_pairs")
+
+    @classmethod
+    def read(cls, spark, path: str) -> "PostState":
+        return cls(spark.read.parquet(f"{path}/winners"), spark.read.parquet(f"{path}/fetch_pairs"))
+
+    def checkpoint(self) -> "PostState":
+        return PostState(self.winners.checkpoint(), self.fetch_pairs.checkpoint())
+
+
+def post_state_batch(listings: DataFrame) -> PostState:
+    """Mergeable state of a batch of listings."""
+    winners = listings.groupBy("id").agg(
         F.max(_winner_struct()).alias("winner"),
         F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-        F.array_sort(F.collect_set("listing_id")).alias("listing_ids"))
+        F.max("fetched_at").alias("last_seen"))
+    return PostState(winners, listings.select("id", "listing_id").distinct())
 
 
-def merge_post_state(state: DataFrame | None, listings: DataFrame) -> DataFrame:
-    """Upsert a batch of listings into a post state table keyed by id.
+def merge_post_state(state: PostState | None, listings: DataFrame) -> PostState:
+    """Upsert a batch of listings into the post state keyed by id.
 
-    Every part of the state merges with max, min or set union, so merging
-    batches in any order, or the same batch twice, gives the same table.
+    Merging batches in any order, or the same batch twice, gives the same state.
     """
     batch = post_state_batch(listings)
     if state is None:
         return batch
-    return (state.unionByName(batch).groupBy("id").agg(
+    winners = state.winners.unionByName(batch.winners).groupBy("id").agg(
         F.max("winner").alias("winner"),
         F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("listing_ids"))))
-        .alias("listing_ids")))
+        F.max("last_seen").alias("last_seen"))
+    pairs = state.fetch_pairs.unionByName(batch.fetch_pairs).distinct()
+    return PostState(winners, pairs)
 
 
-def post_state_view(state: DataFrame) -> DataFrame:
+def post_state_view(state: PostState) -> DataFrame:
     """The readable current-state table of a merged post state."""
-    return state.select("id", *[F.col(f"winner.{c}").alias(c) for c in STATE_COLUMNS[1:10]],
-                        "first_seen", "last_seen",
-                        F.size("listing_ids").cast("long").alias("fetches"))
+    fetches = state.fetch_pairs.groupBy("id").agg(F.count(F.lit(1)).alias("fetches"))
+    return state.winners.join(fetches, "id").select(
+        "id", *[F.col(f"winner.{c}").alias(c) for c in STATE_COLUMNS[1:10]],
+        "first_seen", "last_seen", "fetches")
 
 
 # --- selections and rankings ------------------------------------------------
@@ -104,10 +129,10 @@ def top_posts(listings: DataFrame, k: int = 300) -> DataFrame:
 
 def post_score_trajectory(listings: DataFrame) -> DataFrame:
     """Score change of each post from one fetch to the next."""
+    # min_by over fixed-width values keeps the snapshot step a hash aggregation.
     snaps = (listings.groupBy("id", "listing_id")
-             .agg(F.min(F.struct("rank", "fetched_at", "score")).alias("_s"))
-             .select("id", "listing_id", F.col("_s.fetched_at").alias("fetched_at"),
-                     F.col("_s.score").alias("score")))
+             .agg(F.min_by("fetched_at", "rank").alias("fetched_at"),
+                  F.min_by("score", "rank").alias("score")))
     w = Window.partitionBy("id").orderBy("fetched_at", "listing_id")
     prev_score = F.lag("score").over(w)
     prev_at = F.lag("fetched_at").over(w)

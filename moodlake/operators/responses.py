@@ -90,8 +90,29 @@ def search_query_yield(responses: DataFrame) -> DataFrame:
 CATALOG_FIELDS = ("title", "description", "author", "source_name", "published_at")
 
 
-def article_catalog_batch(responses: DataFrame) -> DataFrame:
-    """Mergeable catalog state of a batch of responses, one row per url."""
+class ArticleCatalog:
+    """State of the article catalog: ``winners`` (one row per url: winning
+    element, first and last sighting) merged with max and min, and the
+    distinct (url, response_id) pairs merged by set union."""
+
+    def __init__(self, winners: DataFrame, carriers: DataFrame):
+        self.winners = winners
+        self.carriers = carriers
+
+    def write(self, path: str) -> None:
+        self.winners.write.mode("overwrite").parquet(f"{path}/winners")
+        self.carriers.write.mode("overwrite").parquet(f"{path}/carriers")
+
+    @classmethod
+    def read(cls, spark, path: str) -> "ArticleCatalog":
+        return cls(spark.read.parquet(f"{path}/winners"), spark.read.parquet(f"{path}/carriers"))
+
+    def checkpoint(self) -> "ArticleCatalog":
+        return ArticleCatalog(self.winners.checkpoint(), self.carriers.checkpoint())
+
+
+def article_catalog_batch(responses: DataFrame) -> ArticleCatalog:
+    """Mergeable catalog state of a batch of responses."""
     elems = article_elements(responses).where(F.col("a.url").isNotNull())
     winner = F.struct(
         F.col("requested_at").alias("_at"), F.col("response_id").alias("_rid"),
@@ -99,35 +120,36 @@ def article_catalog_batch(responses: DataFrame) -> DataFrame:
         F.col("a.title").alias("title"), F.col("a.description").alias("description"),
         F.col("a.author").alias("author"), F.col("a.source.name").alias("source_name"),
         F.col("a.publishedAt").alias("published_at"))
-    return elems.groupBy(F.col("a.url").alias("url")).agg(
+    winners = elems.groupBy(F.col("a.url").alias("url")).agg(
         F.max(winner).alias("winner"),
         F.min("requested_at").alias("first_seen"),
-        F.max("requested_at").alias("last_seen"),
-        F.array_sort(F.collect_set("response_id")).alias("response_ids"))
+        F.max("requested_at").alias("last_seen"))
+    carriers = elems.select(F.col("a.url").alias("url"), "response_id").distinct()
+    return ArticleCatalog(winners, carriers)
 
 
-def merge_article_catalog(catalog: DataFrame | None, responses: DataFrame) -> DataFrame:
-    """Upsert a batch of responses into the catalog state keyed by url.
+def merge_article_catalog(catalog: ArticleCatalog | None, responses: DataFrame) -> ArticleCatalog:
+    """Upsert a batch of responses into the catalog keyed by url.
 
     The later response (requested_at, then response_id, then list position)
-    wins; spans merge with min and max and response ids by set union, so
-    applying a batch again leaves the state unchanged.
+    wins; sightings merge with min and max and carriers by set union, so
+    applying a batch again leaves the catalog unchanged.
     """
     batch = article_catalog_batch(responses)
     if catalog is None:
         return batch
-    return catalog.unionByName(batch).groupBy("url").agg(
+    winners = catalog.winners.unionByName(batch.winners).groupBy("url").agg(
         F.max("winner").alias("winner"),
         F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("response_ids"))))
-        .alias("response_ids"))
+        F.max("last_seen").alias("last_seen"))
+    return ArticleCatalog(winners, catalog.carriers.unionByName(batch.carriers).distinct())
 
 
-def article_catalog_view(state: DataFrame) -> DataFrame:
-    return state.select("url", *[F.col(f"winner.{c}").alias(c) for c in CATALOG_FIELDS],
-                        "first_seen", "last_seen",
-                        F.size("response_ids").cast("long").alias("responses"))
+def article_catalog_view(catalog: ArticleCatalog) -> DataFrame:
+    counts = catalog.carriers.groupBy("url").agg(F.count(F.lit(1)).alias("responses"))
+    return catalog.winners.join(counts, "url").select(
+        "url", *[F.col(f"winner.{c}").alias(c) for c in CATALOG_FIELDS],
+        "first_seen", "last_seen", "responses")
 
 
 # --- poll coverage ----------------------------------------------------------------

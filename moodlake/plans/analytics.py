@@ -148,8 +148,8 @@ def run_post_current_state(spark: SparkSession, root: str) -> DataFrame:
     """Upsert all listings into a fresh post state table and return its view."""
     listings = _t(spark, root, "post_listings")
     path = f"{run_dir(spark, 'post_state')}/state"
-    posts.merge_post_state(None, listings).write.mode("overwrite").parquet(path)
-    return posts.post_state_view(spark.read.parquet(path))
+    posts.merge_post_state(None, listings).write(path)
+    return posts.post_state_view(posts.PostState.read(spark, path))
 
 
 def run_post_score_trajectory(spark: SparkSession, root: str) -> DataFrame:
@@ -212,9 +212,8 @@ def run_search_query_yield(spark: SparkSession, root: str) -> DataFrame:
 def run_article_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert all responses into a fresh article catalog and return its view."""
     path = f"{run_dir(spark, 'article_catalog')}/catalog"
-    responses.merge_article_catalog(None, _t(spark, root, "news_responses")) \
-        .write.mode("overwrite").parquet(path)
-    return responses.article_catalog_view(spark.read.parquet(path))
+    responses.merge_article_catalog(None, _t(spark, root, "news_responses")).write(path)
+    return responses.article_catalog_view(responses.ArticleCatalog.read(spark, path))
 
 
 def run_poll_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
