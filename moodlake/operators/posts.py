@@ -127,16 +127,32 @@ def top_posts(listings: DataFrame, k: int = 300) -> DataFrame:
             .select("subreddit", F.col("rank").cast("int"), "id", "title", "author", "score"))
 
 
-def post_score_trajectory(listings: DataFrame) -> DataFrame:
-    """Score change of each post from one fetch to the next."""
+def post_score_trajectory(listings: DataFrame, bucket: str = "day") -> DataFrame:
+    """Score change of each post from one fetch to the next.
+
+    The previous snapshot is found within (post, ``bucket`` of the fetch time)
+    groups, so a post fetched very often is ordered by many tasks; the first
+    snapshot of a bucket takes the last snapshot of the post's preceding
+    non-empty bucket, read from a small per-(post, bucket) aggregate.
+    """
     # min_by over fixed-width values keeps the snapshot step a hash aggregation.
     snaps = (listings.groupBy("id", "listing_id")
              .agg(F.min_by("fetched_at", "rank").alias("fetched_at"),
-                  F.min_by("score", "rank").alias("score")))
-    w = Window.partitionBy("id").orderBy("fetched_at", "listing_id")
-    prev_score = F.lag("score").over(w)
-    prev_at = F.lag("fetched_at").over(w)
-    return snaps.select(
+                  F.min_by("score", "rank").alias("score"))
+             .withColumn("_bucket", F.date_trunc(bucket, "fetched_at")))
+    w = Window.partitionBy("id", "_bucket").orderBy("fetched_at", "listing_id")
+    local = snaps.select("id", "listing_id", "fetched_at", "score", "_bucket",
+                         F.lag("score").over(w).alias("_prev_score"),
+                         F.lag("fetched_at").over(w).alias("_prev_at"),
+                         (F.row_number().over(w) == 1).alias("_first"))
+    last = (snaps.groupBy("id", "_bucket")
+            .agg(F.max(F.struct("fetched_at", "listing_id", "score")).alias("_last")))
+    carry = last.select("id", "_bucket", F.lag("_last").over(
+        Window.partitionBy("id").orderBy("_bucket")).alias("_carry"))
+    joined = local.join(carry, ["id", "_bucket"], "left")
+    prev_score = F.when(F.col("_first"), F.col("_carry.score")).otherwise(F.col("_prev_score"))
+    prev_at = F.when(F.col("_first"), F.col("_carry.fetched_at")).otherwise(F.col("_prev_at"))
+    return joined.select(
         "id", "listing_id", "fetched_at", "score",
         prev_score.alias("prev_score"),
         (F.col("score") - prev_score).alias("score_delta"),

@@ -161,3 +161,11 @@ def test_phrase_matching_paths_agree_with_brute_force(spark):
             expect[k].add(pid)
     assert {r["record_key"]: tuple(r["matched_phrases"]) for r in keep} == \
         {k: tuple(sorted(v)) for k, v in expect.items()}
+
+
+def test_score_trajectory_does_not_depend_on_the_bucket(spark):
+    listings = read_table(spark, data_root("odd"), "post_listings")
+    base = posts.post_score_trajectory(listings, "month")
+    for bucket in ("hour", "day", "year"):
+        other = posts.post_score_trajectory(listings, bucket)
+        assert_same_rows(multiset(other.collect(), base.columns), multiset(base.collect(), base.columns))
