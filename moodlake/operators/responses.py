@@ -166,7 +166,7 @@ def _merge_intervals(df: DataFrame, keys: list[str]) -> DataFrame:
                                               F.max("end").alias("end")).drop("_grp")
 
 
-def poll_coverage_gaps(responses: DataFrame, bucket: str = "month") -> DataFrame:
+def poll_coverage_gaps(responses: DataFrame, bucket: str = "day") -> DataFrame:
     """Time between the merged successful poll windows of each query.
 
     Windows are merged first within (query, ``bucket`` of the start), which
