@@ -20,6 +20,7 @@ from moodlake.plans import feeds
 from moodlake.schemas import SCORED_COLUMNS
 from moodlake.session import prepare, run_dir
 from moodlake.sources.tables import stream_table
+from moodlake.sources.topics import topic_stream
 from moodlake.streaming.common import batch_path, committed_batches, run_to_end, with_trigger
 
 
@@ -82,11 +83,13 @@ def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(*[batch_path(f"{out_dir}/scored", i) for i in ids])
 
 
-def run_sentiment_stream_enrich(spark: SparkSession, root: str,
-                                out_dir: str | None = None) -> DataFrame:
+def run_sentiment_stream_enrich(spark: SparkSession, root: str, out_dir: str | None = None,
+                                kafka_servers: str | None = None) -> DataFrame:
+    """Drain both topics (Kafka, or the topic_messages table under ``root``)
+    into the appended scored table and return it."""
     prepare(spark)
     base = out_dir or run_dir(spark, "stream_enrich")
-    run_to_end(enrich_stream(spark, stream_table(spark, root, "topic_messages"), base,
+    run_to_end(enrich_stream(spark, topic_stream(spark, root, kafka_servers), base,
                              f"{base}/checkpoint"))
     return read_scored(spark, base)
 

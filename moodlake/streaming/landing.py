@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moodlake.functions import codec
 from moodlake.session import prepare, run_dir
-from moodlake.sources.tables import stream_table
+from moodlake.sources.topics import topic_stream
 from moodlake.streaming.common import batch_path, run_to_end, with_trigger
 
 LANDED_COLUMNS = ("landing_key", "topic", "partition", "offset", "body", "timestamp")
@@ -50,12 +50,13 @@ def land_topic(stream: DataFrame, topic: str, out_dir: str, checkpoint: str,
 
 
 def run_topic_landing(spark: SparkSession, root: str, topic: str,
-                      out_dir: str | None = None) -> DataFrame:
-    """Drain ``topic`` of the topic_messages stream into landed files; return them."""
+                      out_dir: str | None = None, kafka_servers: str | None = None) -> DataFrame:
+    """Drain ``topic`` (from Kafka, or the topic_messages table under ``root``)
+    into landed files; return them."""
     prepare(spark)
     base = out_dir or run_dir(spark, f"landing_{topic}")
-    run_to_end(land_topic(stream_table(spark, root, "topic_messages"), topic, base,
-                          f"{base}/checkpoint"))
+    source = topic_stream(spark, root, kafka_servers, [topic])
+    run_to_end(land_topic(source, topic, base, f"{base}/checkpoint"))
     return read_landed(spark, base)
 
 

@@ -122,3 +122,19 @@ def test_poll_restart_takes_each_article_once(spark, scratch):
 def test_poll_rejects_bad_start_dates_before_reading(bad):
     with pytest.raises(ValueError):
         polls.validate_start_date(bad)
+
+
+def test_poller_runs_on_a_processing_time_trigger(spark, scratch):
+    src, root, out = data_root("sf0.01"), os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    (first,) = _split(src, "news_responses", root, 1)
+    _add(root, "news_responses", first, 0)
+    from moodlake.sources.tables import stream_table
+    query = polls.backfill_and_tail(spark, stream_table(spark, root, "news_responses"), "20260301",
+                                    out, f"{out}/checkpoint", poll_seconds=1)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert query.lastProgress is not None
+    finally:
+        query.stop()
+    assert polls.polled_articles(spark, out).count() > 0
