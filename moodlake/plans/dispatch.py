@@ -2,7 +2,7 @@
 
 The routing table maps each notification to a job list (see
 ``moodlake.operators.storage``).  The distinct job lists are few and fixed by
-the routing rules, so they are read to the driver and the jobs run in an
+the routing rules, so they are read to the Spark driver and the jobs run in an
 order that keeps every feed's cleaning before combining and combining before
 scoring; each job runs once however many notifications asked for it.
 """
