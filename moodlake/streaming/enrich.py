@@ -5,8 +5,8 @@ scoring into an append-only scored table, plus streaming roll-ups.
 rejects under its batch id and then refreshes the dashboard tables from the
 scored table.  ``stream_daily_trend`` and ``stream_hourly_volume`` keep their
 counts in the state store with no watermark, so a row arriving late, however
-late, still updates its day or hour; the complete result is rewritten after
-every micro-batch.
+late, still updates its day or hour; each micro-batch writes only the groups
+it changed, and the current table takes each group's latest count.
 """
 
 from __future__ import annotations
@@ -94,22 +94,37 @@ def run_sentiment_stream_enrich(spark: SparkSession, root: str, out_dir: str | N
     return read_scored(spark, base)
 
 
-def _complete_to_folder(aggregated: DataFrame, out_dir: str, checkpoint: str, name: str,
-                        poll_seconds: int | None):
+def _updates_to_folder(aggregated: DataFrame, out_dir: str, checkpoint: str, name: str,
+                       poll_seconds: int | None):
+    """Write each micro-batch's changed groups (update mode) under its batch id.
+
+    Only groups whose counts changed are written, so a batch costs time in
+    proportion to what it touched, not to the whole history of groups.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/current")
+        batch.write.mode("overwrite").parquet(batch_path(f"{out_dir}/updates", batch_id))
 
-    writer = (aggregated.writeStream.outputMode("complete").foreachBatch(write_batch)
+    writer = (aggregated.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).queryName(name))
     return with_trigger(writer, poll_seconds).start()
 
 
+def current_counts(spark: SparkSession, out_dir: str, keys: list[str], value: str,
+                   schema: str) -> DataFrame:
+    """The current table: for each key, the count of the latest batch that changed it."""
+    from moodlake.streaming.common import read_parquet_or_none
+    updates = read_parquet_or_none(spark, f"{out_dir}/updates")
+    if updates is None:
+        return spark.createDataFrame([], schema)
+    return updates.groupBy(*keys).agg(F.max_by(value, "batch").alias(value))
+
+
 def daily_trend_stream(stream: DataFrame, out_dir: str, checkpoint: str,
                        poll_seconds: int | None = None):
     scored = scored_from_messages(_distinct_stream(stream, [messages.NEWS_TOPIC,
                                                             messages.POSTS_TOPIC]))
-    return _complete_to_folder(reports.sentiment_daily_trend(scored), out_dir, checkpoint,
-                               "stream_daily_trend", poll_seconds)
+    return _updates_to_folder(reports.sentiment_daily_trend(scored), out_dir, checkpoint,
+                              "stream_daily_trend", poll_seconds)
 
 
 def hourly_volume_stream(stream: DataFrame, out_dir: str, checkpoint: str,
@@ -119,8 +134,8 @@ def hourly_volume_stream(stream: DataFrame, out_dir: str, checkpoint: str,
     counts = (rows.select(F.date_trunc("hour", "published_ts").alias("hour"),
                           text.url_host("url").alias("host"))
               .groupBy("hour", "host").agg(F.count(F.lit(1)).alias("messages")))
-    return _complete_to_folder(counts, out_dir, checkpoint, "stream_hourly_volume",
-                               poll_seconds)
+    return _updates_to_folder(counts, out_dir, checkpoint, "stream_hourly_volume",
+                              poll_seconds)
 
 
 def run_stream_daily_trend(spark: SparkSession, root: str,
@@ -129,14 +144,8 @@ def run_stream_daily_trend(spark: SparkSession, root: str,
     base = out_dir or run_dir(spark, "stream_daily_trend")
     run_to_end(daily_trend_stream(stream_table(spark, root, "topic_messages"), base,
                                   f"{base}/checkpoint"))
-    return _read_current(spark, base, "published_date STRING, Sentiments STRING, rows BIGINT")
-
-
-def _read_current(spark: SparkSession, base: str, schema: str) -> DataFrame:
-    from moodlake.streaming.common import exists
-    if not exists(spark, f"{base}/current"):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{base}/current")
+    return current_counts(spark, base, ["published_date", "Sentiments"], "rows",
+                          "published_date STRING, Sentiments STRING, rows BIGINT")
 
 
 def run_stream_hourly_volume(spark: SparkSession, root: str,
@@ -145,4 +154,5 @@ def run_stream_hourly_volume(spark: SparkSession, root: str,
     base = out_dir or run_dir(spark, "stream_hourly_volume")
     run_to_end(hourly_volume_stream(stream_table(spark, root, "topic_messages"), base,
                                     f"{base}/checkpoint"))
-    return _read_current(spark, base, "hour TIMESTAMP, host STRING, messages BIGINT")
+    return current_counts(spark, base, ["hour", "host"], "messages",
+                          "hour TIMESTAMP, host STRING, messages BIGINT")
