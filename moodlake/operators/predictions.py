@@ -7,7 +7,7 @@ map-side partial aggregation; none needs a cross product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodlake.functions import scoring
@@ -109,7 +109,6 @@ def star_distribution(model_outputs: DataFrame) -> DataFrame:
               .groupBy("model_version", "stars")
               .agg(F.countDistinct("record_key").alias("records")))
     # The window runs over the small aggregated table, one row per star value.
-    from pyspark.sql import Window
     total = F.sum("records").over(Window.partitionBy("model_version"))
     return counts.select("model_version", "stars", "records",
                          (F.col("records") / total).alias("share"))
@@ -127,7 +126,7 @@ def gold_labels(rated_texts: DataFrame) -> DataFrame:
             .select("text_id", gold.alias("gold")))
 
 
-def rated_key(text_id) -> "F.Column":
+def rated_key(text_id: str) -> Column:
     """Record key of a rated text in the model outputs: 'rated-{text_id}'."""
     return F.concat(F.lit("rated-"), F.col(text_id).cast("string"))
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodlake.functions import codec, dates
-from moodlake.schemas import NEWS_MESSAGE_FIELDS
 
 UNKNOWN_ERROR = "Unknown error"
 

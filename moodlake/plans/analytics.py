@@ -4,7 +4,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodlake.operators import (clusters, messages, news, posts, predictions, responses,
                                 storage)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from moodlake.operators import messages, news, posts, responses, storage
 from moodlake.sources.tables import read_table

@@ -9,10 +9,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from moodlake.operators import posts
+from moodlake.functions import codec
+from moodlake.operators import messages, posts, reports
 from moodlake.plans import feeds
-from moodlake.operators import reports
-from moodlake.sources.tables import read_table
+from pyspark.sql import functions as F
+
+from moodlake.sources.tables import read_table, stream_table
 from moodlake.streaming import enrich, landing, polls
 from moodlake.streaming import posts as post_stream
 from tests.conftest import assert_same_rows, data_root, multiset
@@ -46,8 +48,6 @@ def test_news_landing_restart_lands_each_message_once(spark, scratch):
     keys = [r["landing_key"] for r in landed]
     assert len(keys) == len(set(keys))
     topic = read_table(spark, src, "topic_messages").where("topic = 'news_topic'")
-    from pyspark.sql import functions as F
-    from moodlake.functions import codec
     expected = (topic.where(F.col("value").isNotNull() & codec.utf8_valid("value"))
                 .select("partition", "offset").distinct().count())
     assert len(keys) == expected
@@ -82,7 +82,6 @@ def test_hourly_volume_counts_each_message_once(spark, scratch):
     enrich.run_stream_hourly_volume(spark, root, out)
     _add(root, "topic_messages", second, 1)
     got = enrich.run_stream_hourly_volume(spark, root, out)
-    from moodlake.operators import messages
     arts = messages.news_articles(read_table(spark, src, "topic_messages"))
     total = arts.where("published_ts IS NOT NULL").count()
     assert got.agg({"messages": "sum"}).first()[0] == total
@@ -109,8 +108,6 @@ def test_poll_restart_takes_each_article_once(spark, scratch):
     got = polls.run_news_poll_backfill_and_tail(spark, root, "20260301", out_dir=out)
     keys = [(r["response_id"], r["position"]) for r in got.collect()]
     assert len(keys) == len(set(keys))
-    rows, _ = __import__("moodlake.operators.responses", fromlist=["x"]).news_response_ingest(
-        read_table(spark, src, "news_responses"))
     taken, _ = polls.poll_rows(read_table(spark, src, "news_responses"),
                                polls.validate_start_date("20260301"))
     assert set(keys) == {(r["response_id"], r["position"]) for r in taken.collect()}
@@ -128,7 +125,6 @@ def test_poller_runs_on_a_processing_time_trigger(spark, scratch):
     src, root, out = data_root("sf0.01"), os.path.join(scratch, "in"), os.path.join(scratch, "out")
     (first,) = _split(src, "news_responses", root, 1)
     _add(root, "news_responses", first, 0)
-    from moodlake.sources.tables import stream_table
     query = polls.backfill_and_tail(spark, stream_table(spark, root, "news_responses"), "20260301",
                                     out, f"{out}/checkpoint", poll_seconds=1)
     try:
