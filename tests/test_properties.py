@@ -72,3 +72,16 @@ def test_results_do_not_depend_on_partitioning(spark):
         d1 = messages.reject_summary(topic)
         d2 = messages.reject_summary(t)
         assert_same_rows(multiset(d2.collect(), d1.columns), multiset(d1.collect(), d1.columns))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.text(max_size=40)),
+                          st.one_of(st.none(), st.text(alphabet=',"\r\n \\aé😀', max_size=12))),
+                min_size=1, max_size=20))
+def test_csv_lines_round_trip_any_text(spark, rows):
+    from pyspark.sql import functions as F
+    from moodlake.functions.csvdoc import csv_line, parse_csv_records
+    df = spark.createDataFrame(rows, "a STRING, b STRING")
+    lines = [r[0] for r in df.select(csv_line(F.col("a"), F.col("b"))).collect()]
+    parsed = parse_csv_records("".join(line + "\n" for line in lines), 2)
+    assert [tuple(p) for p in parsed] == [tuple(r) for r in rows]
