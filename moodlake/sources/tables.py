@@ -8,6 +8,7 @@ readers return plain lazy DataFrames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -20,8 +21,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _is_single_file(table: DataFrame, path: str) -> bool:
-    files = table.inputFiles()
-    return len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
+    """Whether the table is one file rather than a folder of part files.
+
+    One row's source file answers it; only an empty table falls back to its
+    file list, which is then empty or tiny.
+    """
+    name = "/" + path.rstrip("/").split("/")[-1]
+    first = table.select(F.input_file_name().alias("f")).limit(1).first()
+    files = [first["f"]] if first is not None else table.inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(name)
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
