@@ -28,25 +28,26 @@ def usable_phrases(phrases: DataFrame) -> DataFrame:
             .select("phrase_id", "topic", "active", F.lower("phrase").alias("phrase_lc")))
 
 
-def _broadcast_matches(articles: DataFrame, phrases: DataFrame) -> DataFrame:
+def _broadcast_matches(articles: DataFrame, phrases: DataFrame, keep: list[str]) -> DataFrame:
     """Substring matching against a phrase table of checked, bounded size: the
     lower-cased texts are projected once per article and every article meets
     every phrase in a broadcast nested-loop join, with no shuffle."""
-    texts = articles.select("record_key", F.coalesce(F.lower("title"), F.lit("")).alias("_t"),
+    texts = articles.select("record_key", *keep,
+                            F.coalesce(F.lower("title"), F.lit("")).alias("_t"),
                             F.coalesce(F.lower("description"), F.lit("")).alias("_d"))
     cond = (F.instr(F.col("_t"), F.col("phrase_lc")) > 0) | (F.instr(F.col("_d"), F.col("phrase_lc")) > 0)
     return (texts.join(F.broadcast(phrases.select("phrase_id", "topic", "phrase_lc")), cond)
-            .select("record_key", "phrase_id", "topic"))
+            .select("record_key", "phrase_id", "topic", *keep))
 
 
-def _gram_join_matches(articles: DataFrame, phrases: DataFrame) -> DataFrame:
+def _gram_join_matches(articles: DataFrame, phrases: DataFrame, keep: list[str]) -> DataFrame:
     """Exact substring matching as an equi-join: a phrase can only occur in a
     text holding its first gram, so texts are exploded into their distinct
     grams, joined to the phrases' leading grams, and candidates verified."""
     ph = phrases.withColumn("_g", F.least(F.length("phrase_lc"), F.lit(GRAM)))
     ph = ph.withColumn("_gram", F.expr("substr(phrase_lc, 1, _g)"))
     sizes = [r["_g"] for r in ph.select("_g").distinct().collect()]
-    texts = articles.select("record_key", F.lower("title").alias("_t"),
+    texts = articles.select("record_key", *keep, F.lower("title").alias("_t"),
                             F.lower("description").alias("_d"))
     candidates = None
     for g in sizes:
@@ -58,35 +59,41 @@ def _gram_join_matches(articles: DataFrame, phrases: DataFrame) -> DataFrame:
         part = grams.join(ph.where(F.col("_g") == g), "_gram")
         candidates = part if candidates is None else candidates.unionByName(part)
     if candidates is None:
-        return articles.sparkSession.createDataFrame(
-            [], "record_key string, phrase_id bigint, topic string")
-    verified = candidates.join(texts, "record_key").where(
+        empty = articles.select("record_key", *keep).limit(0)
+        return empty.select("record_key", F.lit(None).cast("bigint").alias("phrase_id"),
+                            F.lit(None).cast("string").alias("topic"), *keep)
+    pairs = candidates.select("record_key", "phrase_id", "topic", "phrase_lc").distinct()
+    verified = pairs.join(texts, "record_key").where(
         text.contains_lower("_t", "phrase_lc") | text.contains_lower("_d", "phrase_lc"))
-    return verified.select("record_key", "phrase_id", "topic").distinct()
+    return verified.select("record_key", "phrase_id", "topic", *keep)
 
 
 def phrase_matches(articles: DataFrame, phrases: DataFrame,
-                   max_inline: int = MAX_INLINE_PHRASES) -> DataFrame:
-    """(record_key, phrase_id, topic) for every article whose Unicode lower-cased
-    title or description contains the lower-cased phrase.
+                   max_inline: int = MAX_INLINE_PHRASES, keep: list[str] | None = None
+                   ) -> DataFrame:
+    """(record_key, phrase_id, topic, *keep) for every article whose Unicode
+    lower-cased title or description contains the lower-cased phrase; ``keep``
+    names article columns carried along, so callers need no join back.
 
     The phrase table is broadcast only after a bounded read proves it holds at
     most ``max_inline`` usable phrases; a longer list is matched with the gram
     equi-join, which shuffles instead.
     """
     usable = usable_phrases(phrases)
+    keep = list(keep or [])
     if usable.limit(max_inline + 1).count() <= max_inline:
-        return _broadcast_matches(articles, usable)
-    return _gram_join_matches(articles, usable)
+        return _broadcast_matches(articles, usable, keep)
+    return _gram_join_matches(articles, usable, keep)
 
 
 def phrase_filter(articles: DataFrame, phrases: DataFrame, topic: str = "vaccines") -> DataFrame:
     """Articles matching any active phrase of a topic, with the matching phrase ids."""
     chosen = phrases.where((F.col("topic") == topic) & F.col("active"))
-    ids = (phrase_matches(articles, chosen).groupBy("record_key")
-           .agg(F.array_sort(F.collect_set("phrase_id")).alias("matched_phrases")))
-    return articles.select("record_key", "title", "description").join(ids, "record_key").select(
-        "record_key", "title", "description", "matched_phrases")
+    matches = phrase_matches(articles, chosen, keep=["title", "description"])
+    # Grouped over matching rows only, at most one per phrase of an article.
+    return matches.groupBy("record_key").agg(
+        F.first("title").alias("title"), F.first("description").alias("description"),
+        F.array_sort(F.collect_set("phrase_id")).alias("matched_phrases"))
 
 
 def phrase_match_counts(articles: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -104,10 +111,10 @@ def phrase_topic_daily_sentiment(articles: DataFrame, phrases: DataFrame,
                                  model_version: str = predictions.DEFAULT_VERSION) -> DataFrame:
     """Daily label counts of the messages each topic's active phrases select."""
     active = phrases.where(F.col("active"))
-    per_topic = phrase_matches(articles, active).select("record_key", "topic").distinct()
+    per_topic = (phrase_matches(articles, active, keep=["published_ts"])
+                 .select("record_key", "topic", "published_ts").distinct())
     labels = predictions.labels_of_version(model_outputs, model_version)
-    rows = (per_topic.join(articles.select("record_key", "published_ts"), "record_key")
-            .join(labels, "record_key", "left")
+    rows = (per_topic.join(labels, "record_key", "left")
             .withColumn("day", dates.day_text("published_ts")))
     return rows.groupBy("topic", "day", "Sentiments").agg(
         F.countDistinct("record_key").alias("messages"))
