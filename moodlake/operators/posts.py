@@ -278,9 +278,11 @@ def post_csv_documents(snapshot: DataFrame, max_rows: int = 300,
     A run date's rows are spread by a content hash over just enough buckets
     that each holds about ``bucket_chunks`` documents, so a run date holding
     most rows is numbered by many tasks while small dates stay in one bucket.
-    Rows are numbered within a bucket and cut there; chunks are then numbered
-    1.. per run date over the small table of (bucket, piece) pairs.  Each
-    document is the header line plus one line per row, every line ending in LF.
+    Rows are numbered within a bucket and cut there; a bucket's chunks are then
+    numbered after those of the run date's earlier buckets, from a running sum
+    over the per-bucket piece counts (one row per bucket), so chunks run 1..
+    per run date.  Each document is the header line plus one line per row,
+    every line ending in LF.
     """
     from moodlake.functions.csvdoc import csv_line
     from moodlake.schemas import POST_HEADER
@@ -295,10 +297,13 @@ def post_csv_documents(snapshot: DataFrame, max_rows: int = 300,
     w = Window.partitionBy("run_date", "_salt").orderBy("_line")
     pieces = lines.withColumn(
         "_piece", F.floor((F.row_number().over(w) - 1) / F.lit(max_rows)))
-    chunk_ids = (pieces.select("run_date", "_salt", "_piece").distinct()
-                 .withColumn("chunk", F.row_number().over(
-                     Window.partitionBy("run_date").orderBy("_salt", "_piece")).cast("int")))
-    docs = (pieces.join(chunk_ids, ["run_date", "_salt", "_piece"])
+    per_salt = pieces.groupBy("run_date", "_salt").agg((F.max("_piece") + 1).alias("_n"))
+    before = Window.partitionBy("run_date").orderBy("_salt").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_salt.select("run_date", "_salt",
+                              F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    docs = (pieces.join(offsets, ["run_date", "_salt"])
+            .withColumn("chunk", (F.col("_off") + F.col("_piece") + 1).cast("int"))
             .groupBy("run_date", "chunk")
             .agg(F.count(F.lit(1)).cast("int").alias("n_rows"),
                  F.collect_list("_line").alias("_lines")))

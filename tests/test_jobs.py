@@ -211,3 +211,16 @@ def test_weekly_trend_sums_the_daily_trend(spark):
         want[(week, r["Sentiments"])] += r["rows"]
     got = Counter({(r["week_start"], r["Sentiments"]): r["rows"] for r in weekly.collect()})
     assert got == want
+
+
+def test_post_csv_documents_number_chunks_across_many_buckets(spark):
+    listings = read_table(spark, data_root("odd"), "post_listings")
+    snap, _ = posts.post_listing_snapshot(listings)
+    docs = posts.post_csv_documents(snap, max_rows=3, bucket_chunks=2).collect()
+    per_date: dict = {}
+    for d in docs:
+        per_date.setdefault(d["run_date"], []).append((d["chunk"], d["n_rows"]))
+    want = Counter(r["run_date"] for r in snap.collect())
+    for date, chunks in per_date.items():
+        assert sorted(c for c, _ in chunks) == list(range(1, len(chunks) + 1))
+        assert sum(n for _, n in chunks) == want[date] and all(n <= 3 for _, n in chunks)
