@@ -30,25 +30,33 @@ def _distinct_stream(stream: DataFrame, topics: list[str] | None = None) -> Data
             .withColumnRenamed("timestamp", "arrival"))
 
 
-def scored_from_messages(msgs: DataFrame) -> DataFrame:
-    """Scored rows of distinct messages (both topics), stand-in scorer."""
-    news = feeds.clean_news(messages.decode_news(msgs.where(F.col("topic") == messages.NEWS_TOPIC))
-                            .where(F.col("reason").isNull()))
+def decode_both(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(decoded news messages, checked post documents) of distinct messages."""
+    news = messages.decode_news(msgs.where(F.col("topic") == messages.NEWS_TOPIC))
     docs = messages.split_post_documents(msgs.where(F.col("topic") == messages.POSTS_TOPIC))
-    posts = feeds.clean_posts(messages.post_records(docs))
-    combined = dates.format_dates(news.unionByName(posts), "published_date")
+    return news, docs
+
+
+def scored_from_decoded(news: DataFrame, docs: DataFrame) -> DataFrame:
+    """Scored rows (stand-in scorer) of decoded news and checked post documents."""
+    clean_news = feeds.clean_news(news.where(F.col("reason").isNull()))
+    clean_posts = feeds.clean_posts(messages.post_records(docs))
+    combined = dates.format_dates(clean_news.unionByName(clean_posts), "published_date")
     return feeds.score_rows(combined).select(*SCORED_COLUMNS)
 
 
-def rejects_from_messages(msgs: DataFrame) -> DataFrame:
+def scored_from_messages(msgs: DataFrame) -> DataFrame:
+    """Scored rows of distinct messages (both topics), stand-in scorer."""
+    return scored_from_decoded(*decode_both(msgs))
+
+
+def rejects_from_decoded(msgs: DataFrame, news: DataFrame, docs: DataFrame) -> DataFrame:
     """Undecodable distinct messages with the reasons of the reject summary."""
-    news = (messages.decode_news(msgs.where(F.col("topic") == messages.NEWS_TOPIC))
-            .select("topic", "partition", "offset", "reason"))
-    posts = (messages.split_post_documents(msgs.where(F.col("topic") == messages.POSTS_TOPIC))
-             .select("topic", "partition", "offset", "reason"))
     other = (msgs.where(~F.col("topic").isin(messages.NEWS_TOPIC, messages.POSTS_TOPIC))
              .select("topic", "partition", "offset", F.lit(codec.UNKNOWN_TOPIC).alias("reason")))
-    return news.unionByName(posts).unionByName(other).where(F.col("reason").isNotNull())
+    return (news.select("topic", "partition", "offset", "reason")
+            .unionByName(docs.select("topic", "partition", "offset", "reason"))
+            .unionByName(other).where(F.col("reason").isNotNull()))
 
 
 def enrich_stream(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str,
@@ -57,14 +65,17 @@ def enrich_stream(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoi
     distinct = _distinct_stream(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Decode and parse each message once; both outputs read the result.
+        news, docs = decode_both(batch)
+        news, docs = news.drop("value").persist(), docs.drop("value").persist()
         try:
-            scored = scored_from_messages(batch)
-            scored.write.mode("overwrite").parquet(batch_path(f"{out_dir}/scored", batch_id))
-            rejects_from_messages(batch).write.mode("overwrite").parquet(
+            scored_from_decoded(news, docs).write.mode("overwrite").parquet(
+                batch_path(f"{out_dir}/scored", batch_id))
+            rejects_from_decoded(batch, news, docs).write.mode("overwrite").parquet(
                 batch_path(f"{out_dir}/rejects", batch_id))
         finally:
-            batch.unpersist()
+            news.unpersist()
+            docs.unpersist()
         added = spark.read.parquet(batch_path(f"{out_dir}/scored", batch_id))
         if not added.isEmpty():
             feeds.dashboard_refresh_job(spark, read_scored(spark, out_dir), f"{out_dir}/dashboard")

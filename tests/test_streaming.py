@@ -70,6 +70,11 @@ def test_enrich_and_daily_trend_restart_equal_batch(spark, scratch):
     batch_trend = reports.sentiment_daily_trend(batch)
     assert_same_rows(multiset(trend.collect(), trend.columns),
                      multiset(batch_trend.collect(), trend.columns))
+    stream_rejects = (spark.read.option("recursiveFileLookup", "true").parquet(f"{out_e}/rejects")
+                      .groupBy("topic", "reason").count().collect())
+    batch_rejects = messages.reject_summary(read_table(spark, src, "topic_messages")).collect()
+    assert {(r[0], r[1]): r[2] for r in stream_rejects} == \
+        {(r["topic"], r["reason"]): r["messages"] for r in batch_rejects}
     dashboard = spark.read.parquet(f"{out_e}/dashboard/daily_trend")
     assert_same_rows(multiset(dashboard.collect(), trend.columns),
                      multiset(batch_trend.collect(), trend.columns))
