@@ -21,7 +21,7 @@ from moodlake.schemas import SCORED_COLUMNS
 from moodlake.session import prepare, run_dir
 from moodlake.sources.tables import stream_table
 from moodlake.sources.topics import topic_stream
-from moodlake.streaming.common import batch_path, committed_batches, run_to_end, with_trigger
+from moodlake.streaming.common import batch_path, read_parquet_or_none, run_to_end, with_trigger
 
 
 def _distinct_stream(stream: DataFrame, topics: list[str] | None = None) -> DataFrame:
@@ -87,11 +87,11 @@ def enrich_stream(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoi
 
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
     """The appended scored table: every committed micro-batch folder."""
-    ids = committed_batches(spark, f"{out_dir}/scored")
-    if not ids:
+    table = read_parquet_or_none(spark, f"{out_dir}/scored")
+    if table is None:
         return spark.createDataFrame([], "record_key STRING, url STRING, public_post_comments "
                                          "STRING, Sentiments STRING, published_date STRING")
-    return spark.read.parquet(*[batch_path(f"{out_dir}/scored", i) for i in ids])
+    return table.select(*SCORED_COLUMNS)
 
 
 def run_sentiment_stream_enrich(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -123,7 +123,6 @@ def _updates_to_folder(aggregated: DataFrame, out_dir: str, checkpoint: str, nam
 def current_counts(spark: SparkSession, out_dir: str, keys: list[str], value: str,
                    schema: str) -> DataFrame:
     """The current table: for each key, the count of the latest batch that changed it."""
-    from moodlake.streaming.common import read_parquet_or_none
     updates = read_parquet_or_none(spark, f"{out_dir}/updates")
     if updates is None:
         return spark.createDataFrame([], schema)

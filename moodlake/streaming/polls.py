@@ -19,7 +19,7 @@ from moodlake.functions import dates
 from moodlake.operators import responses
 from moodlake.session import prepare, run_dir
 from moodlake.sources.tables import stream_table
-from moodlake.streaming.common import batch_path, committed_batches, run_to_end, with_trigger
+from moodlake.streaming.common import batch_path, read_parquet_or_none, run_to_end, with_trigger
 
 POLL_COLUMNS = ("response_id", "position", "title", "description", "url", "published_at",
                 "published_ts")
@@ -66,20 +66,20 @@ def backfill_and_tail(spark: SparkSession, stream: DataFrame, start_date: str, o
 
 
 def polled_articles(spark: SparkSession, out_dir: str) -> DataFrame:
-    ids = committed_batches(spark, f"{out_dir}/articles")
-    if not ids:
+    """Every article taken so far: all committed micro-batch folders."""
+    table = read_parquet_or_none(spark, f"{out_dir}/articles")
+    if table is None:
         return spark.createDataFrame([], "response_id BIGINT, position INT, title STRING, "
                                          "description STRING, url STRING, published_at STRING, "
                                          "published_ts TIMESTAMP")
-    return spark.read.parquet(*[batch_path(f"{out_dir}/articles", i) for i in ids])
+    return table.select(*POLL_COLUMNS)
 
 
 def latest_published(spark: SparkSession, out_dir: str):
     """The greatest publication instant taken so far, or None."""
-    ids = committed_batches(spark, f"{out_dir}/cursor")
-    if not ids:
+    cursors = read_parquet_or_none(spark, f"{out_dir}/cursor")
+    if cursors is None:
         return None
-    cursors = spark.read.parquet(*[batch_path(f"{out_dir}/cursor", i) for i in ids])
     return cursors.agg(F.max("latest_published")).first()[0]
 
 
