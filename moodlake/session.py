@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on; they can be changed at run time.
 RUNTIME_DEFAULTS = {
@@ -84,3 +84,20 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/moodlake/{job}/{uuid.uuid4().hex}"
+
+
+def write_stage(df: DataFrame, path: str) -> DataFrame:
+    """Write a job's intermediate table to shared storage and read it back.
+
+    The returned frame starts from the files, so later steps neither repeat the
+    work nor depend on the executors that did it.
+    """
+    spark = df.sparkSession
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_stage(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that the running job wrote with ``write_stage``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
