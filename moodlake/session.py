@@ -21,6 +21,9 @@ RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # JSON with a repeated key is still one JSON value; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Jobs of several steps hand tables on as files; a finished step's shuffle
+    # files only fill the disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 # Settings for a session built by this package.
@@ -83,7 +86,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
-    return f"{shared_dir(spark)}/moodlake/{job}/{uuid.uuid4().hex}"
+    return f"{shared_dir(prepare(spark))}/moodlake/{job}/{uuid.uuid4().hex}"
 
 
 def write_stage(df: DataFrame, path: str) -> DataFrame:
