@@ -208,20 +208,17 @@ def _cut(text: str | None, places: np.ndarray | None, copied: bool) -> tuple[int
     return len(data), len(data) - len(kept), len(begins), kept
 
 
-def _cut_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = [_cut(*row) for row in zip(batch["text"], batch["places"], batch["copied"])]
-        out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
-        yield out.assign(doc_id=batch["doc_id"].to_numpy())
+def _cut_column(text: pd.Series, places: pd.Series, copied: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_cut(*row) for row in zip(text, places, copied)],
+                        columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) of every document.
+def _whole_characters(kept: pd.Series) -> pd.Series:
+    return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
 
-    ``kept`` holds the remaining UTF-8 bytes.  ``docs`` needs ``doc_id`` (unique)
-    and ``text``; NULL counts as empty, texts under LENGTH bytes stay whole, and
-    repeats within one document stay.
-    """
+
+def _cut_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with a struct ``_cut``: n_bytes, n_removed, n_spans, kept."""
     spark = docs.sparkSession
     folder = run_dir(spark, "repeats")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -230,15 +227,38 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                           .select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")), f"{folder}/digests")
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     copies = (digests.join(first.where("n > 1").drop("n"), "digest").where("doc_id > first")
-              .select("doc_id", F.lit(True).alias("copied")))
+              .select("doc_id", F.lit(True).alias("_copied")))
     samples = texts.mapInArrow(_deal(SAMPLE, 5, buckets, None), _PACKED)
     shared = _shared_places(samples, False, f"{folder}/samples").join(copies, "doc_id", "left_anti")
     suffixes = texts.join(shared, "doc_id").mapInArrow(_deal(LENGTH, 8, buckets, _near_samples), _PACKED)
-    repeated = _shared_places(suffixes, True, f"{folder}/suffixes").join(copies, "doc_id", "full")
-    return (texts.join(repeated, "doc_id", "left")
-            .select("doc_id", "text", "places", F.coalesce("copied", F.lit(False)).alias("copied"))
-            .mapInPandas(_cut_batches, "n_bytes long, n_removed long, n_spans long, kept binary, doc_id long")
-            .select("doc_id", "n_bytes", "n_removed", "n_spans", "kept"))
+    repeated = (_shared_places(suffixes, True, f"{folder}/suffixes")
+                .withColumnRenamed("places", "_places").join(copies, "doc_id", "full"))
+    cut = F.pandas_udf(_cut_column, "n_bytes long, n_removed long, n_spans long, kept binary")
+    return docs.join(repeated, "doc_id", "left").select(
+        *(docs[c] for c in docs.columns),
+        cut("text", "_places", F.coalesce("_copied", F.lit(False))).alias("_cut"))
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept) of every document.
+
+    ``kept`` holds the remaining UTF-8 bytes.  ``docs`` needs ``doc_id`` (unique)
+    and ``text``; NULL counts as empty, texts under LENGTH bytes stay whole, and
+    repeats within one document stay.
+    """
+    return _cut_documents(docs.select("doc_id", "text")).select("doc_id", "_cut.*")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``; documents left empty by it go.
+
+    Characters that a cut has split are dropped.  Untouched texts, NULL included,
+    and all other columns stay as they are.
+    """
+    text = F.when(F.col("_cut.n_removed") == 0, F.col("text")).otherwise(
+        F.pandas_udf(_whole_characters, "string")("_cut.kept"))
+    return (_cut_documents(docs).where("_cut.n_removed = 0 OR _cut.n_removed < _cut.n_bytes")
+            .withColumn("text", text).select(docs.columns))
 
 
 def run_remove_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -48,6 +48,14 @@ def test_odd_texts(spark, monkeypatch):
     assert result(spark.createDataFrame(rows, DOCS).repartition(3)) == brute_force(texts)
 
 
+def test_cut_documents_keep_their_columns(spark):
+    long = "".join(map(chr, range(200, 400)))
+    rows = [(1, long, "a", "b"), (2, "é" + long[1:] + "!", "c", "d"), (3, long, "e", "f"), (4, None, "g", "h")]
+    kept = {r.doc_id: r for r in repeats.without_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    assert set(kept) == {1, 2, 4} and tuple(kept[1]) == rows[0] and tuple(kept[4]) == rows[3]
+    assert tuple(kept[2]) == (2, "é!", "c", "d")
+
+
 def test_empty_table(spark):
     assert result(spark.createDataFrame([], DOCS)) == {}
 
