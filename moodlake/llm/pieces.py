@@ -16,6 +16,7 @@ matrix only needs work in its first and last word, and frequent words are segmen
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,7 +31,7 @@ from moodlake.session import run_dir, write_stage
 from moodlake.sources.tables import read_table
 
 CHUNK = 1 << 16       # characters
-REMEMBERED = 300_000  # words a worker keeps; all are forgotten when full
+REMEMBERED = 800_000  # words a worker keeps; all are forgotten when full
 SPACE = "▁"      # stands for a space in the vocabulary
 _WORD = re.compile(r" *[^ ]+| +")
 _CUT = re.compile(r"(?<=[^ ])(?= )")
@@ -55,10 +56,13 @@ class Pieces(dict):
         if any(_CUT.search(text) for text in self.scores):
             raise ValueError("the vocabulary has pieces that span words")
         self.reach = max(map(len, self.scores))
+        # Every start of a piece, with the score of those that are pieces themselves.
+        self.starts = {text[:i]: None for text in self.scores for i in range(1, len(text))}
+        self.starts |= {text: score for text, (score, _) in self.scores.items()}
         self.unknown = min(score for score, _ in self.scores.values()) - 10
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.best(word), "<i4").tobytes()
+        ids = array("i", self.best(word)).tobytes()
         if len(word) <= 64:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -70,18 +74,25 @@ class Pieces(dict):
 
         Pieces start before ``end`` and may reach past it, as far as ``text`` goes.
         """
-        best, back, scores = [0.0] + [-np.inf] * len(text), [0] * (len(text) + 1), self.scores
+        best, back, starts = [0.0] + [-np.inf] * len(text), [0] * (len(text) + 1), self.starts
         for i in range(end):
             base = best[i]
             if base == -np.inf:
                 continue
             for j in range(i + 1, min(i + self.reach, len(text)) + 1):
-                known = scores.get(text[i:j])
-                if known is None and j > i + 1:
+                known = starts.get(text[i:j], False)
+                if j == i + 1 and not known:
+                    score = base + self.unknown
+                elif known is None:
                     continue
-                score = base + (known[0] if known else self.unknown)
+                elif known is False:
+                    break
+                else:
+                    score = base + known
                 if score > best[j]:
                     best[j], back[j] = score, i
+                if known is False:
+                    break
         return best, back
 
     def best(self, text: str) -> list[int]:

@@ -15,7 +15,8 @@ bringing suffixes into order, but block by block and only where it can matter:
    of ties the smallest doc_id keeps its text.
 
 Both steps ship packed arrays of hashes instead of a row per position.  Buckets
-number as many as Spark's shuffle partitions.  A passage that very many documents
+number as many as Spark's shuffle partitions, and the suffix buckets are sorted in
+PASSES goes, so that the disks hold only a part of the suffixes at a time.  A passage that very many documents
 share adds one entry per document to its bucket.  Strings are compared by 64-bit
 hashes.  Whole copies of an earlier document are recognised by their digest.
 """
@@ -23,6 +24,7 @@ hashes.  Whole copies of an earlier document are recognised by their digest.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,18 +32,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlake.session import run_dir, write_stage
+from moodlake.session import drop_stage, run_dir, write_stage
 from moodlake.sources.tables import read_table
 
 LENGTH = 50
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 SAMPLE = LENGTH - PERIOD + 1
+PASSES = 3
 BLOCK = 1 << 22       # bytes of text hashed at a time
 
 _COVERED = np.isin(np.arange(PERIOD), COVER)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_PACKED = "bucket int, docs binary, starts binary, counts binary, gaps binary, hashes binary"
+_PLACES = ["docs", "starts", "counts", "gaps"]
+_BLOCK = "block_doc long, block_at long, docs binary, starts binary, counts binary, gaps binary"
+_PACKED = f"bucket int, hashes binary, {_BLOCK}"
 
 
 def _string_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -72,12 +77,12 @@ def _string_hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 def _planes(values: np.ndarray, width: int) -> bytes:
     """The low ``width`` bytes of each value, byte by byte, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), -1)[:, :width].T.tobytes()
+    return values.view(np.uint8).reshape(-1, values.itemsize)[:, :width].T.tobytes()
 
 
 def _unplaned(data: bytes, count: int, kind: type) -> np.ndarray:
     out = np.zeros((count, np.dtype(kind).itemsize), np.uint8)
-    planes = np.frombuffer(data, np.uint8).reshape(-1, count)
+    planes = np.frombuffer(data, np.uint8).reshape(len(data) // max(count, 1), count)
     out[:, :len(planes)] = planes.T
     return out.reshape(-1).view(kind)
 
@@ -90,8 +95,12 @@ def _text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), offsets.astype(np.int64)
 
 
-def _deal(size: int, width: int, buckets: int, candidates: Callable | None) -> Callable:
-    """Hash the chosen positions of texts and pack them by bucket, block by block."""
+def _deal(size: int, width: int, buckets: int, candidates: Callable | None = None,
+          turn: int = 0, turns: int = 1) -> Callable:
+    """Hash the chosen positions of texts and pack them by bucket, block by block.
+
+    One of ``turns`` calls returns each string, always the same one for equal strings.
+    """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,74 +125,101 @@ def _deal(size: int, width: int, buckets: int, candidates: Callable | None) -> C
                 if not len(at):
                     continue
                 hashes = _string_hashes(data[start:start + count + size - 1], size)[at]
-                yield _packed(hashes, doc[at], place[at], ids[first:last], width, buckets)
+                if turns > 1:
+                    own = np.flatnonzero(hashes % np.uint64(turns) == turn)
+                    hashes, at = hashes[own], at[own]
+                    if not len(at):
+                        continue
+                yield _packed(hashes, doc[at], place[at], ids[first:last], -int(begins[0]), width, buckets)
 
     return blocks
 
 
-def _packed(hashes: np.ndarray, doc: np.ndarray, place: np.ndarray, ids: np.ndarray,
+def _runs(doc: np.ndarray, place: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
+    """Places in documents, as gaps within each run of one document."""
+    own = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]][:len(doc)])
+    gaps = np.diff(place.astype(np.int64), prepend=0)
+    gaps[own] = 0
+    return (doc[own].tobytes(), place[own].astype(np.uint32).tobytes(),
+            np.diff(np.r_[own, len(doc)]).astype(np.uint32).tobytes(), _planes(gaps.astype(np.uint32), 4))
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The documents and places that ``_runs`` has packed."""
+    counts = np.frombuffer(row["counts"], np.uint32)
+    heads = np.cumsum(counts) - counts
+    walked = np.cumsum(_unplaned(row["gaps"], int(counts.sum()), np.uint32), dtype=np.int64)
+    start = np.frombuffer(row["starts"], np.uint32) - walked[heads]
+    return np.repeat(np.frombuffer(row["docs"], np.int64), counts), walked + np.repeat(start, counts)
+
+
+def _packed(hashes: np.ndarray, doc: np.ndarray, place: np.ndarray, ids: np.ndarray, block_at: int,
             width: int, buckets: int) -> pa.RecordBatch:
-    """One row per bucket: its hashes, and their places as gaps within each document."""
+    """One row per bucket of a block, which its first document and place name."""
     bucket = ((hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.uint32)
     order = np.argsort(bucket.astype(np.uint16) if buckets < 65536 else bucket, kind="stable")
-    hashes, doc, place, bucket = hashes[order], doc[order], place[order], bucket[order]
+    hashes, doc, place, bucket = hashes[order], ids[doc[order]].astype(np.int64), place[order], bucket[order]
     cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
-    rows = []
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        own = np.flatnonzero(np.r_[True, doc[a + 1:b] != doc[a:b - 1]])
-        gaps = np.diff(place[a:b], prepend=0)
-        gaps[own] = 0
-        rows.append((int(bucket[a]), ids[doc[a:b][own]].astype(np.int64).tobytes(),
-                     place[a:b][own].astype(np.uint32).tobytes(),
-                     np.diff(np.r_[own, b - a]).astype(np.uint32).tobytes(),
-                     _planes(gaps.astype(np.uint32), 4), _planes(hashes[a:b], width)))
-    kinds = [pa.int32(), *[pa.binary()] * 5]
+    rows = [(int(bucket[a]), _planes(hashes[a:b], width), int(ids[0]), block_at, *_runs(doc[a:b], place[a:b]))
+            for a, b in zip(cuts[:-1], cuts[1:])]
+    kinds = [pa.int32(), pa.binary(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                      ["bucket", "docs", "starts", "counts", "gaps", "hashes"])
+                                      ["bucket", "hashes", "block_doc", "block_at", *_PLACES])
 
 
 def _ties(later_only: bool) -> Callable[[pa.Table], pa.Table]:
-    """Sort one bucket and return the places of strings that several documents hold.
+    """Sort one bucket and keep, row by row, the places of strings that several documents hold.
 
     With ``later_only`` the document with the smallest doc_id is left out.
     """
 
     def sort_bucket(rows: pa.Table) -> pa.Table:
-        docs, places, hashes = [], [], []
-        for row in rows.select(["docs", "starts", "counts", "gaps", "hashes"]).to_pylist():
-            counts = np.frombuffer(row["counts"], np.uint32)
-            size, heads = int(counts.sum()), np.cumsum(counts) - counts
-            docs.append(np.repeat(np.frombuffer(row["docs"], np.int64), counts))
-            walked = np.cumsum(_unplaned(row["gaps"], size, np.uint32), dtype=np.int64)
-            start = np.frombuffer(row["starts"], np.uint32) - walked[heads]
-            places.append((walked + np.repeat(start, counts)).astype(np.uint32))
-            hashes.append(_unplaned(row["hashes"], size, np.uint64))
-        doc, place, key = (np.concatenate(x) for x in (docs, places, hashes))
+        blocks = rows.select(["block_doc", "block_at"])
+        rows = rows.select(["hashes", *_PLACES]).to_pylist()
+        docs, places = zip(*map(_unpacked, rows))
+        key = np.concatenate([_unplaned(r["hashes"], len(d), np.uint64) for r, d in zip(rows, docs)])
         order = np.argsort(key)
-        key, doc, place = key[order], doc[order], place[order]
+        key, doc = key[order], np.concatenate(docs)[order]
         runs = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
         sizes = np.diff(np.r_[runs, len(key)])
         least = np.minimum.reduceat(doc, runs)
-        found = (doc > np.repeat(least, sizes) if later_only
-                 else np.repeat(np.maximum.reduceat(doc, runs) != least, sizes))
-        doc, place = doc[found], place[found]
-        order = np.argsort(doc, kind="stable")
-        doc, place = doc[order], place[order]
-        cuts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]][:len(doc)])
-        ends = np.r_[cuts, len(doc)].astype(np.int64) * 4
-        packed = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(cuts), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(place.tobytes())])
-        return pa.table({"doc_id": doc[cuts], "places": packed.cast(pa.binary())})
+        tied = np.zeros(len(key), bool)
+        tied[order] = (doc > np.repeat(least, sizes) if later_only
+                       else np.repeat(np.maximum.reduceat(doc, runs) != least, sizes))
+        ends = np.cumsum([len(d) for d in docs])
+        found = [_runs(d[t], p[t]) for d, p, t in zip(docs, places, np.split(tied, ends[:-1]))]
+        for name, column in zip(_PLACES, zip(*found)):
+            blocks = blocks.append_column(name, pa.array(column, pa.binary()))
+        return blocks.filter(pa.array([bool(f[0]) for f in found]))
 
     return sort_bucket
 
 
+def _by_document(rows: pa.Table) -> pa.Table:
+    """The places of one block's documents, put together from all buckets."""
+    docs, places = map(np.concatenate, zip(*map(_unpacked, rows.select(_PLACES).to_pylist())))
+    order = np.argsort(docs, kind="stable")
+    docs, places = docs[order], places[order].astype(np.uint32)
+    cuts = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]])
+    return pa.table({"doc_id": docs[cuts], "places": pa.array(
+        [part.tobytes() for part in np.split(places, cuts[1:])], pa.binary())})
+
+
 def _shared_places(packed: DataFrame, later_only: bool, path: str) -> DataFrame:
     """(doc_id, places): where each document holds strings that others hold too."""
-    found = packed.groupBy("bucket").applyInArrow(_ties(later_only), "doc_id long, places binary")
+    found = (packed.groupBy("bucket").applyInArrow(_ties(later_only), _BLOCK)
+             .groupBy("block_doc", "block_at").applyInArrow(_by_document, "doc_id long, places binary"))
     return write_stage(found.groupBy("doc_id").agg(F.collect_list("places").alias("places")), path)
 
 
+def _repeated_places(marked: DataFrame, buckets: int, folder: str) -> DataFrame:
+    """(doc_id, places): where each document holds strings of earlier ones."""
+    parts = [_shared_places(marked.mapInArrow(_deal(LENGTH, 8, buckets, _near_samples, turn, PASSES), _PACKED),
+                            True, f"{folder}/{turn}") for turn in range(PASSES)]
+    return (reduce(DataFrame.unionByName, parts).groupBy("doc_id")
+            .agg(F.flatten(F.collect_list("places")).alias("places")))
+
+
 def _near_samples(batch: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
     """Marks each position whose string contains a shared sample."""
     steps = np.zeros(offsets[-1] - offsets[0] + 2, np.int32)
@@ -228,10 +264,11 @@ def _cut_documents(docs: DataFrame) -> DataFrame:
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     copies = (digests.join(first.where("n > 1").drop("n"), "digest").where("doc_id > first")
               .select("doc_id", F.lit(True).alias("_copied")))
-    samples = texts.mapInArrow(_deal(SAMPLE, 5, buckets, None), _PACKED)
+    samples = texts.mapInArrow(_deal(SAMPLE, 5, buckets), _PACKED)
     shared = _shared_places(samples, False, f"{folder}/samples").join(copies, "doc_id", "left_anti")
-    suffixes = texts.join(shared, "doc_id").mapInArrow(_deal(LENGTH, 8, buckets, _near_samples), _PACKED)
-    repeated = (_shared_places(suffixes, True, f"{folder}/suffixes")
+    marked = write_stage(texts.join(shared, "doc_id"), f"{folder}/marked")
+    drop_stage(spark, f"{folder}/samples")
+    repeated = (_repeated_places(marked, buckets, f"{folder}/suffixes")
                 .withColumnRenamed("places", "_places").join(copies, "doc_id", "full"))
     cut = F.pandas_udf(_cut_column, "n_bytes long, n_removed long, n_spans long, kept binary")
     return docs.join(repeated, "doc_id", "left").select(

@@ -10,9 +10,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import Column
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 400_000  # parts a worker keeps; all are forgotten when full
+REMEMBERED = 800_000  # parts a worker keeps; all are forgotten when full
 _WIDE_GAP = re.compile(r"\s ")
 
 
@@ -30,7 +30,7 @@ def vocabulary_path(name: str = "byte_bpe_50k.tiktoken", folder: str | None = No
 
 
 class Encoder(dict):
-    """Maps a part of a text, without its leading space, to little-endian 32-bit ids."""
+    """Maps a part of a text, without its leading space, to packed 32-bit ids."""
 
     def __init__(self, path: str) -> None:
         super().__init__()
@@ -46,7 +46,7 @@ class Encoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.plain.encode_ordinary(text), "<u4").tobytes()
+        return array("I", self.plain.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         if not text:
