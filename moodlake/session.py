@@ -96,7 +96,7 @@ def write_stage(df: DataFrame, path: str) -> DataFrame:
     work nor depend on the executors that did it.
     """
     spark = df.sparkSession
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
