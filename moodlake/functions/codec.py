@@ -38,33 +38,38 @@ def empty_body(value: Column | str) -> Column:
     return value.isNull() | (F.length(value) == 0)
 
 
+def parse_single_json(text: Column | str) -> Column:
+    """The one JSON value of a text at ``$[0]``; NULL or other content when it is not one.
+
+    JSON parsers stop behind the first complete value.  The text is therefore parsed as
+    the first element of an array whose second is its MD5: only a single value leaves
+    that digest in second place (see ``json_object_reason``).
+    """
+    text = _col(text)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+
+
 def json_object_reason(value: Column | str, text: Column | str | None = None,
                        parsed: Column | str | None = None) -> Column:
     """Why a binary body is not one JSON object, or NULL when it is.
 
     White space around the value is allowed; a leading byte-order mark is not.
     ``text`` and ``parsed`` may name columns already holding the body as text
-    and its ``try_parse_json`` result, so the body is parsed only once.
+    and its ``parse_single_json`` result, so the body is parsed only once.
     """
     value = _col(value)
     text = body_text(value) if text is None else _col(text)
-    parsed = F.try_parse_json(text) if parsed is None else _col(parsed)
-    opens_object = text.rlike("^" + _JSON_WS + "\\{")
-    closes_object = text.rlike("\\}" + _JSON_WS + "$")
-    opens_array = text.rlike("^" + _JSON_WS + "\\[")
-    closes_array = text.rlike("\\]" + _JSON_WS + "$")
-    # The parser stops after the first complete value; a body whose brackets
-    # do not close at its end holds more than one value.
-    trailing = (opens_object & ~closes_object) | (opens_array & ~closes_array)
+    parsed = parse_single_json(text) if parsed is None else _col(parsed)
+    single = F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == F.md5(text), F.lit(False))
     return (F.when(empty_body(value), F.lit(NO_BODY))
             .when(~utf8_valid(value), F.lit(INVALID_UTF8))
-            .when(parsed.isNull() | trailing, F.lit(NOT_JSON))
-            .when(~opens_object, F.lit(NOT_OBJECT)))
+            .when(~single, F.lit(NOT_JSON))
+            .when(~text.rlike("^" + _JSON_WS + "\\{"), F.lit(NOT_OBJECT)))
 
 
 def json_field(value: Column | str, field: str) -> Column:
     """String value of a top-level field, case-sensitive; absent or null gives NULL."""
-    return F.try_variant_get(F.try_parse_json(body_text(value)), f"$.{field}", "string")
+    return F.try_variant_get(parse_single_json(body_text(value)), f"$[0].{field}", "string")
 
 
 def json_body(*cols: Column | str) -> Column:

@@ -33,7 +33,9 @@ def parse_csv_records(text: str | None, n_fields: int) -> list[list[str | None]]
     """
     if text is None:
         return None
-    reader = csv.reader(io.StringIO(text, newline=""), strict=True,
+    csv.field_size_limit(sys.maxsize)
+    # Lines end at LF only, so a CR without one outside quotes is an error.
+    reader = csv.reader(io.StringIO(text, newline="\n"), strict=True,
                         quoting=csv.QUOTE_NOTNULL)
     records = []
     try:

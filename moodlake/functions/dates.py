@@ -26,14 +26,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _short_fraction(c: Column | str) -> Column:
+    """Date-time text with a fraction of at most nine digits; the rest is below a nanosecond."""
+    return F.regexp_replace(_col(c), "(\\.\\d{9})\\d+", "$1")
+
+
 def parse_instant(c: Column | str) -> Column:
     """ISO-8601 instant text to a timestamp; anything else gives NULL."""
-    return F.try_to_timestamp(_col(c), F.lit(ISO_INSTANT))
+    return F.try_to_timestamp(_short_fraction(c), F.lit(ISO_INSTANT))
 
 
 def parse_local(c: Column | str) -> Column:
     """ISO-8601 local date-time text, read as UTC; anything else gives NULL."""
-    return F.try_to_timestamp(_col(c), F.lit(ISO_LOCAL))
+    return F.try_to_timestamp(_short_fraction(c), F.lit(ISO_LOCAL))
 
 
 def parse_feed_time(c: Column | str) -> Column:

@@ -45,13 +45,13 @@ def decode_news(messages: DataFrame) -> DataFrame:
     """
     staged = (messages
               .withColumn("_text", codec.body_text("value"))
-              .withColumn("_json", F.try_parse_json("_text")))
+              .withColumn("_json", codec.parse_single_json("_text")))
     reason = codec.json_object_reason("value", "_text", "_json")
     ok = reason.isNull()
     fields = {"title": "title", "description": "description", "url": "url",
               "published_at": "publishedAt"}
     decoded = F.struct(reason.alias("reason"),
-                       *[F.when(ok, F.try_variant_get("_json", f"$.{src}", "string")).alias(dst)
+                       *[F.when(ok, F.try_variant_get("_json", f"$[0].{src}", "string")).alias(dst)
                          for dst, src in fields.items()])
     out = staged.select(
         codec.record_key("topic", "partition", "offset").alias("record_key"),
@@ -83,17 +83,18 @@ def split_post_documents(messages: DataFrame) -> DataFrame:
     """
     text = codec.body_text("value")
     staged = (messages.withColumn("_text", text)
-              .withColumn("_first", F.substring_index("_text", "\n", 1)))
+              .withColumn("_first", F.substring_index("_text", "\n", 1))
+              .withColumn("_header", F.regexp_replace("_first", "\r\\z", "")))
     header_ok = (~codec.empty_body("value") & codec.utf8_valid("value")
-                 & (F.col("_first") == F.lit(POST_HEADER)))
+                 & (F.col("_header") == F.lit(POST_HEADER)))
     rest = F.expr("substr(_text, length(_first) + 2)")
     parse = csv_records_udf(len(POST_SNAPSHOT_COLUMNS))
     staged = staged.withColumn("records", parse(F.when(header_ok, rest)))
     reason = (F.when(codec.empty_body("value"), F.lit(codec.NO_BODY))
               .when(~codec.utf8_valid("value"), F.lit(codec.INVALID_UTF8))
-              .when(F.col("_first") != F.lit(POST_HEADER), F.lit(codec.BAD_HEADER))
+              .when(F.col("_header") != F.lit(POST_HEADER), F.lit(codec.BAD_HEADER))
               .when(F.col("records").isNull(), F.lit(codec.BAD_CSV)))
-    return staged.withColumn("reason", reason).drop("_text", "_first")
+    return staged.withColumn("reason", reason).drop("_text", "_first", "_header")
 
 
 def post_records(documents: DataFrame) -> DataFrame:
