@@ -1,11 +1,9 @@
 """Story clusters: connected components of posts and articles.
 
 Two nodes are linked when they share a non-NULL url or a non-empty normalized
-title.  Instead of emitting every pair of nodes that share a key, each key is
-a hub: nodes connect to their keys, and the smallest node key of a component
-spreads through the hubs by repeated min-label propagation (two grouped
-aggregations and two joins per round) until no label changes.  Labels are
-checkpointed every round to the shared folder so lineage stays short.
+title.  Instead of emitting every pair of nodes that share a key, each node is
+linked to the smallest node that holds the key, which connects the same nodes
+with one link per node and key.
 """
 
 from __future__ import annotations
@@ -14,52 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions import text
-from moodlake.session import shared_dir
+from moodlake.operators.components import connected_components
+from moodlake.session import run_dir, write_stage
 
 
-def story_edges(posts: DataFrame, articles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(nodes, node-key edges) of posts and articles."""
+def story_nodes(posts: DataFrame, articles: DataFrame) -> DataFrame:
+    """(node, url, title) of posts and articles, titles normalized."""
     post_nodes = posts.select(F.concat(F.lit("post:"), F.col("id")).alias("node"), "url", "title")
     art_nodes = articles.select(F.col("record_key").alias("node"), "url", "title")
-    nodes = post_nodes.unionByName(art_nodes)
-    by_url = nodes.where(F.col("url").isNotNull()).select(
-        "node", F.concat(F.lit("u:"), F.col("url")).alias("key"))
-    norm = text.normalized_title("title")
-    by_title = nodes.where(F.coalesce(norm != "", F.lit(False))).select(
-        "node", F.concat(F.lit("t:"), norm).alias("key"))
-    return nodes.select("node"), by_url.unionByName(by_title).distinct()
+    return post_nodes.unionByName(art_nodes).withColumn("title", text.normalized_title("title"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = 10_000) -> DataFrame:
-    """Smallest node of each node's component, for a node-to-hub edge list.
-
-    Runs until no label changes; ``max_rounds`` only guards against a bug and
-    raises instead of returning a partial answer.
-    """
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    edges = edges.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        hub = (edges.join(labels, "node")
-               .groupBy("key").agg(F.min("label").alias("hub_label")))
-        reach = (edges.join(hub, "key")
-                 .groupBy("node").agg(F.min("hub_label").alias("reach")))
-        updated = (labels.join(reach, "node", "left")
-                   .select("node", F.least("label", F.coalesce("reach", "label")).alias("label"),
-                           (F.col("reach") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+def story_links(nodes: DataFrame) -> DataFrame:
+    """(node, first): each node with the smallest node of every key it holds."""
+    keys = (nodes.select("node", F.explode(F.array(
+        F.concat(F.lit("u:"), F.col("url")),
+        F.when(F.col("title") != "", F.concat(F.lit("t:"), F.col("title"))))).alias("key"))
+        .where(F.col("key").isNotNull()))
+    firsts = keys.groupBy("key").agg(F.min("node").alias("first"))
+    return keys.join(firsts, "key").select("node", "first")
 
 
 def story_clusters(posts: DataFrame, articles: DataFrame) -> DataFrame:
     """One row per node: its cluster (smallest node key) and the cluster size."""
-    nodes, edges = story_edges(posts, articles)
-    labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("cluster"), "size")
+    folder = run_dir(posts.sparkSession, "story_clusters")
+    nodes = write_stage(story_nodes(posts, articles), f"{folder}/nodes")
+    linked = connected_components(story_links(nodes))
+    labels = nodes.select("node").join(linked, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("cluster"))
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster").select("node", "cluster", "size")

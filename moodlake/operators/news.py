@@ -7,17 +7,16 @@ published_at and published_ts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodlake.functions import dates, text
 from moodlake.operators import predictions
 
-# Largest phrase list broadcast to every task; longer lists are matched with
-# a distributed equi-join on character grams instead.
-MAX_INLINE_PHRASES = 5000
-# Gram length of the equi-join phrase matcher.
-GRAM = 3
+# Phrases are found by how they start: by their first 8, 4, 2 or 1 UTF-16 units,
+# the longest that fits.  Texts are first tested against a table of this many slots.
+START_UNITS = (8, 4, 2, 1)
+START_SLOTS = 1 << 14
 
 
 # --- phrase matching ----------------------------------------------------------
@@ -28,62 +27,49 @@ def usable_phrases(phrases: DataFrame) -> DataFrame:
             .select("phrase_id", "topic", "active", F.lower("phrase").alias("phrase_lc")))
 
 
-def _broadcast_matches(articles: DataFrame, phrases: DataFrame, keep: list[str]) -> DataFrame:
-    """Substring matching against a phrase table of checked, bounded size: the
-    lower-cased texts are projected once per article and every article meets
-    every phrase in a broadcast nested-loop join, with no shuffle."""
-    texts = articles.select("record_key", *keep,
-                            F.coalesce(F.lower("title"), F.lit("")).alias("_t"),
-                            F.coalesce(F.lower("description"), F.lit("")).alias("_d"))
-    cond = (F.instr(F.col("_t"), F.col("phrase_lc")) > 0) | (F.instr(F.col("_d"), F.col("phrase_lc")) > 0)
-    return (texts.join(F.broadcast(phrases.select("phrase_id", "topic", "phrase_lc")), cond)
-            .select("record_key", "phrase_id", "topic", *keep))
+def _slot(key: Column) -> Column:
+    return F.pmod(key, F.lit(START_SLOTS)).cast("int")
+
 
+def _known_starts(units: Column, size: int, slots: set[int]) -> Column:
+    """Hashes of the ``size``-byte strings in ``units`` whose slot some phrase start has."""
+    flags = F.lit(bytearray(i in slots for i in range(START_SLOTS)))
+    positions = F.sequence(F.lit(1), F.greatest(F.octet_length(units) - size + 1, F.lit(1)), F.lit(2))
+    keys = F.transform(positions, lambda i: F.xxhash64(F.substring(units, i, F.lit(size))))
+    return F.filter(keys, lambda k: F.substring(flags, _slot(k) + 1, F.lit(1)) == F.lit(bytearray([1])))
 
-def _gram_join_matches(articles: DataFrame, phrases: DataFrame, keep: list[str]) -> DataFrame:
-    """Exact substring matching as an equi-join: a phrase can only occur in a
-    text holding its first gram, so texts are exploded into their distinct
-    grams, joined to the phrases' leading grams, and candidates verified."""
-    ph = phrases.withColumn("_g", F.least(F.length("phrase_lc"), F.lit(GRAM)))
-    ph = ph.withColumn("_gram", F.expr("substr(phrase_lc, 1, _g)"))
-    sizes = [r["_g"] for r in ph.select("_g").distinct().collect()]
-    texts = articles.select("record_key", *keep, F.lower("title").alias("_t"),
-                            F.lower("description").alias("_d"))
-    candidates = None
-    for g in sizes:
-        grams = texts.select("record_key", F.explode(F.array_distinct(F.expr(
-            f"transform(sequence(1, greatest(length(coalesce(_t, '')) - {g} + 1, 1)), "
-            f"i -> substr(coalesce(_t, ''), i, {g})) || "
-            f"transform(sequence(1, greatest(length(coalesce(_d, '')) - {g} + 1, 1)), "
-            f"i -> substr(coalesce(_d, ''), i, {g}))"))).alias("_gram"))
-        part = grams.join(ph.where(F.col("_g") == g), "_gram")
-        candidates = part if candidates is None else candidates.unionByName(part)
-    if candidates is None:
-        empty = articles.select("record_key", *keep).limit(0)
-        return empty.select("record_key", F.lit(None).cast("bigint").alias("phrase_id"),
-                            F.lit(None).cast("string").alias("topic"), *keep)
-    pairs = candidates.select("record_key", "phrase_id", "topic", "phrase_lc").distinct()
-    verified = pairs.join(texts, "record_key").where(
-        text.contains_lower("_t", "phrase_lc") | text.contains_lower("_d", "phrase_lc"))
-    return verified.select("record_key", "phrase_id", "topic", *keep)
-
-
-def phrase_matches(articles: DataFrame, phrases: DataFrame,
-                   max_inline: int = MAX_INLINE_PHRASES, keep: list[str] | None = None
+
+def phrase_matches(articles: DataFrame, phrases: DataFrame, keep: list[str] | None = None
                    ) -> DataFrame:
     """(record_key, phrase_id, topic, *keep) for every article whose Unicode
     lower-cased title or description contains the lower-cased phrase; ``keep``
     names article columns carried along, so callers need no join back.
 
-    The phrase table is broadcast only after a bounded read proves it holds at
-    most ``max_inline`` usable phrases; a longer list is matched with the gram
-    equi-join, which shuffles instead.
+    A text can only hold a phrase whose start it holds.  Texts keep the few
+    strings that may start a phrase, meet the phrases in an equi-join on them,
+    and each candidate is then verified.  The slot table sent to every task has
+    a fixed size, whatever the number of phrases.
     """
-    usable = usable_phrases(phrases)
     keep = list(keep or [])
-    if usable.limit(max_inline + 1).count() <= max_inline:
-        return _broadcast_matches(articles, usable, keep)
-    return _gram_join_matches(articles, usable, keep)
+    units = F.encode("phrase_lc", "UTF-16BE")
+    size = F.coalesce(*[F.when(F.octet_length(units) >= 2 * n, F.lit(2 * n)) for n in START_UNITS])
+    starts = usable_phrases(phrases).select(
+        "phrase_id", "topic", "phrase_lc", size.alias("_size"),
+        F.xxhash64(F.substring(units, F.lit(1), size)).alias("_start"))
+    slots: dict[int, set[int]] = {2: set()}
+    for r in starts.select("_size", _slot(F.col("_start")).alias("slot")).distinct().collect():
+        slots.setdefault(r["_size"], set()).add(r["slot"])
+    texts = articles.select("record_key", *keep,
+                            F.coalesce(F.lower("title"), F.lit("")).alias("_t"),
+                            F.coalesce(F.lower("description"), F.lit("")).alias("_d"))
+    both = F.encode(F.concat("_t", F.lit("\n"), "_d"), "UTF-16BE")
+    found = F.array_distinct(F.concat(*[_known_starts(F.col("_units"), n, s)
+                                        for n, s in sorted(slots.items())]))
+    candidates = texts.withColumn("_units", both).withColumn("_start", F.explode(found))
+    return (candidates.drop("_units").join(starts, "_start")
+            .where((F.instr(F.col("_t"), F.col("phrase_lc")) > 0)
+                   | (F.instr(F.col("_d"), F.col("phrase_lc")) > 0))
+            .select("record_key", "phrase_id", "topic", *keep))
 
 
 def phrase_filter(articles: DataFrame, phrases: DataFrame, topic: str = "vaccines") -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# How Spark reports a folder that is missing or holds no files yet.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 def with_trigger(writer: DataStreamWriter, poll_seconds: int | None) -> DataStreamWriter:
     """Drain and stop when ``poll_seconds`` is None, else poll at that interval."""
@@ -31,8 +34,10 @@ def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NOTHING_WRITTEN:
+            return None
+        raise
 
 
 def exists(spark: SparkSession, path: str) -> bool:

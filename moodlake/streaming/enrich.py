@@ -65,7 +65,8 @@ def enrich_stream(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoi
     distinct = _distinct_stream(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Decode and parse each message once; both outputs read the result.
+        # Drop copies, decode and parse once; all outputs read the results.
+        batch.persist()
         news, docs = decode_both(batch)
         news, docs = news.drop("value").persist(), docs.drop("value").persist()
         try:
@@ -76,6 +77,7 @@ def enrich_stream(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoi
         finally:
             news.unpersist()
             docs.unpersist()
+            batch.unpersist()
         added = spark.read.parquet(batch_path(f"{out_dir}/scored", batch_id))
         if not added.isEmpty():
             feeds.dashboard_refresh_job(spark, read_scored(spark, out_dir), f"{out_dir}/dashboard")

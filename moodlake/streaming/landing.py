@@ -40,9 +40,13 @@ def land_topic(stream: DataFrame, topic: str, out_dir: str, checkpoint: str,
                .dropDuplicates(["topic", "partition", "offset"]))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        landed, rejects = split_landing(batch)
-        landed.write.mode("overwrite").parquet(batch_path(f"{out_dir}/landed", batch_id))
-        rejects.write.mode("overwrite").parquet(batch_path(f"{out_dir}/rejects", batch_id))
+        batch.persist()  # both outputs read it; the dedup runs once
+        try:
+            landed, rejects = split_landing(batch)
+            landed.write.mode("overwrite").parquet(batch_path(f"{out_dir}/landed", batch_id))
+            rejects.write.mode("overwrite").parquet(batch_path(f"{out_dir}/rejects", batch_id))
+        finally:
+            batch.unpersist()
 
     writer = (deduped.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).queryName(f"land_{topic}"))

@@ -133,14 +133,35 @@ def test_story_clusters_match_union_find(spark):
     assert got["news_topic-9-2"] == got["post:zz1"]
 
 
-def test_phrase_matching_paths_agree_with_brute_force(spark):
+def test_a_long_chain_of_stories_is_one_cluster(spark):
+    # Made-up articles: each shares its url with the one before, its title with the one after.
+    n = 1000
+    chain = spark.range(n).select(
+        F.format_string("a-%04d", "id").alias("record_key"),
+        F.format_string("https://x.example/%d", F.expr("(id + 1) div 2")).alias("url"),
+        F.format_string("Story %d", F.expr("id div 2")).alias("title"))
+    none = spark.createDataFrame([], "id STRING, url STRING, title STRING")
+    got = clusters.story_clusters(none, chain).groupBy("cluster", "size").count().collect()
+    assert [tuple(r) for r in got] == [("a-0000", n, n)]
+
+
+def test_phrase_matching_agrees_with_brute_force(spark):
     root = data_root("odd")
     arts = messages.news_articles(read_table(spark, root, "topic_messages")).select(
         "record_key", "title", "description")
+    # Made-up rows: short phrases, characters outside the basic plane, texts that end in a phrase.
+    arts = arts.unionByName(spark.createDataFrame(
+        [("x-1", "Z", None), ("x-2", None, "ends in \U0001f489 SHOT"), ("x-3", "", ""),
+         ("x-4", "one half", "of two")], arts.schema))
     phrases = read_table(spark, root, "watch_phrases")
-    inline = {(r[0], r[1]) for r in news.phrase_matches(arts, phrases).select("record_key", "phrase_id").collect()}
-    grams = {(r[0], r[1]) for r in news.phrase_matches(arts, phrases, max_inline=0)
-             .select("record_key", "phrase_id").collect()}
+    phrases = phrases.unionByName(spark.createDataFrame(
+        [(9001, "vaccines", "z", True), (9002, "vaccines", "\U0001f489 shot", True),
+         (9003, "vaccines", "\U0001f489", True), (9004, "vaccines", "half\nof", True)],
+        "phrase_id BIGINT, topic STRING, phrase STRING, active BOOLEAN"), allowMissingColumns=True)
+    matches = news.phrase_matches(arts, phrases)
+    plan = matches._jdf.queryExecution().toString()
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+    found = [(r[0], r[1]) for r in matches.select("record_key", "phrase_id").collect()]
     rows = arts.collect()
     want = set()
     for ph in phrases.collect():
@@ -151,8 +172,8 @@ def test_phrase_matching_paths_agree_with_brute_force(spark):
         for r in rows:
             if any(t is not None and lp in t.lower() for t in (r["title"], r["description"])):
                 want.add((r["record_key"], ph["phrase_id"]))
-    assert inline == want
-    assert grams == want
+    assert set(found) == want
+    assert news.phrase_matches(arts, phrases.where("false")).count() == 0
     keep = news.phrase_filter(arts, phrases, "vaccines").collect()
     active = {r["phrase_id"] for r in phrases.where("topic = 'vaccines' AND active").collect()}
     expect = defaultdict(set)
