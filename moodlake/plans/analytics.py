@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodlake.operators import (clusters, messages, news, posts, predictions, responses,
                                 storage)
-from moodlake.session import prepare, run_dir
+from moodlake.plans import dispatch, versions
+from moodlake.session import output_dir, prepare
 from moodlake.sources.tables import read_table
 
 # Default range of time_range_filter: the whole span the feeds cover.
@@ -168,12 +169,15 @@ def run_scorer_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 # --- post listings ----------------------------------------------------------------
 
-def run_post_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert all listings into a fresh post state table and return its view."""
-    listings = _t(spark, root, "post_listings")
-    path = f"{run_dir(spark, 'post_state')}/state"
-    posts.merge_post_state(None, listings).write(path)
-    return posts.post_state_view(posts.PostState.read(spark, path))
+def run_post_current_state(spark: SparkSession, root: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Upsert the listings into the stored post state table and return its view."""
+    path = f"{out_dir or output_dir(spark, root)}/post_state"
+    stored, target = versions.current(spark, path), versions.new_version(spark, path)
+    state = posts.PostState.read(spark, stored) if stored else None
+    posts.merge_post_state(state, _t(spark, root, "post_listings")).write(target)
+    versions.publish(spark, target)
+    return posts.post_state_view(posts.PostState.read(spark, target))
 
 
 def run_post_score_trajectory(spark: SparkSession, root: str) -> DataFrame:
@@ -246,11 +250,15 @@ def run_search_query_yield(spark: SparkSession, root: str) -> DataFrame:
     return responses.search_query_yield(_t(spark, root, "news_responses"))
 
 
-def run_article_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert all responses into a fresh article catalog and return its view."""
-    path = f"{run_dir(spark, 'article_catalog')}/catalog"
-    responses.merge_article_catalog(None, _t(spark, root, "news_responses")).write(path)
-    return responses.article_catalog_view(responses.ArticleCatalog.read(spark, path))
+def run_article_catalog_upsert(spark: SparkSession, root: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """Upsert the responses into the stored article catalog and return its view."""
+    path = f"{out_dir or output_dir(spark, root)}/article_catalog"
+    stored, target = versions.current(spark, path), versions.new_version(spark, path)
+    catalog = responses.ArticleCatalog.read(spark, stored) if stored else None
+    responses.merge_article_catalog(catalog, _t(spark, root, "news_responses")).write(target)
+    versions.publish(spark, target)
+    return responses.article_catalog_view(responses.ArticleCatalog.read(spark, target))
 
 
 def run_poll_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -265,6 +273,9 @@ def run_storage_event_dedup(spark: SparkSession, root: str) -> DataFrame:
     return storage.storage_event_dedup(_t(spark, root, "storage_events"))
 
 
-def run_storage_event_dispatch(spark: SparkSession, root: str) -> DataFrame:
-    """The jobs each storage notification starts."""
-    return storage.storage_event_dispatch(_t(spark, root, "storage_events"))
+def run_storage_event_dispatch(spark: SparkSession, root: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """Start the jobs that the storage notifications call for; return the routing table."""
+    events = _t(spark, root, "storage_events")
+    dispatch.start_dispatched_jobs(spark, root, events, dispatch.default_jobs(out_dir))
+    return storage.storage_event_dispatch(events)

@@ -10,6 +10,7 @@ scoring; each job runs once however many notifications asked for it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +21,18 @@ from moodlake.plans import feeds
 JOB_ORDER = ("news_clean", "post_clean", "combine_feeds_clean", "score_and_publish")
 
 
-def default_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    return {
-        "news_clean": feeds.run_news_clean,
-        "post_clean": feeds.run_post_clean,
-        "combine_feeds_clean": feeds.run_combine_feeds_clean,
-        "score_and_publish": feeds.run_score_and_publish,
-    }
+def default_jobs(out_dir: str | None = None) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Each job works on what the earlier ones published in the same output folder."""
+    steps = {"news_clean": feeds.run_news_clean, "post_clean": feeds.run_post_clean,
+             "combine_feeds_clean": feeds.combine_cleaned,
+             "score_and_publish": feeds.score_combined}
+    return {name: partial(step, out_dir=out_dir) for name, step in steps.items()}
 
 
 def jobs_to_start(dispatched: DataFrame) -> list[str]:
     """The jobs started events call for, each once, in dependency order."""
     lists = (dispatched.where(F.col("status") == "started")
-             .select(F.explode("jobs").alias("job")).distinct().limit(len(JOB_ORDER) + 1)
-             .collect())
+             .select(F.explode("jobs").alias("job")).distinct().collect())
     wanted = {r["job"] for r in lists}
     unknown = wanted - set(JOB_ORDER)
     if unknown:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from moodlake.functions import codec
 from moodlake.operators import messages, posts, responses
 from moodlake.plans import sinks
-from moodlake.session import prepare, run_dir
+from moodlake.schemas import POST_SNAPSHOT_COLUMNS
+from moodlake.session import output_dir, prepare, run_dir
 from moodlake.sources.tables import read_table
 from moodlake.streaming.landing import split_landing
 
@@ -63,27 +64,25 @@ def run_news_topic_export_csv(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
-def run_post_listing_snapshot(spark: SparkSession, root: str,
-                              community: str | None = None) -> DataFrame:
+def run_post_listing_snapshot(spark: SparkSession, root: str, community: str | None = None,
+                              out_dir: str | None = None) -> DataFrame:
     """Dated snapshots, stored partitioned by run date; a date's rewrite replaces
     only that date."""
-    prepare(spark)
-    base = run_dir(spark, "post_snapshot")
+    base = f"{out_dir or output_dir(spark, root)}/post_snapshots"
     snapshot, rejects = posts.post_listing_snapshot(read_table(spark, root, "post_listings"),
                                                     community)
-    sinks.overwrite_partitions(snapshot, f"{base}/snapshots", "run_date")
+    sinks.overwrite_partitions(snapshot, f"{base}/by_date", "run_date")
     sinks.replace_parquet(rejects, f"{base}/rejects")
-    return read_snapshots(spark, f"{base}/snapshots")
+    return read_snapshots(spark, f"{base}/by_date")
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    from moodlake.schemas import POST_SNAPSHOT_COLUMNS
-    stored = (spark.read.option("basePath", path)
-              .schema("id STRING, title STRING, author STRING, score BIGINT, "
-                      "upvote_ratio DOUBLE, number_of_comments BIGINT, time STRING, "
-                      "permalink STRING, url STRING, subreddit_id STRING, run_date STRING")
-              .parquet(path))
-    return stored.select("run_date", *POST_SNAPSHOT_COLUMNS)
+    """The stored snapshots, each run date as last written."""
+    schema = ("id STRING, title STRING, author STRING, score BIGINT, upvote_ratio DOUBLE, "
+              "number_of_comments BIGINT, time STRING, permalink STRING, url STRING, "
+              "subreddit_id STRING, run_date STRING")
+    return (sinks.read_partitions(spark, path, "run_date", schema)
+            .select("run_date", *POST_SNAPSHOT_COLUMNS))
 
 
 def run_post_csv_publish(spark: SparkSession, root: str, max_rows: int = 300,

@@ -19,16 +19,16 @@ Cleaning and combining are row-wise: no shuffle beyond the message dedup.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.functions import dates, scoring
 from moodlake.operators import messages, reports
-from moodlake.plans import sinks
-from moodlake.schemas import (COMMON, COMMON_COLUMNS, COMMON_KEYED_COLUMNS, SCORED,
-                              SCORED_COLUMNS)
-from moodlake.session import prepare, run_dir
+from moodlake.plans import sinks, versions
+from moodlake.schemas import COMMON, COMMON_COLUMNS, COMMON_KEYED_COLUMNS, SCORED, SCORED_COLUMNS
+from moodlake.session import drop_stage, output_dir, prepare, run_dir, write_stage
 from moodlake.sources.tables import read_table
 
 TEXT_COLUMN = "public_post_comments"
@@ -122,33 +122,39 @@ def score_texts(df: DataFrame, output_mode: str = "labels",
 
 # --- jobs with sinks ---------------------------------------------------------------
 
+def _publish_clean(decoded: DataFrame, clean: Callable[[DataFrame], DataFrame], feed: str,
+                   clean_root: str, rejects_root: str) -> None:
+    """Decode once to a stage, then replace one feed's clean rows and its rejects."""
+    spark = decoded.sparkSession
+    stage = f"{run_dir(spark, 'decoded')}/{feed}"
+    stored = write_stage(decoded, stage)
+    sinks.replace_parquet(clean(stored), f"{clean_root}/feed={feed}")
+    sinks.replace_parquet(stored.where(F.col("reason").isNotNull())
+                          .select("topic", "partition", "offset", "reason"),
+                          f"{rejects_root}/feed={feed}")
+    drop_stage(spark, stage)
+
+
 def news_clean_job(topic_df: DataFrame, clean_root: str, rejects_root: str) -> None:
-    """Replace the news feed folder of the clean root; quarantine rejects."""
-    decoded = messages.decode_news(
-        messages.distinct_messages(topic_df, messages.NEWS_TOPIC)).checkpoint()
-    articles = decoded.where(F.col("reason").isNull())
-    sinks.replace_parquet(clean_news(articles), f"{clean_root}/feed={NEWS_FEED}")
-    sinks.replace_parquet(
-        decoded.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason"),
-        f"{rejects_root}/feed={NEWS_FEED}")
+    """Replace the news feed's table below the clean root; quarantine rejects."""
+    decoded = messages.decode_news(messages.distinct_messages(topic_df, messages.NEWS_TOPIC))
+    _publish_clean(decoded, lambda d: clean_news(d.where(F.col("reason").isNull())), NEWS_FEED,
+                   clean_root, rejects_root)
 
 
 def post_clean_job(topic_df: DataFrame, clean_root: str, rejects_root: str) -> None:
-    """Replace the posts feed folder of the clean root; quarantine rejects."""
+    """Replace the posts feed's table below the clean root; quarantine rejects."""
     docs = messages.split_post_documents(
         messages.distinct_messages(topic_df, messages.POSTS_TOPIC)).drop("value")
-    docs = docs.checkpoint()
-    sinks.replace_parquet(clean_posts(messages.post_records(docs)),
-                          f"{clean_root}/feed={POSTS_FEED}")
-    sinks.replace_parquet(
-        docs.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason"),
-        f"{rejects_root}/feed={POSTS_FEED}")
+    _publish_clean(docs, lambda d: clean_posts(messages.post_records(d)), POSTS_FEED,
+                   clean_root, rejects_root)
 
 
 def read_clean(spark: SparkSession, clean_root: str) -> DataFrame:
-    """Every feed's cleaned rows below the clean root (UNION ALL by folder)."""
-    return (spark.read.schema(COMMON).option("recursiveFileLookup", "true")
-            .parquet(clean_root).select(*COMMON_KEYED_COLUMNS))
+    """Both feeds' current cleaned rows below the clean root (UNION ALL)."""
+    news, posts = (versions.read_current(spark, f"{clean_root}/feed={feed}", COMMON)
+                   for feed in (NEWS_FEED, POSTS_FEED))
+    return news.unionByName(posts).select(*COMMON_KEYED_COLUMNS)
 
 
 def combine_feeds_job(spark: SparkSession, clean_root: str, out_dir: str) -> bool:
@@ -160,8 +166,8 @@ def combine_feeds_job(spark: SparkSession, clean_root: str, out_dir: str) -> boo
     clean = read_clean(spark, clean_root)
     if clean.isEmpty():
         return False
-    sinks.replace_parquet(dates.format_dates(clean, "published_date"), f"{out_dir}/table")
-    combined = spark.read.parquet(f"{out_dir}/table")
+    combined = sinks.replace_parquet(dates.format_dates(clean, "published_date"),
+                                     f"{out_dir}/table")
     sinks.write_csv(combined.select(*COMMON_COLUMNS), f"{out_dir}/csv")
     return True
 
@@ -174,8 +180,9 @@ def publish_scored(spark: SparkSession, combined: DataFrame, out_dir: str,
     ``predictions`` (record_key, logits) made elsewhere, they are attached by
     record key, never by position, and every input row must have exactly one
     of them; otherwise nothing is written and the job fails.  The scored rows
-    are staged as Parquet while an observation counts them in the same pass;
-    the CSV export is replaced only when that count equals the input count.
+    are written as a new version while an observation counts them in the same
+    pass; it is published, and the CSV export replaced, only when that count
+    equals the input count.
     """
     require_text_column(combined)
     n_input = combined.count()
@@ -193,11 +200,13 @@ def publish_scored(spark: SparkSession, combined: DataFrame, out_dir: str,
     scored = scored.select(*SCORED_COLUMNS)
     seen = Observation("scored")
     observed = scored.observe(seen, F.count(F.lit(1)).alias("rows"))
-    sinks.replace_parquet(observed, f"{out_dir}/table")
+    folder = versions.new_version(spark, f"{out_dir}/table")
+    observed.write.parquet(folder)
     n_scored = seen.get["rows"]
     if n_scored != n_input:
         raise RuntimeError(f"{n_scored} predictions for {n_input} input rows; nothing published")
-    table = spark.read.parquet(f"{out_dir}/table")
+    versions.publish(spark, folder)
+    table = spark.read.parquet(folder)
     sinks.write_csv(table.select("url", TEXT_COLUMN, LABEL_COLUMN, "published_date"),
                     f"{out_dir}/csv")
     return table
@@ -207,8 +216,7 @@ def dashboard_refresh_job(spark: SparkSession, scored: DataFrame, serving_root:
     """Replace the serving table and its roll-ups under one fresh refresh id."""
     refresh_id = f"Ingestion-{uuid.uuid4()}"
     serving = scored.withColumn("refresh_id", F.lit(refresh_id))
-    sinks.replace_parquet(serving, f"{serving_root}/serving")
-    table = spark.read.parquet(f"{serving_root}/serving")
+    table = sinks.replace_parquet(serving, f"{serving_root}/serving")
     sinks.replace_parquet(reports.sentiment_distribution(table), f"{serving_root}/distribution")
     sinks.replace_parquet(reports.sentiment_daily_trend(table), f"{serving_root}/daily_trend")
     return refresh_id
@@ -216,55 +224,63 @@ def dashboard_refresh_job(spark: SparkSession, scored: DataFrame, serving_root:
 
 # --- entry points (spark, root) ----------------------------------------------------
 
-def _clean_all(spark: SparkSession, root: str, base: str) -> None:
-    topic = read_table(spark, root, "topic_messages")
-    news_clean_job(topic, f"{base}/clean", f"{base}/rejects")
-    post_clean_job(topic, f"{base}/clean", f"{base}/rejects")
-
+# Jobs publish below ``out_dir``, by default the lasting folder of their input.
 
-def run_news_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Clean the news feed into a fresh run folder and return its cleaned rows."""
-    prepare(spark)
-    base = run_dir(spark, "news_clean")
+def run_news_clean(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the cleaned news feed and return its rows."""
+    base = out_dir or output_dir(spark, root)
     news_clean_job(read_table(spark, root, "topic_messages"), f"{base}/clean", f"{base}/rejects")
-    return spark.read.parquet(f"{base}/clean/feed={NEWS_FEED}")
+    return versions.read_current(spark, f"{base}/clean/feed={NEWS_FEED}", COMMON)
 
 
-def run_post_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Clean the posts feed into a fresh run folder and return its cleaned rows."""
-    prepare(spark)
-    base = run_dir(spark, "post_clean")
+def run_post_clean(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the cleaned posts feed and return its rows."""
+    base = out_dir or output_dir(spark, root)
     post_clean_job(read_table(spark, root, "topic_messages"), f"{base}/clean", f"{base}/rejects")
-    return spark.read.parquet(f"{base}/clean/feed={POSTS_FEED}")
+    return versions.read_current(spark, f"{base}/clean/feed={POSTS_FEED}", COMMON)
 
 
-def run_combine_feeds_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Clean both feeds, combine them and return the combined table."""
-    prepare(spark)
-    base = run_dir(spark, "combine")
-    _clean_all(spark, root, base)
-    if not combine_feeds_job(spark, f"{base}/clean", f"{base}/combined"):
-        return spark.createDataFrame([], COMMON)
-    return spark.read.parquet(f"{base}/combined/table")
+def combine_cleaned(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Combine the feeds as last cleaned; return the combined table."""
+    base = out_dir or output_dir(spark, root)
+    combine_feeds_job(spark, f"{base}/clean", f"{base}/combined")
+    return versions.read_current(spark, f"{base}/combined/table", COMMON)
 
 
-def run_score_and_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Clean, combine, score and publish; return the published scored table."""
-    prepare(spark)
-    base = run_dir(spark, "publish")
-    _clean_all(spark, root, base)
-    if not combine_feeds_job(spark, f"{base}/clean", f"{base}/combined"):
+def score_combined(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Score and publish the combined table as last written; return the scored table.
+
+    Nothing is published before the feeds were first combined.
+    """
+    base = out_dir or output_dir(spark, root)
+    if versions.current(spark, f"{base}/combined/table") is None:
         return spark.createDataFrame([], SCORED)
-    combined = spark.read.parquet(f"{base}/combined/table")
+    combined = versions.read_current(spark, f"{base}/combined/table", COMMON)
     return publish_scored(spark, combined, f"{base}/scored")
 
 
-def run_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+def run_combine_feeds_clean(spark: SparkSession, root: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Clean both feeds, combine them and return the combined table."""
+    run_news_clean(spark, root, out_dir)
+    run_post_clean(spark, root, out_dir)
+    return combine_cleaned(spark, root, out_dir)
+
+
+def run_score_and_publish(spark: SparkSession, root: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Clean, combine, score and publish; return the published scored table."""
+    run_combine_feeds_clean(spark, root, out_dir)
+    return score_combined(spark, root, out_dir)
+
+
+def run_dashboard_refresh(spark: SparkSession, root: str,
+                          out_dir: str | None = None) -> DataFrame:
     """The full batch path up to a dashboard refresh; returns the serving table."""
-    scored = run_score_and_publish(spark, root)
-    base = run_dir(spark, "dashboard")
+    scored = run_score_and_publish(spark, root, out_dir)
+    base = f"{out_dir or output_dir(spark, root)}/dashboard"
     dashboard_refresh_job(spark, scored, base)
-    return spark.read.parquet(f"{base}/serving")
+    return spark.read.parquet(versions.current(spark, f"{base}/serving"))
 
 
 def run_sentiment_daily_trend(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,11 @@ field and the empty string as ``""`` so the two stay apart when read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodlake.plans import versions
+
 CSV_WRITE_OPTIONS = {
     "header": "true", "sep": ",", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -27,31 +30,56 @@ CSV_READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace ``path`` with a CSV table (one header per part file).
+    """Publish ``df`` as the current version of the CSV table at ``path`` (one
+    header per part file).
 
     ``single_file`` repartitions to one task just before the write, so the
     upstream plan stays parallel; use it only for outputs known to be small.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    folder = versions.new_version(df.sparkSession, path)
+    out.write.options(**CSV_WRITE_OPTIONS).csv(folder)
+    versions.publish(df.sparkSession, folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a CSV table written by ``write_csv`` (every file below ``path``).
+    """Read a CSV table: the current version written by ``write_csv``, or every
+    file below ``path`` when it comes from elsewhere.
 
     Headers are checked against the schema by name, so files whose columns
     are in another order fail instead of swapping values.
     """
     return (spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true")
-            .schema(schema).csv(path))
+            .schema(schema).csv(versions.current(spark, path) or path))
 
 
-def replace_parquet(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path``; an empty frame leaves an empty table."""
-    df.write.mode("overwrite").parquet(path)
+def replace_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` and return it as stored; an empty
+    frame leaves an empty table."""
+    spark = df.sparkSession
+    folder = versions.new_version(spark, path)
+    df.write.parquet(folder)
+    versions.publish(spark, folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Write ``df`` partitioned by ``column``, replacing only the values it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+    """Write ``df`` partitioned by ``column``, replacing only the values it holds.
+
+    Rows are gathered by ``column`` first, large values split, so a value gets a
+    few large files instead of one from every task.
+    """
+    folder = versions.new_version(df.sparkSession, path)
+    df.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(folder)
+    versions.publish(df.sparkSession, folder)
+
+
+def read_partitions(spark: SparkSession, path: str, column: str, schema: str) -> DataFrame:
+    """The table kept by ``overwrite_partitions``: each value of ``column`` as last written."""
+    folders = versions.published(spark, path)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    stored = (spark.read.option("basePath", path).schema(f"{schema}, version INT")
+              .parquet(*folders))
+    newest = stored.groupBy(column).agg(F.max("version").alias("version"))
+    return stored.join(newest, [column, "version"]).drop("version")

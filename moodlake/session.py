@@ -11,6 +11,7 @@ and Spark runs in local mode, as in tests.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -89,6 +90,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(prepare(spark))}/moodlake/{job}/{uuid.uuid4().hex}"
 
 
+def output_dir(spark: SparkSession, root: str) -> str:
+    """The lasting output folder of the jobs that read the feed tables at ``root``.
+
+    Every run over the same input folder gets the same one, so jobs replace or
+    merge into what earlier runs published and read each other's outputs.
+    """
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(prepare(spark))}/moodlake/tables/{name}"
+
+
 def write_stage(df: DataFrame, path: str) -> DataFrame:
     """Write a job's intermediate table to shared storage and read it back.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moodlake.functions.csvdoc import parse_csv_records
 from moodlake.operators import messages, posts, responses
-from moodlake.plans import exports, feeds, sinks
+from moodlake.plans import analytics, exports, feeds, sinks, versions
 from moodlake.schemas import POST_SNAPSHOT_COLUMNS
 from moodlake.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_root, multiset
@@ -23,11 +23,11 @@ def test_feed_replace_leaves_the_other_feed(spark, scratch):
     clean, rej = f"{scratch}/clean", f"{scratch}/rejects"
     feeds.news_clean_job(topic, clean, rej)
     feeds.post_clean_job(topic, clean, rej)
-    n_posts = spark.read.parquet(f"{clean}/feed=posts").count()
+    n_posts = spark.read.parquet(versions.current(spark, f"{clean}/feed=posts")).count()
     empty = topic.where(F.lit(False))
     feeds.news_clean_job(empty, clean, rej)
-    assert spark.read.parquet(f"{clean}/feed=news").count() == 0
-    assert spark.read.parquet(f"{clean}/feed=posts").count() == n_posts
+    assert spark.read.parquet(versions.current(spark, f"{clean}/feed=news")).count() == 0
+    assert spark.read.parquet(versions.current(spark, f"{clean}/feed=posts")).count() == n_posts
     assert feeds.read_clean(spark, clean).count() == n_posts
 
 
@@ -36,10 +36,10 @@ def test_combine_skips_the_write_on_empty_input(spark, scratch):
     clean, out = f"{scratch}/clean", f"{scratch}/combined"
     feeds.news_clean_job(topic, clean, f"{scratch}/rejects")
     assert feeds.combine_feeds_job(spark, clean, out)
-    before = spark.read.parquet(f"{out}/table").count()
+    before = spark.read.parquet(versions.current(spark, f"{out}/table")).count()
     feeds.news_clean_job(topic.where(F.lit(False)), clean, f"{scratch}/rejects")
     assert not feeds.combine_feeds_job(spark, clean, out)
-    assert spark.read.parquet(f"{out}/table").count() == before
+    assert spark.read.parquet(versions.current(spark, f"{out}/table")).count() == before
     csv = sinks.read_csv(spark, f"{out}/csv", "url STRING, public_post_comments STRING, published_date STRING")
     assert csv.count() == before
 
@@ -50,10 +50,10 @@ def test_combined_csv_round_trips(spark, scratch):
     feeds.news_clean_job(topic, clean, f"{scratch}/rejects")
     feeds.post_clean_job(topic, clean, f"{scratch}/rejects")
     feeds.combine_feeds_job(spark, clean, out)
-    table = spark.read.parquet(f"{out}/table").select("url", "public_post_comments", "published_date")
+    table = spark.read.parquet(versions.current(spark, f"{out}/table")).select("url", "public_post_comments", "published_date")
     csv = sinks.read_csv(spark, f"{out}/csv", "url STRING, public_post_comments STRING, published_date STRING")
     assert_same_rows(multiset(csv.collect(), table.columns), multiset(table.collect(), table.columns))
-    for path in glob.glob(f"{out}/csv/*.csv"):
+    for path in glob.glob(f"{out}/csv/*/*.csv"):
         with open(path, encoding="utf-8") as fh:
             assert fh.readline() == "url,public_post_comments,published_date\n"
 
@@ -224,3 +224,53 @@ def test_post_csv_documents_number_chunks_across_many_buckets(spark):
     for date, chunks in per_date.items():
         assert sorted(c for c, _ in chunks) == list(range(1, len(chunks) + 1))
         assert sum(n for _, n in chunks) == want[date] and all(n <= 3 for _, n in chunks)
+
+
+def _feed_tables(spark, root, keep):
+    """Half of each feed table, so that a later run over the same folder meets other rows."""
+    for name, key in (("topic_messages", "offset"), ("post_listings", "listing_id"),
+                      ("news_responses", "response_id"), ("storage_events", "event_id")):
+        table = read_table(spark, data_root("odd"), name)
+        table.where(F.pmod(F.col(key), F.lit(2)) == keep).write.mode("overwrite").parquet(
+            f"{root}/{name}.parquet")
+
+
+def test_a_second_run_replaces_or_upserts_the_first(spark, scratch):
+    root, out = f"{scratch}/in", f"{scratch}/out"
+    _feed_tables(spark, root, 0)
+    first = feeds.run_dashboard_refresh(spark, root, out)
+    ids = {r[0] for r in first.select("refresh_id").distinct().collect()}
+    for run in (analytics.run_post_current_state, analytics.run_article_catalog_upsert):
+        run(spark, root, out)
+    exports.run_post_listing_snapshot(spark, root, out_dir=out)
+    _feed_tables(spark, root, 1)
+    topic = read_table(spark, root, "topic_messages")
+    second = feeds.run_dashboard_refresh(spark, root, out)
+    want = feeds.scored_rows(topic)
+    assert_same_rows(multiset(second.collect(), want.columns), multiset(want.collect(), want.columns))
+    new_ids = {r[0] for r in second.select("refresh_id").distinct().collect()}
+    assert len(ids) == len(new_ids) == 1 and ids != new_ids
+
+    listings = read_table(spark, data_root("odd"), "post_listings")
+    want = posts.post_current_state(listings)
+    got = analytics.run_post_current_state(spark, root, out)
+    assert_same_rows(multiset(got.collect(), want.columns), multiset(want.collect(), want.columns))
+    found = read_table(spark, data_root("odd"), "news_responses")
+    want = responses.article_catalog_view(responses.merge_article_catalog(None, found))
+    got = analytics.run_article_catalog_upsert(spark, root, out)
+    assert_same_rows(multiset(got.collect(), want.columns), multiset(want.collect(), want.columns))
+
+    old, new = (posts.post_listing_snapshot(listings.where(F.pmod("listing_id", F.lit(2)) == i))[0]
+                for i in (0, 1))
+    want = new.unionByName(old.join(new.select("run_date").distinct(), "run_date", "left_anti"))
+    got = exports.run_post_listing_snapshot(spark, root, out_dir=out)
+    assert_same_rows(multiset(got.collect(), want.columns), multiset(want.collect(), want.columns))
+
+
+def test_dispatch_runs_the_jobs_on_each_others_outputs(spark, scratch):
+    root = data_root("sf0.01")
+    routed = analytics.run_storage_event_dispatch(spark, root, scratch)
+    assert routed.where("status = 'rejected'").count() > 0
+    got = spark.read.parquet(versions.current(spark, f"{scratch}/scored/table"))
+    want = feeds.scored_rows(read_table(spark, root, "topic_messages"))
+    assert_same_rows(multiset(got.collect(), want.columns), multiset(want.collect(), want.columns))

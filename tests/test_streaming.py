@@ -11,7 +11,7 @@ import pytest
 
 from moodlake.functions import codec
 from moodlake.operators import messages, posts, reports
-from moodlake.plans import feeds
+from moodlake.plans import feeds, versions
 from pyspark.sql import functions as F
 
 from moodlake.sources.tables import read_table, stream_table
@@ -75,7 +75,7 @@ def test_enrich_and_daily_trend_restart_equal_batch(spark, scratch):
     batch_rejects = messages.reject_summary(read_table(spark, src, "topic_messages")).collect()
     assert {(r[0], r[1]): r[2] for r in stream_rejects} == \
         {(r["topic"], r["reason"]): r["messages"] for r in batch_rejects}
-    dashboard = spark.read.parquet(f"{out_e}/dashboard/daily_trend")
+    dashboard = spark.read.parquet(versions.current(spark, f"{out_e}/dashboard/daily_trend"))
     assert_same_rows(multiset(dashboard.collect(), trend.columns),
                      multiset(batch_trend.collect(), trend.columns))
 
