@@ -32,6 +32,7 @@ from moodlake.sources.tables import read_table
 
 CHUNK = 1 << 16       # characters
 REMEMBERED = 800_000  # words a worker keeps; all are forgotten when full
+NONE = float("-inf")  # score of what is no piece
 SPACE = "▁"      # stands for a space in the vocabulary
 _WORD = re.compile(r" *[^ ]+| +")
 _CUT = re.compile(r"(?<=[^ ])(?= )")
@@ -57,7 +58,7 @@ class Pieces(dict):
             raise ValueError("the vocabulary has pieces that span words")
         self.reach = max(map(len, self.scores))
         # Every start of a piece, with the score of those that are pieces themselves.
-        self.starts = {text[:i]: None for text in self.scores for i in range(1, len(text))}
+        self.starts = {text[:i]: NONE for text in self.scores for i in range(1, len(text))}
         self.starts |= {text: score for text, (score, _) in self.scores.items()}
         self.unknown = min(score for score, _ in self.scores.values()) - 10
 
@@ -74,25 +75,24 @@ class Pieces(dict):
 
         Pieces start before ``end`` and may reach past it, as far as ``text`` goes.
         """
-        best, back, starts = [0.0] + [-np.inf] * len(text), [0] * (len(text) + 1), self.starts
+        size, reach, start_score = len(text), self.reach, self.starts.get
+        best, back = [0.0] + [NONE] * size, [0] * (size + 1)
         for i in range(end):
-            base = best[i]
-            if base == -np.inf:
+            # Single characters always lead on, so every position is reached.
+            base, j = best[i], i + 1
+            first = start_score(text[i])
+            score = base + (self.unknown if first is None or first == NONE else first)
+            if score > best[j]:
+                best[j], back[j] = score, i
+            if first is None:
                 continue
-            for j in range(i + 1, min(i + self.reach, len(text)) + 1):
-                known = starts.get(text[i:j], False)
-                if j == i + 1 and not known:
-                    score = base + self.unknown
-                elif known is None:
-                    continue
-                elif known is False:
+            for j in range(i + 2, min(i + reach, size) + 1):
+                score = start_score(text[i:j])
+                if score is None:
                     break
-                else:
-                    score = base + known
+                score += base
                 if score > best[j]:
                     best[j], back[j] = score, i
-                if known is False:
-                    break
         return best, back
 
     def best(self, text: str) -> list[int]:
