@@ -12,6 +12,9 @@ words at least EVIDENCE nats likelier in toxic text: the many slight differences
 of ordinary words are sampling noise that would drown a few insults in a long
 text.  A logistic curve, fitted on labelled documents that the models have not
 counted, turns evidence into a score.
+
+The word table grows with the labelled text.  Tasks hold only its frequent words in
+memory; all other words of a document are joined with the stored table.
 """
 
 from __future__ import annotations
@@ -25,7 +28,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from moodlake.session import run_dir, write_stage
 from moodlake.sources.tables import read_table
@@ -33,7 +35,8 @@ from moodlake.sources.tables import read_table
 DISCOUNT = 3.0        # taken from each count of the toxic model, in proportion from the other
 BACKOFF = 0.3         # mass both models give to the shared distribution
 EVIDENCE = 1.5        # nats by which a word must be likelier in toxic text to count
-MODEL_WORDS = 1_000_000   # the broadcast model keeps at most this many words, strongest first
+GRAIN = 1e-6          # nats; evidence is added up in whole grains, so order does not matter
+MODEL_WORDS = 100_000   # tasks hold words that are at least one in so many, hence no more than that
 FOLDS = 5             # fold 0 is held out, the last one fits the curve, the others are counted
 _WORD = re.compile(r"\w+")
 
@@ -56,10 +59,12 @@ def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                     "n": list(pairs.values())})
 
 
-def word_evidence(labelled: DataFrame, folder: str) -> dict[str, float]:
-    """Words that speak for toxic text, with their log-likelihood differences.
+def word_evidence(labelled: DataFrame, folder: str) -> DataFrame | None:
+    """(word, evidence, frequent) of every word counted, or None without text of both classes.
 
     ``labelled`` has ``text`` and ``toxic`` (0 or 1) of the documents to count.
+    Evidence is a log-likelihood difference in grains, 0 for words that do not
+    speak for toxic text.
     """
     pairs = labelled.where("text IS NOT NULL").mapInPandas(
         _pair_counts, "before string, word string, toxic int, n long")
@@ -71,15 +76,42 @@ def word_evidence(labelled: DataFrame, folder: str) -> dict[str, float]:
     total = words.agg(F.sum("t").alias("t"), F.sum("o").alias("o"),
                       F.sum("contexts").alias("contexts")).first()
     if not total.t or not total.o:
-        return {}
+        return None
     shared = F.lit(BACKOFF) * F.col("contexts") / total.contexts
 
     def likelihood(column: str, size: int) -> F.Column:
         return F.greatest(F.col(column) - DISCOUNT * size / total.t, F.lit(0.0)) / size + shared
 
-    rows = (words.select("word", F.log(likelihood("t", total.t) / likelihood("o", total.o)).alias("e"))
-            .where(F.col("e") > EVIDENCE).orderBy(F.desc("e"), "word").limit(MODEL_WORDS))
-    return {r.word: r.e for r in rows.toLocalIterator()}
+    apart = F.log(likelihood("t", total.t) / likelihood("o", total.o))
+    return words.select(
+        "word", F.when(apart > EVIDENCE, F.round(apart / GRAIN)).otherwise(0).cast("long").alias("evidence"),
+        (F.col("t") + F.col("o") >= (total.t + total.o) / MODEL_WORDS).alias("frequent"))
+
+
+def _document_evidence(texts: DataFrame, words: DataFrame, folder: str) -> DataFrame:
+    """(doc_id, evidence) of every document, in nats per word."""
+    frequent = texts.sparkSession.sparkContext.broadcast(
+        {r.word: r.evidence for r in words.where("frequent").toLocalIterator()})
+
+    def weigh(column: pd.Series) -> pd.DataFrame:
+        known, out = frequent.value, []
+        for text in column:
+            found = _WORD.findall(text.lower()) if text else []
+            counts = Counter(found)
+            others = list(set(counts).difference(known))
+            out.append((len(found), sum(filter(None, map(known.get, found))), others,
+                        [counts[word] for word in others]))
+        return pd.DataFrame(out, columns=["size", "evidence", "word", "n"])
+
+    weighed = F.pandas_udf(weigh, "size long, evidence long, word array<string>, n array<long>")
+    counted = write_stage(texts.select("doc_id", weighed("text").alias("counted"))
+                          .select("doc_id", "counted.*"), f"{folder}/counted")
+    rare = (counted.select("doc_id", F.inline(F.arrays_zip("word", "n")))
+            .join(words.where("NOT frequent AND evidence > 0"), "word")
+            .groupBy("doc_id").agg(F.sum(F.col("n") * F.col("evidence")).alias("rare")))
+    total = F.col("evidence") + F.coalesce("rare", F.lit(0))
+    return (counted.select("doc_id", "size", "evidence").join(rare, "doc_id", "left")
+            .select("doc_id", (total * GRAIN / F.greatest("size", F.lit(1))).alias("evidence")))
 
 
 def _fit_curve(rows: list) -> tuple[float, float]:
@@ -98,12 +130,17 @@ def _fit_curve(rows: list) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
+def _predicted(docs: DataFrame, score: F.Column) -> DataFrame:
+    return (docs.select("doc_id", (fold() == 0).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score, predicted) of every document.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with NULL there are no labels,
     and labels of held-out documents (fold 0) are never read.  ``docs`` needs
-    ``doc_id`` and ``text``; NULL and empty texts hold no evidence and get the
+    ``doc_id`` (unique) and ``text``; NULL and empty texts hold no evidence and get the
     curve's lowest score.  Without labels of both classes every score is 0.
     """
     spark = docs.sparkSession
@@ -111,27 +148,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where(F.col("toxic").isin(0, 1) & (fold() != 0)).select(
         "doc_id", F.col("toxic").cast("int").alias("toxic"), fold().alias("fold"))
     texts = docs.select("doc_id", "text")
-    model = spark.sparkContext.broadcast(word_evidence(
-        texts.join(known.where(F.col("fold") < FOLDS - 1), "doc_id").select("text", "toxic"), folder))
-
-    def evidence(column: pd.Series) -> pd.Series:
-        weigh, out = model.value.get, []
-        for text in column:
-            words = _WORD.findall(text.lower()) if text else ()
-            out.append(sum(filter(None, map(weigh, words))) / max(len(words), 1))
-        return pd.Series(out, dtype="float64")
-
-    position = F.log(F.pandas_udf(evidence, DoubleType())("text") + 0.01)
-    placed = write_stage(texts.select("doc_id", position.alias("position")), f"{folder}/evidence")
+    words = word_evidence(
+        texts.join(known.where(F.col("fold") < FOLDS - 1), "doc_id").select("text", "toxic"), folder)
+    if words is None or words.where("evidence > 0").isEmpty():
+        return _predicted(texts, F.lit(0.0))
+    placed = write_stage(_document_evidence(texts, words, folder)
+                         .select("doc_id", F.log(F.col("evidence") + 0.01).alias("position")), f"{folder}/evidence")
     seen = (placed.join(known.where(F.col("fold") == FOLDS - 1), "doc_id")
             .groupBy(F.round("position", 2).alias("position"), "toxic").count().collect())
-    if model.value and len({r.toxic for r in seen}) == 2:
-        start, slope = _fit_curve(seen)
-        score = 1 / (1 + F.exp(-(F.lit(start) + F.lit(slope) * F.col("position"))))
-    else:
-        score = F.lit(0.0)
-    return (placed.select("doc_id", (fold() == 0).alias("held_out"), score.alias("score"))
-            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+    if len({r.toxic for r in seen}) < 2:
+        return _predicted(placed, F.lit(0.0))
+    start, slope = _fit_curve(seen)
+    return _predicted(placed, 1 / (1 + F.exp(-(F.lit(start) + F.lit(slope) * F.col("position")))))
 
 
 def run_toxicity(spark: SparkSession, root: str) -> DataFrame:

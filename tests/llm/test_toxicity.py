@@ -40,6 +40,14 @@ def test_held_out_documents_are_told_apart(spark):
     assert by_id[801].score == by_id[802].score < 0.5 and by_id[803].predicted == 1
 
 
+def test_words_beyond_those_in_memory_count(spark, monkeypatch):
+    docs = spark.createDataFrame(invented(800), DOCS)
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(800)], LABELS)
+    whole = sorted(toxicity.score_toxicity(docs, labels).collect())
+    monkeypatch.setattr(toxicity, "MODEL_WORDS", 1)
+    assert sorted(toxicity.score_toxicity(docs, labels).collect()) == whole
+
+
 def test_held_out_labels_are_not_used(spark):
     rows = spark.createDataFrame(invented(200), DOCS)
     labels = [(i, 1, int(i % 4 == 0)) for i in range(200)]
