@@ -16,9 +16,14 @@ bringing suffixes into order, but block by block and only where it can matter:
 
 Both steps ship packed arrays of hashes instead of a row per position.  Buckets
 number as many as Spark's shuffle partitions, and the suffix buckets are sorted in
-PASSES goes, so that the disks hold only a part of the suffixes at a time.  A passage that very many documents
-share adds one entry per document to its bucket.  Strings are compared by 64-bit
-hashes.  Whole copies of an earlier document are recognised by their digest.
+PASSES goes, so that the disks hold only a part of the suffixes at a time.  Strings
+are compared by 64-bit hashes.
+
+Strings that very many documents share would pile up in one bucket.  A sample of the
+documents shows which these are.  The smallest and largest doc_id that hold them are
+found by partial minima and maxima, and each task then settles its own occurrences.
+Whole copies of an earlier document are recognised by their digest and left out of
+both steps.
 """
 
 from __future__ import annotations
@@ -29,6 +34,8 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +48,9 @@ COVER = (1, 5, 11, 24, 25, 27)
 SAMPLE = LENGTH - PERIOD + 1
 PASSES = 3
 BLOCK = 1 << 22       # bytes of text hashed at a time
+SEEN = 2_000          # documents, about, that are searched for common strings
+HEAVY = 100_000       # expected occurrences that make a string common: some 5 MB in a bucket
+OFTEN = 10            # occurrences seen that such an estimate takes at least
 
 _COVERED = np.isin(np.arange(PERIOD), COVER)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -95,14 +105,15 @@ def _text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), offsets.astype(np.int64)
 
 
-def _deal(size: int, width: int, buckets: int, candidates: Callable | None = None,
-          turn: int = 0, turns: int = 1) -> Callable:
-    """Hash the chosen positions of texts and pack them by bucket, block by block.
+def _strings(size: int, candidates: Callable | None, turn: int = 0, turns: int = 1) -> Callable:
+    """Hash the chosen positions of texts, block by block.
 
-    One of ``turns`` calls returns each string, always the same one for equal strings.
+    Yields hashes, rows and places of the strings, the doc_ids of the rows, and where
+    in the first one the block starts.  One of ``turns`` calls returns each string,
+    always the same one for equal strings.
     """
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             data, offsets = _text_bytes(batch.column("text"))
@@ -130,7 +141,71 @@ def _deal(size: int, width: int, buckets: int, candidates: Callable | None = Non
                     hashes, at = hashes[own], at[own]
                     if not len(at):
                         continue
-                yield _packed(hashes, doc[at], place[at], ids[first:last], -int(begins[0]), width, buckets)
+                yield hashes, doc[at], place[at], ids[first:last], -int(begins[0])
+
+    return blocks
+
+
+def _common_strings(texts: DataFrame, size: int, candidates: Callable | None, one_in: int) -> Broadcast:
+    """Sorted hashes of common strings, and the smallest and largest doc_id that hold each."""
+    strings = _strings(size, candidates)
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, *_ in strings(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
+
+    often = (texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).mapInArrow(single, "hash long")
+             .groupBy("hash").count().where(F.col("count") >= max(OFTEN, HEAVY // one_in)).select("hash").toArrow())
+    spark = texts.sparkSession
+    common = np.sort(often.column("hash").to_numpy().view(np.uint64))
+    if not len(common):
+        return spark.sparkContext.broadcast((common, common, common))
+    shared = spark.sparkContext.broadcast(common)
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, doc, _, ids, _ in strings(batches):
+            at, known = _looked_up(hashes, shared.value)
+            at, doc = at[known], ids[doc[known]]
+            least = np.full(len(shared.value), np.iinfo(np.int64).max)
+            most = np.full(len(shared.value), np.iinfo(np.int64).min)
+            np.minimum.at(least, at, doc)
+            np.maximum.at(most, at, doc)
+            own = np.unique(at)
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(least[own]), pa.array(most[own])],
+                                             ["at", "least", "most"])
+
+    found = (texts.mapInArrow(holders, "at long, least long, most long").groupBy("at")
+             .agg(F.min("least").alias("least"), F.max("most").alias("most")).toArrow().sort_by("at"))
+    return spark.sparkContext.broadcast(
+        (common, found.column("least").to_numpy(), found.column("most").to_numpy()))
+
+
+def _looked_up(hashes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash would be in ``common``, and whether it is there."""
+    at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+    return at, common[at] == hashes
+
+
+def _deal(strings: Callable, width: int, buckets: int, common: Broadcast, later_only: bool) -> Callable:
+    """Pack strings by bucket, block by block.
+
+    Common strings are settled here as ``_ties`` does it for the others; their places
+    are dealt out by block and have no hashes.
+    """
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, least, most = common.value
+        for hashes, doc, place, ids, block_at in strings(batches):
+            if len(known):
+                at, settled = _looked_up(hashes, known)
+                tied = settled & (ids[doc] > least[at] if later_only else least[at] != most[at])
+                if tied.any():
+                    bucket = hash((int(ids[0]), block_at)) % buckets
+                    yield _rows([(bucket, None, int(ids[0]), block_at,
+                                  *_runs(ids[doc[tied]].astype(np.int64), place[tied]))])
+                hashes, doc, place = hashes[~settled], doc[~settled], place[~settled]
+            if len(hashes):
+                yield _packed(hashes, doc, place, ids, block_at, width, buckets)
 
     return blocks
 
@@ -162,6 +237,10 @@ def _packed(hashes: np.ndarray, doc: np.ndarray, place: np.ndarray, ids: np.ndar
     cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
     rows = [(int(bucket[a]), _planes(hashes[a:b], width), int(ids[0]), block_at, *_runs(doc[a:b], place[a:b]))
             for a, b in zip(cuts[:-1], cuts[1:])]
+    return _rows(rows)
+
+
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
     kinds = [pa.int32(), pa.binary(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                       ["bucket", "hashes", "block_doc", "block_at", *_PLACES])
@@ -174,6 +253,10 @@ def _ties(later_only: bool) -> Callable[[pa.Table], pa.Table]:
     """
 
     def sort_bucket(rows: pa.Table) -> pa.Table:
+        settled = rows.filter(pc.field("hashes").is_null()).select(["block_doc", "block_at", *_PLACES])
+        rows = rows.filter(pc.field("hashes").is_valid())
+        if not rows.num_rows:
+            return settled
         blocks = rows.select(["block_doc", "block_at"])
         rows = rows.select(["hashes", *_PLACES]).to_pylist()
         docs, places = zip(*map(_unpacked, rows))
@@ -190,7 +273,7 @@ def _ties(later_only: bool) -> Callable[[pa.Table], pa.Table]:
         found = [_runs(d[t], p[t]) for d, p, t in zip(docs, places, np.split(tied, ends[:-1]))]
         for name, column in zip(_PLACES, zip(*found)):
             blocks = blocks.append_column(name, pa.array(column, pa.binary()))
-        return blocks.filter(pa.array([bool(f[0]) for f in found]))
+        return pa.concat_tables([settled, blocks.filter(pa.array([bool(f[0]) for f in found]))])
 
     return sort_bucket
 
@@ -212,9 +295,11 @@ def _shared_places(packed: DataFrame, later_only: bool, path: str) -> DataFrame:
     return write_stage(found.groupBy("doc_id").agg(F.collect_list("places").alias("places")), path)
 
 
-def _repeated_places(marked: DataFrame, buckets: int, folder: str) -> DataFrame:
+def _repeated_places(marked: DataFrame, buckets: int, one_in: int, folder: str) -> DataFrame:
     """(doc_id, places): where each document holds strings of earlier ones."""
-    parts = [_shared_places(marked.mapInArrow(_deal(LENGTH, 8, buckets, _near_samples, turn, PASSES), _PACKED),
+    common = _common_strings(marked, LENGTH, _near_samples, one_in)
+    parts = [_shared_places(marked.mapInArrow(_deal(_strings(LENGTH, _near_samples, turn, PASSES), 8, buckets,
+                                                    common, True), _PACKED),
                             True, f"{folder}/{turn}") for turn in range(PASSES)]
     return (reduce(DataFrame.unionByName, parts).groupBy("doc_id")
             .agg(F.flatten(F.collect_list("places")).alias("places")))
@@ -262,13 +347,16 @@ def _cut_documents(docs: DataFrame) -> DataFrame:
     digests = write_stage(texts.where("text IS NOT NULL")
                           .select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")), f"{folder}/digests")
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    copies = (digests.join(first.where("n > 1").drop("n"), "digest").where("doc_id > first")
-              .select("doc_id", F.lit(True).alias("_copied")))
-    samples = texts.mapInArrow(_deal(SAMPLE, 5, buckets), _PACKED)
-    shared = _shared_places(samples, False, f"{folder}/samples").join(copies, "doc_id", "left_anti")
+    copies = write_stage(digests.join(first.where("n > 1").drop("n"), "digest").where("doc_id > first")
+                         .select("doc_id", F.lit(True).alias("_copied")), f"{folder}/copies")
+    one_in = digests.count() // SEEN + 1
+    texts = texts.join(copies, "doc_id", "left_anti")
+    common = _common_strings(texts, SAMPLE, None, one_in)
+    samples = texts.mapInArrow(_deal(_strings(SAMPLE, None), 5, buckets, common, False), _PACKED)
+    shared = _shared_places(samples, False, f"{folder}/samples")
     marked = write_stage(texts.join(shared, "doc_id"), f"{folder}/marked")
     drop_stage(spark, f"{folder}/samples")
-    repeated = (_repeated_places(marked, buckets, f"{folder}/suffixes")
+    repeated = (_repeated_places(marked, buckets, one_in, f"{folder}/suffixes")
                 .withColumnRenamed("places", "_places").join(copies, "doc_id", "full"))
     cut = F.pandas_udf(_cut_column, "n_bytes long, n_removed long, n_spans long, kept binary")
     return docs.join(repeated, "doc_id", "left").select(

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from moodlake.llm import repeats
 from moodlake.sources.tables import read_table
 from tests.conftest import data_root
@@ -33,7 +35,9 @@ def test_cover_differences():
     assert {(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER} == set(range(repeats.PERIOD))
 
 
-def test_odd_texts(spark, monkeypatch):
+@pytest.mark.parametrize("heavy", [10, repeats.HEAVY])
+def test_odd_texts(spark, monkeypatch, heavy):
+    monkeypatch.setattr(repeats, "HEAVY", heavy)
     rng = random.Random(1)
     letters = "abcé\n 漢"
     passages = ["".join(rng.choices(letters, k=k)) for k in (20, 37, 49, 50, 51, 80, 200, 700)]
@@ -48,6 +52,26 @@ def test_odd_texts(spark, monkeypatch):
     assert result(spark.createDataFrame(rows, DOCS).repartition(3)) == brute_force(texts)
 
 
+def test_common_passages_do_not_fill_a_bucket(spark, monkeypatch):
+    passage = "".join(random.Random(2).choices("abcdefgh", k=60))
+    texts = {i: f"{passage}{i}" for i in range(1000, 1400)}
+    ties = repeats._ties
+
+    def watched(later_only):
+        sort_bucket = ties(later_only)
+
+        def sort_small_bucket(rows):
+            size = sum(len(hashes or b"") for hashes in rows.column("hashes").to_pylist())
+            assert size < 5 * len(texts), "one entry per document"
+            return sort_bucket(rows)
+
+        return sort_small_bucket
+
+    monkeypatch.setattr(repeats, "_ties", watched)
+    monkeypatch.setattr(repeats, "HEAVY", 10)
+    assert result(spark.createDataFrame([(k, v, "", "") for k, v in texts.items()], DOCS)) == brute_force(texts)
+
+
 def test_cut_documents_keep_their_columns(spark):
     long = "".join(map(chr, range(200, 400)))
     rows = [(1, long, "a", "b"), (2, "é" + long[1:] + "!", "c", "d"), (3, long, "e", "f"), (4, None, "g", "h")]
