@@ -2,7 +2,7 @@
 
 Vectors are filed under the centroids nearest to them.  A vector near a boundary goes
 into several lists, and a search opens the lists whose distance is within a ratio of
-the nearest list's.  Both look centroids up in a small-world graph that each task holds
+the nearest list's, and more where these hold too few vectors for an answer.  Both look centroids up in a small-world graph that each task holds
 in memory, instead of comparing with every centroid.
 
 Centroids are fitted on a bounded sample (SAMPLE rows), which also bounds the graph;
@@ -30,7 +30,7 @@ SAMPLE = 50_000       # rows the centroids are fitted on, at most
 LIST_SHARE = 100      # sampled rows per list, about
 COPIES = 4            # lists a vector is filed in, at most
 FILE_RATIO = 1.15     # lists whose distance is within this ratio of the nearest get a copy
-PROBES = 48           # lists a search opens, at most
+PROBES = 128          # lists within the ratio a search opens, at most; 48 find too few of 100,000 vectors
 SEARCH_RATIO = 1.6
 LINKS = 16            # neighbours of a centroid in the graph
 BEAM = 96             # centroids a graph search keeps in view
@@ -94,13 +94,20 @@ class CentroidGraph:
         return np.array([n for _, n in ranked]), np.array([d for d, _ in ranked])
 
 
-def _lists(graph: object, most: int, ratio: float) -> Column:
-    """The lists a unit vector belongs to: those within ``ratio`` of the nearest distance."""
+def _lists(graph: object, most: int, ratio: float, held: np.ndarray | None = None, need: int = 0) -> Column:
+    """The lists a unit vector belongs to: those within ``ratio`` of the nearest distance.
+
+    If these have fewer than ``need`` vectors by ``held``, the nearest lists that have as many.
+    """
     def choose(vectors: pd.Series) -> pd.Series:
         out = []
-        for vector in vectors:
-            nodes, apart = graph.value.nearest(np.asarray(vector), most)
-            out.append(nodes[apart <= ratio * apart[0] + 1e-9].tolist())
+        for vector in map(np.asarray, vectors):
+            nodes, apart = graph.value.nearest(vector, most)
+            nodes = nodes[apart <= ratio * apart[0] + 1e-9]
+            if held is not None and held[nodes].sum() < need:
+                nodes = np.argsort(np.linalg.norm(graph.value.centroids - vector, axis=1), kind="stable")
+                nodes = nodes[:np.searchsorted(np.cumsum(held[nodes]), need) + 1]
+            out.append(nodes.tolist())
         return pd.Series(out)
 
     return F.pandas_udf(choose, "array<int>")("unit")
@@ -155,11 +162,14 @@ def nearest_neighbours(vectors: DataFrame, query: Column, k: int = 5) -> DataFra
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     filed = write_stage(
         usable.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k + 1)
-        .select("vec_id", "embedding", F.explode(_lists(graph, COPIES, FILE_RATIO)).alias("list")),
+        .select("vec_id", "embedding", F.posexplode(_lists(graph, COPIES, FILE_RATIO)).alias("copy", "list")),
         f"{folder}/lists")
+    held = np.zeros(len(centroids), np.int64)   # each vector counts once, in its nearest list
+    for row in filed.where("copy = 0").groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect():
+        held[row.list] = row.n
     asked = write_stage(
         usable.where("_query").select(F.col("vec_id").alias("query_id"), "embedding",
-                                      F.explode(_lists(graph, PROBES, SEARCH_RATIO)).alias("list")),
+                                      F.explode(_lists(graph, PROBES, SEARCH_RATIO, held, k + 1)).alias("list")),
         f"{folder}/queries")
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Nearest neighbours against a comparison with every vector."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from moodlake.llm import neighbours
@@ -52,6 +53,37 @@ def test_few_and_no_vectors(spark):
     assert neighbours.nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
 
 
+def as_frame(spark, table):
+    offsets = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
+    return spark.createDataFrame(pa.table({
+        "vec_id": np.arange(len(table)), "embedding": pa.ListArray.from_arrays(offsets, table.ravel())}))
+
+
+def test_small_lists_still_give_whole_answers(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SHARE", 3)
+    rng = np.random.default_rng(4)
+    table = np.repeat(rng.normal(size=(100, 16)), 3, axis=0) + rng.normal(size=(300, 16)) * 1e-6
+    rows = neighbours.nearest_neighbours(as_frame(spark, table), F.lit(True)).groupBy("query_id").count().collect()
+    assert len(rows) == 300 and {r["count"] for r in rows} == {5}
+
+
+def test_lists_opened_among_many_vectors():
+    table = np.random.default_rng(5).normal(size=(100_000, 64))
+    table /= np.linalg.norm(table, axis=1)[:, None]
+    centroids = np.array(neighbours._cluster(table[:neighbours.SAMPLE], neighbours.LIST_SHARE,
+                                             np.random.default_rng(0)))
+    graph, found = neighbours.CentroidGraph(centroids), 0
+    for query in range(0, 100_000, 500):
+        score = table @ table[query]
+        score[query] = -1
+        opened, apart = graph.nearest(table[query], neighbours.PROBES)
+        opened = set(opened[apart <= neighbours.SEARCH_RATIO * apart[0]])
+        for best in np.argpartition(-score, 5)[:5]:
+            filed, apart = graph.nearest(table[best], neighbours.COPIES)
+            found += not opened.isdisjoint(filed[apart <= neighbours.FILE_RATIO * apart[0]])
+    assert found >= 0.95 * 1000
+
+
 def test_given_table_and_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 100)
     root = data_root("sf0.1")
