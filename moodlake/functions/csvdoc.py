@@ -60,6 +60,25 @@ def csv_records_udf(n_fields: int):
     return parse.asNondeterministic()
 
 
+def parse_csv_column(text: str | None, column: str) -> list[str | None] | None:
+    """One column of a CSV text with a header, in record order; None when the text is not
+    CSV, lacks the column, or a record is not as long as the header."""
+    header, _, rest = (text or "").partition("\n")
+    names = next(csv.reader([header.removesuffix("\r")]), [])
+    records = parse_csv_records(rest, len(names)) if column in names else None
+    return None if records is None else [record[names.index(column)] for record in records]
+
+
+def csv_column_udf(column: str):
+    """pandas UDF: CSV text -> the values of ``column``, NULL if there are none to read."""
+
+    @F.pandas_udf(ArrayType(StringType()))
+    def parse(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: parse_csv_column(t, column))
+
+    return parse.asNondeterministic()
+
+
 def csv_field(c: Column) -> Column:
     """One CSV field: enclosed in double quotes (inner quotes doubled) when it
     holds a comma, double quote, CR or LF, or is empty; NULL is written as an

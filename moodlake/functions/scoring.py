@@ -131,6 +131,22 @@ def with_label(df: DataFrame, logits: Column | str, out_col: str = "Sentiments",
     return out.drop("_logits", "_valid", "_probs")
 
 
+def nested_probabilities(texts: Column | str) -> Column:
+    """The stand-in model's three probabilities of every text in an array, in its order.
+
+    Each step fills an array of its own, so a text is digested and its logits are
+    exponentiated once however often the next step reads them.
+    """
+    logits = F.transform(_col(texts), standin_logits)
+    return F.transform(logits, lambda x: F.struct(
+        *(p.alias(name) for p, name in zip(probabilities(x), LABELS))))
+
+
+def nested_labels(probs: Column) -> Column:
+    """The label of every entry of ``nested_probabilities``; NULL where it has none."""
+    return F.transform(probs, lambda p: label(*(p[name] for name in LABELS)))
+
+
 def with_sentiment(df: DataFrame, text_col: str, out_col: str = "Sentiments",
                    logits_col: Column | None = None) -> DataFrame:
     """Add a label column right after ``text_col``; all other columns are kept.

@@ -34,3 +34,15 @@ def contains_lower(text: Column | str, lowered_phrase: Column | str) -> Column:
 def normalized_title(c: Column | str) -> Column:
     """Title for story matching: outer spaces, tabs, CR and LF removed, lower-cased."""
     return F.lower(F.trim(_col(c), F.lit(" \t\r\n")))
+
+
+def words(c: Column | str) -> Column:
+    """Lower-cased words: the longest runs of letters, combining marks and decimal digits."""
+    return F.regexp_extract_all(F.lower(_col(c)), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+
+
+def word_pairs(c: Column | str) -> Column:
+    """Every two neighbouring words of a text, joined by one space; none for NULL."""
+    found = F.coalesce(words(c), F.array().cast("array<string>"))
+    after = F.slice(found, F.lit(2), F.greatest(F.size(found) - 1, F.lit(0)))
+    return F.zip_with(F.slice(found, F.lit(1), F.size(after)), after, lambda a, b: F.concat_ws(" ", a, b))

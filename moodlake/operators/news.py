@@ -106,6 +106,34 @@ def phrase_topic_daily_sentiment(articles: DataFrame, phrases: DataFrame,
         F.countDistinct("record_key").alias("messages"))
 
 
+def emerging_phrases(articles: DataFrame, phrases: DataFrame, k: int = 20) -> DataFrame:
+    """Each week's ``k`` two-word phrases whose use grew most since the week before.
+
+    ``growth`` is (messages + 1) / (prev_messages + 1), over messages that hold the phrase
+    in their title or description.  Active watch phrases are left out.  A phrase's count
+    is sent to its own week and, as the earlier one, to the next, so that one aggregation
+    compares both without a self-join.
+    """
+    week = F.date_trunc("week", "published_ts").cast("date")
+    pairs = F.array_distinct(F.concat(text.word_pairs("title"), text.word_pairs("description")))
+    counts = (articles.where(F.col("published_ts").isNotNull())
+              .select(week.alias("week"), F.explode(pairs).alias("phrase"))
+              .groupBy("week", "phrase").agg(F.count(F.lit(1)).alias("n")))
+    nothing = F.lit(0).cast("long")
+    sides = F.array(F.struct(F.col("week"), F.col("n").alias("messages"), nothing.alias("prev_messages")),
+                    F.struct(F.date_add("week", 7).alias("week"), nothing.alias("messages"),
+                             F.col("n").alias("prev_messages")))
+    weekly = (counts.select("phrase", F.inline(sides)).groupBy("week", "phrase")
+              .agg(F.sum("messages").alias("messages"), F.sum("prev_messages").alias("prev_messages"))
+              .where("messages > 0"))
+    watched = phrases.where("active").select(F.array_join(text.words("phrase"), " ").alias("phrase")).distinct()
+    growth = (F.col("messages") + 1) / (F.col("prev_messages") + 1)
+    best = Window.partitionBy("week").orderBy(F.desc("growth"), F.desc("messages"), "phrase")
+    return (weekly.join(watched, "phrase", "left_anti").withColumn("growth", growth)
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("week", "rank", "phrase", "messages", "prev_messages", "growth"))
+
+
 # --- selections -----------------------------------------------------------------
 
 def time_range_filter(articles: DataFrame, lo: str, hi: str) -> DataFrame:

@@ -50,3 +50,26 @@ def sentiment_weekly_trend(scored: DataFrame) -> DataFrame:
     day = F.to_date(F.col("published_date"), "yyyy/MM/dd")
     return (scored.withColumn("week_start", F.to_date(F.date_trunc("week", day)))
             .groupBy("week_start", "Sentiments").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def sentiment_shift_alerts(scored: DataFrame, window: int = 28, threshold: float = 3.0) -> DataFrame:
+    """Days whose share of negative rows lies far above that of the ``window`` days before.
+
+    ``z`` is the difference in standard errors of the day's share; an alert needs at least
+    ``threshold`` of them.  Days without rows count neither for nor against the baseline.
+    ``z`` is NULL where the baseline is empty, all negative or free of negative rows.
+    """
+    daily = (scored.where(F.col("published_date").isNotNull() & F.col("Sentiments").isNotNull())
+             .groupBy("published_date")
+             .agg(F.count(F.lit(1)).alias("day_rows"), F.count_if(F.col("Sentiments") == "Negative").alias("_negative"))
+             .withColumn("_day", F.unix_date(F.to_date("published_date", "yyyy/MM/dd"))))
+    # One row per calendar day, so the window stays small however many rows are scored.
+    before = Window.orderBy("_day").rangeBetween(-window, -1)
+    share, base = F.col("negative_share"), F.col("baseline_share")
+    error = F.sqrt(base * (1 - base) / F.col("day_rows"))
+    return (daily.withColumn("negative_share", F.col("_negative") / F.col("day_rows"))
+            .withColumn("baseline_rows", F.coalesce(F.sum("day_rows").over(before), F.lit(0)))
+            .withColumn("baseline_share", F.try_divide(F.sum("_negative").over(before), F.col("baseline_rows")))
+            .withColumn("z", F.when((base > 0) & (base < 1), (share - base) / error))
+            .select("published_date", "day_rows", "negative_share", "baseline_rows", "baseline_share", "z",
+                    F.coalesce(F.col("z") >= threshold, F.lit(False)).alias("alert")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodlake.operators import messages
+
 # Jobs started by new objects in each bucket, in the order they run.
 NEWS_BUCKET = "raw-news-zone"
 POSTS_BUCKET = "raw-reddit-zone"
@@ -36,3 +38,30 @@ def storage_event_dispatch(events: DataFrame) -> DataFrame:
     out = events.select("event_id", "bucket", "object_key", jobs.alias("jobs"))
     return out.withColumn("status", F.when(F.size("jobs") > 0, F.lit("started"))
                           .otherwise(F.lit("rejected")))
+
+
+# Objects that landing makes: the bucket and the topic its keys start with.
+LANDED_OBJECTS = ((NEWS_BUCKET, messages.NEWS_TOPIC), (POSTS_BUCKET, messages.POSTS_TOPIC))
+
+
+def landing_reconcile(landing_keys: DataFrame, events: DataFrame) -> DataFrame:
+    """(landing_key, status) where the topics and the raw zone disagree.
+
+    ``missing``: a key of ``landing_keys`` without an object.  ``orphan``: an object that
+    none of them explains.  An object exists unless its last notification (greatest
+    sequencer, then greatest event_id) removed it.  Both sides meet in one aggregation.
+    """
+    number = "(0|[1-9][0-9]*)"
+    ours = F.lit(False)
+    for bucket, topic in LANDED_OBJECTS:
+        ours = ours | ((F.col("bucket") == bucket) & F.col("object_key").rlike(f"\\A{topic}-{number}-{number}\\.csv\\z"))
+    objects = events.where(ours).select(
+        F.col("object_key").alias("landing_key"), F.lit(False).alias("expected"),
+        F.struct("sequencer", "event_id", (~F.col("event_name").startswith("ObjectRemoved")).alias("exists"))
+        .alias("event"))
+    keys = landing_keys.select("landing_key", F.lit(True).alias("expected"),
+                               F.lit(None).cast(objects.schema["event"].dataType).alias("event"))
+    sides = keys.unionByName(objects).groupBy("landing_key").agg(
+        F.max("expected").alias("expected"), F.coalesce(F.max("event")["exists"], F.lit(False)).alias("exists"))
+    return sides.where(F.col("expected") != F.col("exists")).select(
+        "landing_key", F.when(F.col("expected"), "missing").otherwise("orphan").alias("status"))

@@ -4,12 +4,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodlake.operators import (clusters, messages, news, posts, predictions, responses,
                                 storage)
 from moodlake.plans import dispatch, versions
 from moodlake.session import output_dir, prepare
 from moodlake.sources.tables import read_table
+from moodlake.streaming.landing import split_landing
 
 # Default range of time_range_filter: the whole span the feeds cover.
 DEFAULT_RANGE = ("2026-03-01T00:00:00Z", "2026-07-01T00:00:00Z")
@@ -279,3 +281,16 @@ def run_storage_event_dispatch(spark: SparkSession, root: str,
     events = _t(spark, root, "storage_events")
     dispatch.start_dispatched_jobs(spark, root, events, dispatch.default_jobs(out_dir))
     return storage.storage_event_dispatch(events)
+
+
+def run_landing_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that never reached the raw zone, and raw objects that no message explains."""
+    topic = _t(spark, root, "topic_messages").where(
+        F.col("topic").isin(messages.NEWS_TOPIC, messages.POSTS_TOPIC))
+    landed, _ = split_landing(messages.distinct_messages(topic).withColumnRenamed("arrival", "timestamp"))
+    return storage.landing_reconcile(landed, _t(spark, root, "storage_events"))
+
+
+def run_emerging_phrases(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Two-word phrases that news messages use more and more, as new watch phrases."""
+    return news.emerging_phrases(_articles(spark, root), _t(spark, root, "watch_phrases"), k)

@@ -308,3 +308,10 @@ def run_sentiment_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Scored rows per ISO publication week and label."""
     prepare(spark)
     return reports.sentiment_weekly_trend(scored_rows(read_table(spark, root, "topic_messages")))
+
+
+def run_sentiment_shift_alerts(spark: SparkSession, root: str, window: int = 28,
+                               threshold: float = 3.0) -> DataFrame:
+    """Days on which unusually many scored rows are negative."""
+    prepare(spark)
+    return reports.sentiment_shift_alerts(scored_rows(read_table(spark, root, "topic_messages")), window, threshold)

@@ -63,23 +63,59 @@ def replace_parquet(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Write ``df`` partitioned by ``column``, replacing only the values it holds.
-
-    Rows are gathered by ``column`` first, large values split, so a value gets a
-    few large files instead of one from every task.
+def overwrite_partitions(df: DataFrame, path: str, columns: str | list[str],
+                         spread: bool = True, expected: int | None = None) -> DataFrame:
+    """Write ``df`` partitioned by ``columns``, replacing only the partitions it holds.
+
+    Each write fills a new version folder; an index then names the version that holds
+    each partition now, so readers switch all at once and open current folders only.
+    Rows are gathered by partition first, large ones split, unless ``spread`` is False
+    because ``df`` is laid out already.  Values must be plain names, dates or numbers.
+    Readers never see a write that does not hold the ``expected`` number of rows.
+    Returns the index rows of the partitions written: ``columns``, version, rows, files.
     """
-    folder = versions.new_version(df.sparkSession, path)
-    df.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(folder)
-    versions.publish(df.sparkSession, folder)
+    spark = df.sparkSession
+    by = [columns] if isinstance(columns, str) else columns
+    folder = versions.new_version(spark, f"{path}/data")
+    laid_out = df.hint("rebalance", *map(F.col, by)) if spread else df
+    laid_out.write.partitionBy(*by).parquet(folder)
+    written = (spark.read.schema(df.schema).parquet(folder)
+               .groupBy(*by, F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+               .groupBy(*by).agg(F.lit(int(folder.rsplit("=", 1)[1])).alias("version"),
+                                 F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files")))
+    written = written.checkpoint()
+    held = written.agg(F.sum("rows")).first()[0] or 0
+    if expected is not None and held != expected:
+        raise RuntimeError(f"{held} of {expected} rows were written; the table stays as it was")
+    versions.publish(spark, folder)
+    index = partition_index(spark, path)
+    if index is None:
+        return replace_parquet(written, f"{path}/index")
+    same = F.lit(True)
+    for column in by:
+        same = same & index[column].eqNullSafe(written[column])
+    replace_parquet(index.join(written, same, "left_anti").unionByName(written), f"{path}/index")
+    return written
 
 
-def read_partitions(spark: SparkSession, path: str, column: str, schema: str) -> DataFrame:
-    """The table kept by ``overwrite_partitions``: each value of ``column`` as last written."""
-    folders = versions.published(spark, path)
+def partition_index(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current partitions of a table kept by ``overwrite_partitions``, or None before
+    the first write."""
+    folder = versions.current(spark, f"{path}/index")
+    return spark.read.parquet(folder) if folder else None
+
+
+def read_partitions(spark: SparkSession, path: str, columns: str | list[str], schema: str) -> DataFrame:
+    """The table kept by ``overwrite_partitions``: each partition as last written.
+
+    The index, one row per partition, is read on Spark's driver to name the folders.
+    """
+    by = [columns] if isinstance(columns, str) else columns
+    index = partition_index(spark, path)
+    folders = [] if index is None else [
+        "/".join([f"{path}/data/version={r.version}", *(f"{c}={r[c]}" for c in by)])
+        for r in index.collect()]
     if not folders:
         return spark.createDataFrame([], schema)
-    stored = (spark.read.option("basePath", path).schema(f"{schema}, version INT")
-              .parquet(*folders))
-    newest = stored.groupBy(column).agg(F.max("version").alias("version"))
-    return stored.join(newest, [column, "version"]).drop("version")
+    return (spark.read.option("basePath", f"{path}/data").schema(f"{schema}, version INT")
+            .parquet(*folders).drop("version"))

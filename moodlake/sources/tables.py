@@ -61,3 +61,14 @@ def register_tables(spark: SparkSession, root: str, names: list[str]) -> list[st
 def catalog_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """Read a table or view of the session catalog by (database and) name."""
     return spark.table(f"{database}.{name}" if database else name)
+
+
+def keep_table(spark: SparkSession, name: str, path: str, schema: str) -> DataFrame:
+    """The Parquet files below ``path`` as the catalog table ``name``.
+
+    The table is made on the first call; later ones see the files that have come since.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet "
+              "OPTIONS (path :path, recursiveFileLookup 'true')", {"path": path})
+    spark.catalog.refreshTable(name)
+    return catalog_table(spark, name)

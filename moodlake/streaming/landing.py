@@ -64,9 +64,18 @@ def run_topic_landing(spark: SparkSession, root: str, topic: str,
     return read_landed(spark, base)
 
 
+LANDED = ("landing_key STRING, topic STRING, partition INT, offset BIGINT, "
+          "body STRING, timestamp TIMESTAMP")
+
+
+def landed_messages(landed: DataFrame) -> DataFrame:
+    """Landed bodies as distinct messages, ready to be decoded."""
+    return landed.select("topic", "partition", "offset", F.encode("body", "UTF-8").alias("value"),
+                         F.col("timestamp").alias("arrival"))
+
+
 def read_landed(spark: SparkSession, base: str) -> DataFrame:
-    return (spark.read.schema("landing_key STRING, topic STRING, partition INT, offset BIGINT, "
-                              "body STRING, timestamp TIMESTAMP")
+    return (spark.read.schema(LANDED)
             .option("recursiveFileLookup", "true").parquet(f"{base}/landed"))
 
 
