@@ -1,43 +1,41 @@
-"""Toxicity scores from class-conditional Kneser-Ney word models.
-
-Two models, of toxic and of ordinary text, are counted from labelled documents.
-Each discounts its own counts and backs off to one shared distribution, a word's
-share of all distinct (previous word, word) pairs.  Because both classes reserve
-the same mass for it, a word that neither model knows well is equally likely in
-both and says nothing; the shared counts smooth rare words away instead of
-guessing from them.
-
-A document's evidence is the log-likelihood difference per word, counting only
-words at least EVIDENCE nats likelier in toxic text: the many slight differences
-of ordinary words are sampling noise that would drown a few insults in a long
-text.  A logistic curve, fitted on labelled documents that the models have not
-counted, turns evidence into a score.
-
-The word table grows with the labelled text.  Tasks hold only its frequent words in
-memory; all other words of a document are joined with the stored table.
+"""Toxicity scores from class-conditional Kneser-Ney models.
+
+Two models, of toxic and of ordinary text, give each word a likelihood after the word
+before it.  Both are counted from labelled documents and smoothed alike.  A count is
+discounted towards what the shared counts of both classes lead to expect, by its
+sampling error and a constant; a pair of words expects the share of its first word.  What
+is taken, and a fixed part of the rest, is left to the shared counts.  Where a pair tells
+the classes no further apart, both models back off to the word alone, and where that says
+nothing either, to the shared counts, which are the same for both.  So rare expressions
+are smoothed away instead of guessed from.
+
+A document's evidence is the difference of its two log-likelihoods per word.  A logistic
+curve, fitted on labelled documents that the models have not counted, turns it into a
+score.  Only words and pairs that tell the classes apart are sent to the tasks, and no
+text is shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from itertools import pairwise
-from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.session import run_dir, write_stage
 from moodlake.sources.tables import read_table
 
-DISCOUNT = 3.0        # taken from each count of the toxic model, in proportion from the other
-BACKOFF = 0.3         # mass both models give to the shared distribution
-EVIDENCE = 1.5        # nats by which a word must be likelier in toxic text to count
-GRAIN = 1e-6          # nats; evidence is added up in whole grains, so order does not matter
-MODEL_WORDS = 100_000   # tasks hold words that are at least one in so many, hence no more than that
-FOLDS = 5             # fold 0 is held out, the last one fits the curve, the others are counted
+DISCOUNT = 0.75       # occurrences taken from each difference to the expected count
+ERRORS = 5.0          # sampling errors taken besides
+REPEATED = 2          # a pair seen less often always backs off to its word
+BACKOFF = 0.3         # part of the rest that both models leave to the shared counts
+FIT_DOCUMENTS = 1_000_000  # labelled documents counted at most, which bounds the models
+FOLDS = 5             # labels of fold 0 are never read
+CURVE = 8             # one in so many of the other labelled documents fits the curve, the rest are counted
 _WORD = re.compile(r"\w+")
 
 
@@ -46,72 +44,90 @@ def fold(doc_id: str = "doc_id") -> F.Column:
     return F.crc32(F.col(doc_id).cast("string")) % FOLDS
 
 
-def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of (previous word, word) per class, added up within each batch."""
+def _pairs(text: str | None) -> np.ndarray:
+    """One number per word: the hash of the word before it (0 at the start), then its own.
+
+    Hashes have 32 bits, so few words in a billion are taken for a given other one.
+    """
+    words = np.fromiter((crc32(w.encode()) for w in _WORD.findall(text.lower())) if text else (), np.int64)
+    pairs = words.copy()
+    pairs[1:] |= words[:-1] << 32
+    return pairs
+
+
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Occurrences of word pairs in toxic and in all texts, added up within each batch."""
     for batch in batches:
-        for toxic, texts in batch.groupby("toxic")["text"]:
-            pairs: Counter = Counter()
-            for text in texts:
-                pairs.update(pairwise(["", *_WORD.findall(text.lower())]))
-            if pairs:
-                before, word = zip(*pairs)
-                yield pd.DataFrame({"before": before, "word": word, "toxic": toxic,
-                                    "n": list(pairs.values())})
-
-
-def word_evidence(labelled: DataFrame, folder: str) -> DataFrame | None:
-    """(word, evidence, frequent) of every word counted, or None without text of both classes.
-
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1) of the documents to count.
-    Evidence is a log-likelihood difference in grains, 0 for words that do not
-    speak for toxic text.
+        found = [_pairs(text) for text in batch["text"]]
+        if not sum(map(len, found)):
+            continue
+        toxic = np.repeat(batch["toxic"].to_numpy(), list(map(len, found)))
+        pair, place = np.unique(np.concatenate(found), return_inverse=True)
+        yield pd.DataFrame({"pair": pair, "t": np.bincount(place, toxic).astype(np.int64),
+                            "n": np.bincount(place)})
+
+
+def discounted(toxic: Column, both: Column, share: Column | float) -> Column:
+    """The part of ``both`` classes' occurrences held to be toxic: their ``toxic`` count,
+    moved towards the expected ``share``."""
+    expected = both * share
+    apart = toxic - expected
+    taken = ERRORS * F.sqrt(expected * (1 - share)) + DISCOUNT
+    return expected + F.signum(apart) * F.greatest(F.abs(apart) - taken, F.lit(0.0))
+
+
+def _evidence(toxic: Column, both: Column, share: Column | float) -> Column:
+    """Log-likelihood in toxic text less that in ordinary text, 0 where counts say nothing."""
+    expected = both * share
+    smoothed = (1 - BACKOFF) * discounted(toxic, both, share) + BACKOFF * expected
+    told_apart = F.abs(smoothed - expected) > 1e-9 * both
+    return F.when(told_apart, F.log(smoothed / expected) - F.log((both - smoothed) / (both - expected))).otherwise(0.0)
+
+
+def word_models(labelled: DataFrame, folder: str) -> DataFrame | None:
+    """(key, evidence) of the words and word pairs that tell toxic from ordinary text, or
+    None without text of both classes.
+
+    ``labelled`` has ``text`` and ``toxic`` (0 or 1).  A word's key is its hash, a pair's
+    holds both hashes as ``_pairs`` gives them.
     """
-    pairs = labelled.where("text IS NOT NULL").mapInPandas(
-        _pair_counts, "before string, word string, toxic int, n long")
-    toxic = F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0))
-    words = write_stage(
-        pairs.groupBy("before", "word").agg(toxic.alias("t"), F.sum("n").alias("n"))
-        .groupBy("word").agg(F.sum("t").alias("t"), F.sum(F.col("n") - F.col("t")).alias("o"),
-                             F.count(F.lit(1)).alias("contexts")), f"{folder}/words")
-    total = words.agg(F.sum("t").alias("t"), F.sum("o").alias("o"),
-                      F.sum("contexts").alias("contexts")).first()
-    if not total.t or not total.o:
+    pairs = write_stage(labelled.select("text", "toxic").mapInPandas(_count, "pair long, t long, n long")
+                        .groupBy("pair").agg(F.sum("t").alias("t"), F.sum("n").alias("n")), f"{folder}/pairs")
+    words = write_stage(pairs.groupBy(F.col("pair").bitwiseAND(0xFFFFFFFF).alias("word"))
+                        .agg(F.sum("t").alias("t"), F.sum("n").alias("n")), f"{folder}/words")
+    total = words.agg(F.sum("t").alias("t"), F.sum("n").alias("n")).first()
+    if not total.t or total.t == total.n:
         return None
-    shared = F.lit(BACKOFF) * F.col("contexts") / total.contexts
-
-    def likelihood(column: str, size: int) -> F.Column:
-        return F.greatest(F.col(column) - DISCOUNT * size / total.t, F.lit(0.0)) / size + shared
-
-    apart = F.log(likelihood("t", total.t) / likelihood("o", total.o))
-    return words.select(
-        "word", F.when(apart > EVIDENCE, F.round(apart / GRAIN)).otherwise(0).cast("long").alias("evidence"),
-        (F.col("t") + F.col("o") >= (total.t + total.o) / MODEL_WORDS).alias("frequent"))
-
-
-def _document_evidence(texts: DataFrame, words: DataFrame, folder: str) -> DataFrame:
-    """(doc_id, evidence) of every document, in nats per word."""
-    frequent = texts.sparkSession.sparkContext.broadcast(
-        {r.word: r.evidence for r in words.where("frequent").toLocalIterator()})
-
-    def weigh(column: pd.Series) -> pd.DataFrame:
-        known, out = frequent.value, []
-        for text in column:
-            found = _WORD.findall(text.lower()) if text else []
-            counts = Counter(found)
-            others = list(set(counts).difference(known))
-            out.append((len(found), sum(filter(None, map(known.get, found))), others,
-                        [counts[word] for word in others]))
-        return pd.DataFrame(out, columns=["size", "evidence", "word", "n"])
-
-    weighed = F.pandas_udf(weigh, "size long, evidence long, word array<string>, n array<long>")
-    counted = write_stage(texts.select("doc_id", weighed("text").alias("counted"))
-                          .select("doc_id", "counted.*"), f"{folder}/counted")
-    rare = (counted.select("doc_id", F.inline(F.arrays_zip("word", "n")))
-            .join(words.where("NOT frequent AND evidence > 0"), "word")
-            .groupBy("doc_id").agg(F.sum(F.col("n") * F.col("evidence")).alias("rare")))
-    total = F.col("evidence") + F.coalesce("rare", F.lit(0))
-    return (counted.select("doc_id", "size", "evidence").join(rare, "doc_id", "left")
-            .select("doc_id", (total * GRAIN / F.greatest("size", F.lit(1))).alias("evidence")))
+    share = total.t / total.n
+    alone = words.select(F.col("word").alias("key"), _evidence(F.col("t"), F.col("n"), share).alias("evidence"))
+    before = words.select(F.col("word").alias("_before"),
+                          (discounted(F.col("t"), F.col("n"), share) / F.col("n")).alias("_share"))
+    together = (pairs.where(F.col("n") >= REPEATED)
+                .join(before, F.shiftrightunsigned("pair", 32) == F.col("_before"))
+                .where("_share > 0 AND _share < 1")
+                .select(F.col("pair").alias("key"), _evidence(F.col("t"), F.col("n"), F.col("_share")).alias("evidence")))
+    return alone.unionByName(together).where("evidence != 0")
+
+
+def text_evidence(text: str, models: DataFrame) -> Column:
+    """Evidence per word of a text column; none for NULL and empty texts."""
+    rows = models.toPandas().sort_values("key")
+    keys, values = np.append(rows["key"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(rows["evidence"], 0.0)
+
+    def look_up(wanted: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(keys, wanted)
+        return np.where(keys[place] == wanted, values[place], 0.0)
+
+    def weigh(texts: pd.Series) -> pd.Series:
+        out = np.zeros(len(texts))
+        for i, text in enumerate(texts):
+            pairs = _pairs(text)
+            if len(pairs):
+                together = look_up(pairs)
+                out[i] = np.where(together != 0, together, look_up(pairs & 0xFFFFFFFF)).mean()
+        return pd.Series(out)
+
+    return F.pandas_udf(weigh, "double")(text)
 
 
 def _fit_curve(rows: list) -> tuple[float, float]:
@@ -135,9 +151,12 @@ def _predicted(docs: DataFrame, score: F.Column) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
     """(doc_id, held_out, score, predicted) of every document.
 
+    The models count all labelled documents that are theirs, or an even sample of about
+    ``fit_documents`` if there are more.
+
     ``labels`` has ``doc_id`` and ``toxic``; rows with NULL there are no labels,
     and labels of held-out documents (fold 0) are never read.  ``docs`` needs
     ``doc_id`` (unique) and ``text``; NULL and empty texts hold no evidence and get the
@@ -146,15 +165,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = run_dir(spark, "toxicity")
     known = labels.where(F.col("toxic").isin(0, 1) & (fold() != 0)).select(
-        "doc_id", F.col("toxic").cast("int").alias("toxic"), fold().alias("fold"))
+        "doc_id", F.col("toxic").cast("int").alias("toxic"), (F.pmod(F.xxhash64("doc_id"), F.lit(CURVE)) == 0).alias("curve"))
     texts = docs.select("doc_id", "text")
-    words = word_evidence(
-        texts.join(known.where(F.col("fold") < FOLDS - 1), "doc_id").select("text", "toxic"), folder)
-    if words is None or words.where("evidence > 0").isEmpty():
+    part = min(1.0, fit_documents / max(1, known.count()))
+    counted = known.where(~F.col("curve") & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < part * (1 << 20)))
+    models = word_models(texts.join(counted, "doc_id"), folder)
+    if models is None or models.isEmpty():
         return _predicted(texts, F.lit(0.0))
-    placed = write_stage(_document_evidence(texts, words, folder)
-                         .select("doc_id", F.log(F.col("evidence") + 0.01).alias("position")), f"{folder}/evidence")
-    seen = (placed.join(known.where(F.col("fold") == FOLDS - 1), "doc_id")
+    position = F.log1p(F.greatest(text_evidence("text", models), F.lit(0.0)) * 100)
+    placed = write_stage(texts.select("doc_id", position.alias("position")), f"{folder}/evidence")
+    seen = (placed.join(known.where("curve"), "doc_id")
             .groupBy(F.round("position", 2).alias("position"), "toxic").count().collect())
     if len({r.toxic for r in seen}) < 2:
         return _predicted(placed, F.lit(0.0))

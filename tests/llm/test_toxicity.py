@@ -1,7 +1,10 @@
 """Toxicity scores: held-out accuracy, and odd rows."""
 
+import math
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 from moodlake.llm import toxicity
 from moodlake.sources.tables import read_table
@@ -40,12 +43,49 @@ def test_held_out_documents_are_told_apart(spark):
     assert by_id[801].score == by_id[802].score < 0.5 and by_id[803].predicted == 1
 
 
-def test_words_beyond_those_in_memory_count(spark, monkeypatch):
-    docs = spark.createDataFrame(invented(800), DOCS)
-    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(800)], LABELS)
-    whole = sorted(toxicity.score_toxicity(docs, labels).collect())
-    monkeypatch.setattr(toxicity, "MODEL_WORDS", 1)
-    assert sorted(toxicity.score_toxicity(docs, labels).collect()) == whole
+def test_likelihoods_equal_a_plain_count(spark, scratch):
+    """Made-up texts in which a pair of ordinary words is toxic in one order only."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        words = rng.choices("abcdefgh", k=30)
+        toxic = i % 3 == 0
+        words[10:12] = ("p", "q") if toxic else ("q", "p")
+        rows.append((" ".join(words + ["slur"] * (toxic and i % 2)), int(toxic)))
+    pairs, words = Counter(), Counter()
+    for text, toxic in rows:
+        for before, word in pairwise(["", *text.split()]):
+            pairs.update({(before, word, 0): 1, (before, word, 1): toxic})
+            words.update({(word, 0): 1, (word, 1): toxic})
+    share = sum(n for (_, t), n in words.items() if t) / sum(n for (_, t), n in words.items() if not t)
+
+    def held(toxic, both, share):
+        expected = both * share
+        taken = .75 + 5 * math.sqrt(expected * (1 - share))
+        return expected + math.copysign(max(abs(toxic - expected) - taken, 0), toxic - expected)
+
+    def ratio(toxic, both, share):
+        smoothed = .7 * held(toxic, both, share) + .3 * both * share
+        return math.log(smoothed / (both * share)) - math.log((both - smoothed) / (both * (1 - share)))
+
+    def evidence(text):
+        total, found = 0.0, text.split()
+        for before, word in pairwise(["", *found]):
+            n, apart = pairs[before, word, 0], 0.0
+            if before and n > 1:
+                context = held(words[before, 1], words[before, 0], share) / words[before, 0]
+                apart = ratio(pairs[before, word, 1], n, context)
+            if abs(apart) < 1e-9 and words[word, 0]:
+                apart = ratio(words[word, 1], words[word, 0], share)
+            total += apart
+        return total / len(found)
+
+    models = toxicity.word_models(spark.createDataFrame(rows, "text string, toxic int"), scratch)
+    texts = [rows[0][0], rows[1][0], rows[6][0], "a p q b", "a q p b", "slur", "a unknown slur", "unknown"]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.text: r.e for r in frame.select("text", toxicity.text_evidence("text", models).alias("e")).collect()}
+    assert all(math.isclose(got[t], evidence(t), abs_tol=1e-9) for t in texts)
+    assert got["a p q b"] > 0 > got["a q p b"] and got["slur"] > 0 == got["unknown"]
 
 
 def test_held_out_labels_are_not_used(spark):
