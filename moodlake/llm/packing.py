@@ -1,9 +1,10 @@
 """Packing documents into training sequences that keep a source mixture.
 
-Every source is a queue of documents, cut into packets of at most one window.  In
-each round a source earns its share of a window in credit and sends the packets its
-credit covers; what is left carries over.  So every window comes close to the target
-proportions, and no source is ever more than a packet away from its share.
+Every source is a queue of documents, cut into packets of at most an eighth of a window.
+In each round a source earns its share of a window in credit and sends the packets its
+credit covers; what is left carries over.  So a source is never more than about a packet
+away from its share, and a window's content differs from the target proportions by no
+more than two packets of each source.
 
 The schedule needs no loop.  A packet that ends e tokens into its source's queue is
 sent in the first round r with r * share * window >= e, whatever the other sources do,
@@ -16,16 +17,19 @@ one source with most documents spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodlake.llm.vocabulary import token_ids, vocabulary_path
+from moodlake.llm.vocabulary import encoder, token_ids, vocabulary_path
 from moodlake.session import run_dir, write_stage
 from moodlake.sources.tables import read_table
 
 WINDOW = 2048
 END_ID = 1            # closes every document
-BUCKET_DOCS = 20_000  # documents per bucket of a source's queue, about
+PACKET = WINDOW // 8  # tokens that a source sends at once, at most
+BUCKET_DOCS = 2_000   # documents per bucket of a source's queue, about
 BUCKET_ROUNDS = 512   # rounds per bucket of the packed stream
 
 
@@ -57,9 +61,9 @@ def plan_pieces(sizes: DataFrame, mixture: dict[str, float] | None = None) -> Da
     buckets = max(1, sizes.count() // BUCKET_DOCS)
     queued = _running(sizes.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets))),
                       "tokens", ["source"], "bucket", ["doc_id"]).join(F.broadcast(shares), "source")
-    start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(WINDOW).cast("long")))
+    start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(PACKET).cast("long")))
     packets = (queued.select("doc_id", "source", "share", "before", "tokens", start.alias("start"))
-               .withColumn("length", F.least(F.lit(WINDOW), F.col("tokens") - F.col("start")))
+               .withColumn("length", F.least(F.lit(PACKET), F.col("tokens") - F.col("start")))
                .withColumn("end", F.col("before") + F.col("start") + F.col("length"))
                .withColumn("round", F.ceil(F.col("end") / (F.col("share") * WINDOW)))
                .drop("before", "tokens")
@@ -74,6 +78,14 @@ def plan_pieces(sizes: DataFrame, mixture: dict[str, float] | None = None) -> Da
                       (begin - F.col("sequence_id") * WINDOW).alias("offset"))
 
 
+def _recoded(ids: Column, width: int, target: int) -> Column:
+    """Packed ids of ``width`` bytes each as ids of ``target`` bytes."""
+    def recode(packed: pd.Series) -> pd.Series:
+        return packed.map(lambda p: np.frombuffer(p, f"<u{width}").astype(f"<u{target}").tobytes())
+
+    return ids if width == target else F.pandas_udf(recode, "binary")(ids)
+
+
 def pack(docs: DataFrame, vocabulary: str, mixture: dict[str, float] | None = None) -> DataFrame:
     """Every document's pieces: place in the document and in its sequence, ids and their CRC-32.
 
@@ -82,19 +94,23 @@ def pack(docs: DataFrame, vocabulary: str, mixture: dict[str, float] | None = No
     ``ids`` holds little-endian 32-bit token ids.
     """
     folder = run_dir(docs.sparkSession, "packing")
-    end = END_ID.to_bytes(4, "little")
+    width = 2 if encoder(vocabulary).plain.n_vocab < 1 << 16 else 4
     encoded = write_stage(docs.select(
         "doc_id", F.coalesce("source", F.lit("")).alias("source"),
-        F.concat(token_ids("text", vocabulary), F.lit(end)).alias("ids")), f"{folder}/ids")
-    sizes = write_stage(encoded.select(
-        "doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("tokens")), f"{folder}/sizes")
+        F.concat(_recoded(token_ids("text", vocabulary), 4, width), F.lit(END_ID.to_bytes(width, "little"))).alias("ids")),
+        f"{folder}/ids")
+    length = (F.octet_length("ids") / width).cast("long")
+    sizes = write_stage(encoded.select("doc_id", "source", length.alias("tokens")), f"{folder}/sizes")
     pieces = plan_pieces(sizes, mixture).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
-    own = F.expr("substring(ids, cast(start * 4 + 1 as int), cast(length * 4 as int))")
-    return (encoded.join(pieces, "doc_id").select("doc_id", "ids", F.inline("pieces"))
-            .select("doc_id", "start", "length", F.crc32(own).alias("ids_crc32"),
-                    (F.octet_length("ids") / 4).cast("long").alias("doc_tokens"),
-                    "sequence_id", "offset", own.alias("ids")))
+    own = F.expr(f"substring(ids, cast(start * {width} + 1 as int), cast(length * {width} as int))")
+    # Both sides grow with the documents, so neither is ever sent to every task.
+    return (encoded.hint("merge").join(pieces, "doc_id")
+            .select("doc_id", length.alias("doc_tokens"), "ids", F.inline("pieces"))
+            .select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset",
+                    _recoded(own, width, 4).alias("ids"))
+            .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                    "sequence_id", "offset", "ids"))
 
 
 def run_pack(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The file lists ``base64(token) id`` per line.  A text is cut before each space that
 follows a word, where no token can span, so a part has the same ids wherever it
-stands and each worker encodes frequent parts once.
+stands and each worker encodes frequent parts once.  The end-of-text mark has the id
+behind the last rank and separates what stands around it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 REMEMBERED = 800_000  # parts a worker keeps; all are forgotten when full
 _WIDE_GAP = re.compile(r"\s ")
 
@@ -51,6 +53,8 @@ class Encoder(dict):
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if END_OF_TEXT in text:
+            return array("I", [self.plain.n_vocab]).tobytes().join(map(self.encode, text.split(END_OF_TEXT)))
         if _WIDE_GAP.search(text):
             return self.ids(text)
         first, *rest = text.split(" ")

@@ -1,7 +1,7 @@
 """Packed sequences: every id once, no gaps, and the source mixture in every window."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -17,7 +17,6 @@ DOCS = "doc_id long, text string, source string, ids string, length string"
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(vocabulary.vocabulary_path("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
@@ -45,7 +44,7 @@ def check(rows, texts, plain):
 def test_odd_texts(spark, plain, monkeypatch):
     monkeypatch.setattr(packing, "BUCKET_DOCS", 3)
     monkeypatch.setattr(packing, "BUCKET_ROUNDS", 2)
-    texts = [None, "", " ", "a  b", "a \n b\n\n  c ", "<|endoftext|> it's 12 é漢😀", "x  y", " lead", "tail ",
+    texts = [None, "", " ", "a  b", "a \n b\n\n  c ", "<|endoftext|> it's 12 é漢😀", "a <|endoftext|><|endoftext|>b  <|endoftext|> c", "x  y", " lead", "tail ",
              "word " * 9000, "word " * 9000, "tab\t tab", "\n\n\n"]
     rows = [(i, t, None if i == 3 else f"s{i % 3}", "clash", "clash") for i, t in enumerate(texts)]
     check(packing.pack(spark.createDataFrame(rows, DOCS), vocabulary.vocabulary_path()).collect(),
@@ -59,13 +58,18 @@ def test_windows_keep_the_mixture(spark):
     sizes = [(i, str(s), int(n)) for i, (s, n) in enumerate(zip(source, rng.integers(1, 900, 6000)))]
     held = {s: sum(n for _, o, n in sizes if o == s) for s in "abc"}
     names = {i: s for i, s, _ in sizes}
-    sent, total = defaultdict(int), 0
+    sent, total, windows = defaultdict(int), 0, defaultdict(Counter)
     frame = spark.createDataFrame(sizes, "doc_id long, source string, tokens long")
     for r in sorted(packing.plan_pieces(frame).collect(), key=lambda r: (r.sequence_id, r.offset)):
         sent[names[r.doc_id]] += r.length
         total += r.length
         for s in "abc":
-            assert abs(sent[s] - total * held[s] / sum(held.values())) < 2 * packing.WINDOW
+            assert abs(sent[s] - total * held[s] / sum(held.values())) < packing.WINDOW
+        windows[r.sequence_id][names[r.doc_id]] += r.length
+    *full, _ = windows.values()
+    for window in full:
+        for s in "abc":
+            assert abs(window[s] - packing.WINDOW * held[s] / sum(held.values())) <= 2 * packing.PACKET
     mixed = packing.plan_pieces(frame, {"a": 1.0, "b": 1.0}).where("sequence_id < 200").collect()
     share = {s: sum(r.length for r in mixed if names[r.doc_id] == s) / (200 * 2048) for s in "abc"}
     assert all(abs(v - 1 / 3) < 0.02 for v in share.values())
