@@ -18,7 +18,6 @@ one source with most documents spreads over many tasks.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,12 +77,15 @@ def plan_pieces(sizes: DataFrame, mixture: dict[str, float] | None = None) -> Da
                       (begin - F.col("sequence_id") * WINDOW).alias("offset"))
 
 
-def _recoded(ids: Column, width: int, target: int) -> Column:
-    """Packed ids of ``width`` bytes each as ids of ``target`` bytes."""
-    def recode(packed: pd.Series) -> pd.Series:
-        return packed.map(lambda p: np.frombuffer(p, f"<u{width}").astype(f"<u{target}").tobytes())
+def _halved(ids: Column) -> Column:
+    """Packed 32-bit ids, all below 65,536, as 16-bit ids."""
+    return F.pandas_udf(lambda packed: packed.map(
+        lambda p: np.frombuffer(p, "<u4").astype("<u2").tobytes()), "binary")(ids)
 
-    return ids if width == target else F.pandas_udf(recode, "binary")(ids)
+
+def _doubled(ids: Column) -> Column:
+    """Packed 16-bit ids as 32-bit ids: four hexadecimal digits each, then four zeros."""
+    return F.unhex(F.regexp_replace(F.hex(ids), "(....)", "$10000"))
 
 
 def pack(docs: DataFrame, vocabulary: str, mixture: dict[str, float] | None = None) -> DataFrame:
@@ -95,9 +97,10 @@ def pack(docs: DataFrame, vocabulary: str, mixture: dict[str, float] | None = No
     """
     folder = run_dir(docs.sparkSession, "packing")
     width = 2 if encoder(vocabulary).plain.n_vocab < 1 << 16 else 4
+    ids = token_ids("text", vocabulary)
     encoded = write_stage(docs.select(
         "doc_id", F.coalesce("source", F.lit("")).alias("source"),
-        F.concat(_recoded(token_ids("text", vocabulary), 4, width), F.lit(END_ID.to_bytes(width, "little"))).alias("ids")),
+        F.concat(_halved(ids) if width == 2 else ids, F.lit(END_ID.to_bytes(width, "little"))).alias("ids")),
         f"{folder}/ids")
     length = (F.octet_length("ids") / width).cast("long")
     sizes = write_stage(encoded.select("doc_id", "source", length.alias("tokens")), f"{folder}/sizes")
@@ -108,7 +111,7 @@ def pack(docs: DataFrame, vocabulary: str, mixture: dict[str, float] | None = No
     return (encoded.hint("merge").join(pieces, "doc_id")
             .select("doc_id", length.alias("doc_tokens"), "ids", F.inline("pieces"))
             .select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset",
-                    _recoded(own, width, 4).alias("ids"))
+                    (_doubled(own) if width == 2 else own).alias("ids"))
             .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                     "sequence_id", "offset", "ids"))
 
