@@ -14,8 +14,8 @@ bringing suffixes into order, but block by block and only where it can matter:
    bucket is sorted on its own, so a task holds one bucket at a time.  Within a run
    of ties the smallest doc_id keeps its text.
 
-Both steps ship packed arrays of hashes instead of a row per position.  Buckets
-number as many as Spark's shuffle partitions, and the suffix buckets are sorted in
+Both steps ship packed arrays of hashes instead of a row per position.  The number of
+buckets follows the size of the texts, and the suffix buckets are sorted in
 PASSES goes, so that the disks hold only a part of the suffixes at a time.  Strings
 are compared by 64-bit hashes.
 
@@ -48,6 +48,7 @@ COVER = (1, 5, 11, 24, 25, 27)
 SAMPLE = LENGTH - PERIOD + 1
 PASSES = 3
 BLOCK = 1 << 22       # bytes of text hashed at a time
+BUCKET = 1 << 24      # bytes of text whose strings make up a bucket, at most about
 SEEN = 2_000          # documents, about, that are searched for common strings
 HEAVY = 100_000       # expected occurrences that make a string common: some 5 MB in a bucket
 OFTEN = 10            # occurrences seen that such an estimate takes at least
@@ -342,14 +343,16 @@ def _cut_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with a struct ``_cut``: n_bytes, n_removed, n_spans, kept."""
     spark = docs.sparkSession
     folder = run_dir(spark, "repeats")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text")
     digests = write_stage(texts.where("text IS NOT NULL")
-                          .select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")), f"{folder}/digests")
+                          .select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("size")),
+                          f"{folder}/digests")
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     copies = write_stage(digests.join(first.where("n > 1").drop("n"), "digest").where("doc_id > first")
                          .select("doc_id", F.lit(True).alias("_copied")), f"{folder}/copies")
-    one_in = digests.count() // SEEN + 1
+    held = digests.agg(F.count(F.lit(1)).alias("texts"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes")).first()
+    one_in = held.texts // SEEN + 1
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), held.bytes // BUCKET + 1)
     texts = texts.join(copies, "doc_id", "left_anti")
     common = _common_strings(texts, SAMPLE, None, one_in)
     samples = texts.mapInArrow(_deal(_strings(SAMPLE, None), 5, buckets, common, False), _PACKED)

@@ -36,6 +36,7 @@ BACKOFF = 0.3         # part of the rest that both models leave to the shared co
 FIT_DOCUMENTS = 1_000_000  # labelled documents counted at most, which bounds the models
 FOLDS = 5             # labels of fold 0 are never read
 CURVE = 8             # one in so many of the other labelled documents fits the curve, the rest are counted
+TOGETHER = 500        # texts whose words a task counts at a time
 _WORD = re.compile(r"\w+")
 
 
@@ -56,15 +57,16 @@ def _pairs(text: str | None) -> np.ndarray:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Occurrences of word pairs in toxic and in all texts, added up within each batch."""
+    """Occurrences of word pairs in toxic and in all texts, added up over a few texts."""
     for batch in batches:
-        found = [_pairs(text) for text in batch["text"]]
-        if not sum(map(len, found)):
-            continue
-        toxic = np.repeat(batch["toxic"].to_numpy(), list(map(len, found)))
-        pair, place = np.unique(np.concatenate(found), return_inverse=True)
-        yield pd.DataFrame({"pair": pair, "t": np.bincount(place, toxic).astype(np.int64),
-                            "n": np.bincount(place)})
+        for start in range(0, len(batch), TOGETHER):
+            part = batch.iloc[start:start + TOGETHER]
+            found = [_pairs(text) for text in part["text"]]
+            if sum(map(len, found)):
+                toxic = np.repeat(part["toxic"].to_numpy(), list(map(len, found)))
+                pair, place = np.unique(np.concatenate(found), return_inverse=True)
+                yield pd.DataFrame({"pair": pair, "t": np.bincount(place, toxic).astype(np.int64),
+                                    "n": np.bincount(place)})
 
 
 def discounted(toxic: Column, both: Column, share: Column | float) -> Column:
@@ -102,7 +104,7 @@ def word_models(labelled: DataFrame, folder: str) -> DataFrame | None:
     alone = words.select(F.col("word").alias("key"), _evidence(F.col("t"), F.col("n"), share).alias("evidence"))
     before = words.select(F.col("word").alias("_before"),
                           (discounted(F.col("t"), F.col("n"), share) / F.col("n")).alias("_share"))
-    together = (pairs.where(F.col("n") >= REPEATED)
+    together = (pairs.where(F.col("n") >= REPEATED).hint("merge")
                 .join(before, F.shiftrightunsigned("pair", 32) == F.col("_before"))
                 .where("_share > 0 AND _share < 1")
                 .select(F.col("pair").alias("key"), _evidence(F.col("t"), F.col("n"), F.col("_share")).alias("evidence")))
@@ -169,7 +171,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_
     texts = docs.select("doc_id", "text")
     part = min(1.0, fit_documents / max(1, known.count()))
     counted = known.where(~F.col("curve") & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < part * (1 << 20)))
-    models = word_models(texts.join(counted, "doc_id"), folder)
+    # At most about ``fit_documents`` ids and labels, so the texts can stay where they are.
+    models = word_models(texts.join(F.broadcast(counted.select("doc_id", "toxic")), "doc_id"), folder)
     if models is None or models.isEmpty():
         return _predicted(texts, F.lit(0.0))
     position = F.log1p(F.greatest(text_evidence("text", models), F.lit(0.0)) * 100)
