@@ -59,9 +59,11 @@ def sentiment_shift_alerts(scored: DataFrame, window: int = 28, threshold: float
     ``threshold`` of them.  Days without rows count neither for nor against the baseline.
     ``z`` is NULL where the baseline is empty, all negative or free of negative rows.
     """
-    daily = (scored.where(F.col("published_date").isNotNull() & F.col("Sentiments").isNotNull())
-             .groupBy("published_date")
-             .agg(F.count(F.lit(1)).alias("day_rows"), F.count_if(F.col("Sentiments") == "Negative").alias("_negative"))
+    # Rows without a label are left uncounted, not filtered: a filter would score each text again.
+    daily = (scored.groupBy("published_date")
+             .agg(F.count("Sentiments").alias("day_rows"),
+                  F.count_if(F.col("Sentiments") == "Negative").alias("_negative"))
+             .where("published_date IS NOT NULL AND day_rows > 0")
              .withColumn("_day", F.unix_date(F.to_date("published_date", "yyyy/MM/dd"))))
     # One row per calendar day, so the window stays small however many rows are scored.
     before = Window.orderBy("_day").rangeBetween(-window, -1)
