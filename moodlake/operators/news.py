@@ -106,6 +106,13 @@ def phrase_topic_daily_sentiment(articles: DataFrame, phrases: DataFrame,
         F.countDistinct("record_key").alias("messages"))
 
 
+def phrase_daily_volume(articles: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Messages per topic and publication day; each counts once for every topic it matches."""
+    matches = phrase_matches(articles, phrases.where("active"), keep=["published_ts"])
+    return (matches.select("record_key", "topic", dates.day_text("published_ts").alias("day")).distinct()
+            .groupBy("topic", "day").agg(F.count(F.lit(1)).alias("messages")))
+
+
 def emerging_phrases(articles: DataFrame, phrases: DataFrame, k: int = 20) -> DataFrame:
     """Each week's ``k`` two-word phrases whose use grew most since the week before.
 

@@ -159,3 +159,22 @@ def scorer_accuracy(rated_texts: DataFrame, model_outputs: DataFrame) -> DataFra
                           .cast("long").alias("texts"))
                   .where(F.col("texts") > 0))
     return labelled.unionByName(unlabelled)
+
+
+def labels_of_both(model_outputs: DataFrame, current: str, candidate: str) -> DataFrame:
+    """(record_key, old_label, new_label): each record's valid labels of two versions."""
+    chosen = model_outputs.where(F.col("model_version").isin(current, candidate))
+    return label_from_logits(valid_outputs(chosen)).groupBy("record_key").agg(
+        F.max(F.when(F.col("model_version") == current, F.col("Sentiments"))).alias("old_label"),
+        F.max(F.when(F.col("model_version") == candidate, F.col("Sentiments"))).alias("new_label"))
+
+
+def candidate_wins(labels: DataFrame, rated_texts: DataFrame) -> bool:
+    """Whether the new labels agree with human ratings at least as often as the old ones,
+    over the rated texts that have both.  Without such texts they don't."""
+    gold = gold_labels(rated_texts).select(rated_key("text_id").alias("record_key"), "gold")
+    both = labels.where("old_label IS NOT NULL AND new_label IS NOT NULL").join(gold, "record_key")
+    seen = both.agg(F.count_if(F.col("old_label") == F.col("gold")).alias("old"),
+                    F.count_if(F.col("new_label") == F.col("gold")).alias("new"),
+                    F.count(F.lit(1)).alias("texts")).first()
+    return seen.texts > 0 and seen.new >= seen.old

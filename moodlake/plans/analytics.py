@@ -66,6 +66,11 @@ def run_phrase_topic_daily_sentiment(spark: SparkSession, root: str) -> DataFram
                                              _t(spark, root, "model_outputs"))
 
 
+def run_phrase_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    """News messages per phrase topic and publication day."""
+    return news.phrase_daily_volume(_articles(spark, root), _t(spark, root, "watch_phrases"))
+
+
 def run_time_range_filter(spark: SparkSession, root: str, lo: str = DEFAULT_RANGE[0],
                           hi: str = DEFAULT_RANGE[1]) -> DataFrame:
     """News messages published in ``[lo, hi)``."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -72,3 +73,16 @@ def keep_table(spark: SparkSession, name: str, path: str, schema: str) -> DataFr
               "OPTIONS (path :path, recursiveFileLookup 'true')", {"path": path})
     spark.catalog.refreshTable(name)
     return catalog_table(spark, name)
+
+
+def replace_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Let the catalog table ``name`` stand for the Parquet files below ``path`` from now on.
+
+    Only the catalog's entry changes.  A table of that name that owns its files, which
+    would go with the entry, is an error.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a table with files of its own")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path, source="parquet", schema=schema)
