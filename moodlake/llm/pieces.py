@@ -20,6 +20,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import sentencepiece
@@ -31,7 +32,7 @@ from moodlake.session import run_dir, write_stage
 from moodlake.sources.tables import read_table
 
 CHUNK = 1 << 16       # characters
-REMEMBERED = 800_000  # words a worker keeps; all are forgotten when full
+REMEMBERED = 200_000  # words a worker keeps; as many again, of which the unused are forgotten next
 NONE = float("-inf")  # score of what is no piece
 SPACE = "▁"      # stands for a space in the vocabulary
 _WORD = re.compile(r" *[^ ]+| +")
@@ -57,54 +58,57 @@ class Pieces(dict):
         if any(_CUT.search(text) for text in self.scores):
             raise ValueError("the vocabulary has pieces that span words")
         self.reach = max(map(len, self.scores))
-        # Every start of a piece, with the score of those that are pieces themselves.
-        self.starts = {text[:i]: NONE for text in self.scores for i in range(1, len(text))}
-        self.starts |= {text: score for text, (score, _) in self.scores.items()}
+        self.older: dict[str, bytes] = {}
+        self.automaton = ahocorasick.Automaton()
+        for text, (score, i) in self.scores.items():
+            self.automaton.add_word(text, (len(text), score, i))
+        self.automaton.make_automaton()
         self.unknown = min(score for score, _ in self.scores.values()) - 10
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("i", self.best(word)).tobytes()
+        ids = self.older.get(word) or array("i", self.best(word)).tobytes()
         if len(word) <= 64:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
 
-    def paths(self, text: str, end: int) -> tuple[list[float], list[int]]:
-        """Best score of, and start of the last piece in, each way to end at a position.
+    def paths(self, text: str, end: int) -> tuple[list[float], list[tuple | None]]:
+        """Best score of, and last piece in, each way to end at a position.
 
-        Pieces start before ``end`` and may reach past it, as far as ``text`` goes.
+        Pieces start before ``end`` and may reach past it, as far as ``text`` goes.  They are
+        (length, score, id), or None for a character without a piece.
         """
-        size, reach, start_score = len(text), self.reach, self.starts.get
-        best, back = [0.0] + [NONE] * size, [0] * (size + 1)
-        for i in range(end):
-            # Single characters always lead on, so every position is reached.
-            base, j = best[i], i + 1
-            first = start_score(text[i])
-            score = base + (self.unknown if first is None or first == NONE else first)
-            if score > best[j]:
-                best[j], back[j] = score, i
-            if first is None:
-                continue
-            for j in range(i + 2, min(i + reach, size) + 1):
-                score = start_score(text[i:j])
-                if score is None:
-                    break
-                score += base
-                if score > best[j]:
-                    best[j], back[j] = score, i
-        return best, back
+        best, pieces = [0.0] + [NONE] * len(text), [None] * (len(text) + 1)
+        unknown, settled = self.unknown, 0
+        for last, piece in self.automaton.iter(text):
+            # Every character leads on, with or without a piece, so every position is reached.
+            while settled < last:
+                settled += 1
+                if pieces[settled] is None and settled <= end:
+                    best[settled] = best[settled - 1] + unknown
+            start = last + 1 - piece[0]
+            if start < end:
+                score = best[start] + piece[1]
+                if score > best[last + 1]:
+                    best[last + 1], pieces[last + 1] = score, piece
+        for j in range(settled + 1, end + 1):
+            if pieces[j] is None:
+                best[j] = best[j - 1] + unknown
+        return best, pieces
 
     def best(self, text: str) -> list[int]:
         """Ids of the best segmentation of a text."""
-        _, back = self.paths(text, len(text))
+        _, pieces = self.paths(text, len(text))
         ids, end = [], len(text)
         while end:
-            start = back[end]
-            known = self.scores.get(text[start:end])
-            ids += [known[1]] if known else [self.bytes[b] for b in reversed(
-                text[start:end].encode("utf-8", "surrogatepass"))]
-            end = start
+            if piece := pieces[end]:
+                ids.append(piece[2])
+                end -= piece[0]
+            else:
+                end -= 1
+                ids += [self.bytes[b] for b in reversed(text[end].encode("utf-8", "surrogatepass"))]
         return ids[::-1]
 
     def encode(self, text: str) -> bytes:

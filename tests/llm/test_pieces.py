@@ -48,6 +48,24 @@ def test_chunks_make_no_difference(spark, monkeypatch, chunk):
         i: t or "" for i, t in enumerate(texts)}
 
 
+def test_no_segmentation_scores_better(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 5)
+    known, rng = pieces.Pieces(MODEL), random.Random(3)
+
+    def scores(text):
+        """Scores of all segmentations of a short text."""
+        if not text:
+            yield 0.0
+        for end in range(1, len(text) + 1):
+            own = known.scores.get(text[:end], (known.unknown,))[0] if end == 1 or text[:end] in known.scores else None
+            if own is not None:
+                yield from (own + rest for rest in scores(text[end:]))
+
+    words = ["".join(rng.choices(" theinrsé漢😀", k=rng.randint(1, 9))) for _ in range(60)]
+    for word in words * 2:
+        assert total(known, np.frombuffer(known.encode(word), "<i4").tolist()) == pytest.approx(max(scores(word)))
+
+
 def test_matrices_multiply_associatively():
     known, text = pieces.pieces(MODEL), " internationalization" * 3 + "abcdefabcdef" * 9
     reach = known.reach
