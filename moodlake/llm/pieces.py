@@ -23,6 +23,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from moodlake.session import run_dir, write_stage
 from moodlake.sources.tables import read_table
 
 CHUNK = 1 << 16       # characters
+FEW = 256             # texts encoded at a time
 REMEMBERED = 200_000  # words a worker keeps; as many again, of which the unused are forgotten next
 NONE = float("-inf")  # score of what is no piece
 SPACE = "▁"      # stands for a space in the vocabulary
@@ -184,10 +186,17 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
         ids = np.frombuffer(known.encode(text), "<i4")
         return {"ids": ids, "restored": decode_ids(known, ids) == text}
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = pd.DataFrame([tokens(_visible(t)) for t in batch["text"]], columns=["ids", "restored"])
-            yield out.assign(doc_id=batch["doc_id"].to_numpy(), chunk=0)
+            for start in range(0, batch.num_rows, FEW):
+                some = batch.slice(start, FEW)
+                rows = [tokens(_visible(t)) for t in some.column("text").to_pylist()]
+                ids = [r["ids"] for r in rows]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array([r["restored"] for r in rows]),
+                     some.column("doc_id").cast(pa.int64()), pa.array(np.zeros(len(rows), np.int32))],
+                    ["ids", "restored", "doc_id", "chunk"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reach = pieces(vocabulary).reach
@@ -222,7 +231,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     states = (chunks.mapInPandas(transfer, "doc_id long, chunk int, matrix binary").groupBy("doc_id")
               .applyInPandas(choose, "doc_id long, chunk int, enter int, leave int"))
     encoded = chunks.join(states, ["doc_id", "chunk"]).mapInPandas(between, result)
-    return (texts.where(~giant).mapInPandas(whole, result).unionByName(encoded)
+    return (texts.where(~giant).mapInArrow(whole, result).unionByName(encoded)
             .select("doc_id", "chunk", "ids", "restored"))
 
 
