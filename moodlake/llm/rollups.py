@@ -3,17 +3,19 @@
 A batch of changes is reduced to signed sums per group before it is stored, so totals
 never need the documents again.  Committing a batch again, after a crash or by mistake,
 changes nothing: each attempt writes rows of its own and says on each how many it
-has; totals use one complete attempt per batch.
+has; totals use the first complete attempt of each batch, also if a later one differs.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.llm.vocabulary import token_ids
+from moodlake.streaming.common import read_parquet_or_none
 
 GROUP = ["source", "lang", "tokenizer"]
 _STORED = ("source string, lang string, tokenizer string, documents long, tokens long, "
@@ -45,7 +47,9 @@ def commit(changes: DataFrame, folder: str, batch: str) -> None:
     """Add a batch of signed changes to the totals kept in ``folder``, once for each name."""
     sums = changes.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     sums = sums.persist()
-    (sums.withColumns({"groups": F.lit(sums.count()), "batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex)})
+    # Attempts sort by when they were written.
+    groups, attempt = sums.count(), f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    (sums.withColumns({"groups": F.lit(groups), "batch": F.lit(batch), "attempt": F.lit(attempt)})
      .write.mode("append").parquet(folder))
     sums.unpersist()
 
@@ -53,8 +57,11 @@ def commit(changes: DataFrame, folder: str, batch: str) -> None:
 def totals(spark: SparkSession, folder: str) -> DataFrame:
     """(source, lang, tokenizer, documents, tokens) over all committed batches.
 
-    Groups without documents are left out; NULL is a group like any other.
+    Groups without documents are left out; NULL is a group like any other.  A folder
+    without commits has no rows.
     """
+    if read_parquet_or_none(spark, folder) is None:
+        return spark.createDataFrame([], "source string, lang string, tokenizer string, documents long, tokens long")
     rows = spark.read.schema(_STORED).parquet(folder)
     whole = (rows.groupBy("batch", "attempt").agg(F.count(F.lit(1)).alias("found"), F.max("groups").alias("groups"))
              .where("found = groups").groupBy("batch").agg(F.min("attempt").alias("attempt")))

@@ -35,3 +35,12 @@ def test_changes_and_repeats(spark, scratch):
     spark.createDataFrame([("a", "en", "v1", 5, 5, 2, "5", "broken")], rollups._STORED).write.mode(
         "append").parquet(folder)
     assert kept(spark, folder) == summed(old.where(~some))
+
+
+def test_the_first_attempt_of_a_batch_counts(spark, scratch):
+    folder = f"{scratch}/totals"
+    assert rollups.totals(spark, folder).count() == 0
+    for tokens in range(9, 0, -1):
+        counts = spark.createDataFrame([("a", "en", "v1", tokens)], "source string, lang string, tokenizer string, tokens long")
+        rollups.commit(rollups.inserted(counts), folder, "same")
+        assert kept(spark, folder) == {("a", "en", "v1"): (1, 9)}
