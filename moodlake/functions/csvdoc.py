@@ -1,9 +1,11 @@
 """CSV documents carried in message bodies.
 
-Spark's CSV reader works on files and ``from_csv`` on a single record, so a
-whole CSV document held in one column value is parsed by a small vectorized
-helper run inside Spark tasks (Arrow batches through a pandas UDF).  Writing
-CSV lines stays in built-in Spark expressions.
+Spark's CSV reader works on files and ``from_csv`` on a single record.  A whole
+CSV document held in one column value with a known number of fields is cut into
+records and fields by regular expressions, so documents of any number stay in
+Spark's own rows.  Documents that name their columns are parsed by a small
+vectorized helper run inside Spark tasks (Arrow batches through a pandas UDF).
+Writing CSV lines stays in built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -48,16 +50,22 @@ def parse_csv_records(text: str | None, n_fields: int) -> list[list[str | None]]
     return records
 
 
-def csv_records_udf(n_fields: int):
-    """pandas UDF: CSV text -> array of records (array of strings), NULL if invalid."""
+# One field: quoted with doubled inner quotes, or plain text that does not start with a quote.
+# Possessive quantifiers keep long fields off the regular expression engine's stack.
+_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",\\r\\n][^,\\r\\n]*+|)'
 
-    @F.pandas_udf(ArrayType(ArrayType(StringType())))
-    def parse(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: parse_csv_records(t, n_fields))
 
-    # Marked nondeterministic so filters on its result are not pushed below
-    # the message dedup, which would run the parser a second time there.
-    return parse.asNondeterministic()
+def csv_records(text: Column, n_fields: int) -> Column:
+    """``parse_csv_records`` as a column: array of records, each an array of strings."""
+    record = rf"\G(?![\r\n]|\z)(?:{_FIELD},){{{n_fields - 1}}}+{_FIELD}(?:\r*+\n|\r*+\z)"
+    field = rf"\G({_FIELD})(?:,|[\r\n]*+\z)"
+    value = lambda f: (F.when(f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2),
+                                                           F.lit('""'), F.lit('"')))
+                       .when(f != "", f))
+    records = F.regexp_extract_all(text, F.lit(record), F.lit(0))
+    # Matching ends at the first record that is not as it should be.
+    return F.when(F.array_join(records, "") == text, F.transform(records, lambda r: F.transform(
+        F.slice(F.regexp_extract_all(r, F.lit(field), F.lit(1)), 1, n_fields), value)))
 
 
 def parse_csv_column(text: str | None, column: str) -> list[str | None] | None:

@@ -3,8 +3,7 @@
 A message is identified by (topic, partition, offset); a redelivered message
 is a copy with the same identity.  Copies collapse in one hash aggregation
 (partial aggregation on the map side), which also keeps the earliest delivery
-time as ``arrival``.  Decoding is a row-wise projection of built-in
-expressions; only the CSV documents go through a vectorized Python helper.
+time as ``arrival``.  Decoding is a row-wise projection of built-in expressions.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions import codec
-from moodlake.functions.csvdoc import csv_records_udf
+from moodlake.functions.csvdoc import csv_records
 from moodlake.functions.dates import parse_instant
 from moodlake.schemas import POST_HEADER, POST_SNAPSHOT_COLUMNS
 
@@ -80,21 +79,21 @@ def split_post_documents(messages: DataFrame) -> DataFrame:
 
     Adds ``reason`` ('no_body', 'invalid_utf8', 'bad_header', 'bad_csv' or
     NULL) and ``records``, an array of ten-field records for valid documents.
+    They come out of a generator for the same reason as in ``decode_news``.
     """
-    text = codec.body_text("value")
-    staged = (messages.withColumn("_text", text)
+    staged = (messages.withColumn("_text", codec.body_text("value"))
               .withColumn("_first", F.substring_index("_text", "\n", 1))
               .withColumn("_header", F.regexp_replace("_first", "\r\\z", "")))
     header_ok = (~codec.empty_body("value") & codec.utf8_valid("value")
                  & (F.col("_header") == F.lit(POST_HEADER)))
-    rest = F.expr("substr(_text, length(_first) + 2)")
-    parse = csv_records_udf(len(POST_SNAPSHOT_COLUMNS))
-    staged = staged.withColumn("records", parse(F.when(header_ok, rest)))
+    staged = staged.withColumn("_rest", F.when(header_ok, F.expr("substr(_text, length(_first) + 2)")))
+    staged = staged.withColumn("_records", csv_records(F.col("_rest"), len(POST_SNAPSHOT_COLUMNS)))
     reason = (F.when(codec.empty_body("value"), F.lit(codec.NO_BODY))
               .when(~codec.utf8_valid("value"), F.lit(codec.INVALID_UTF8))
               .when(F.col("_header") != F.lit(POST_HEADER), F.lit(codec.BAD_HEADER))
-              .when(F.col("records").isNull(), F.lit(codec.BAD_CSV)))
-    return staged.withColumn("reason", reason).drop("_text", "_first", "_header")
+              .when(F.col("_records").isNull(), F.lit(codec.BAD_CSV)))
+    return staged.select(*messages.columns, F.inline(F.array(
+        F.struct(F.col("_records").alias("records"), reason.alias("reason")))))
 
 
 def post_records(documents: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 
 import pytest
@@ -162,6 +163,18 @@ def test_csv_records_parse():
     assert csvdoc.parse_csv_records(None, 2) is None
 
 
+def test_csv_records_in_a_column_are_those_of_the_parser(spark):
+    # Made-up documents: every text of up to six pieces, most of them broken CSV.
+    pieces = ["a", '"', ",", "\n", "\r"]
+    texts = ["".join(p) for n in range(7) for p in itertools.product(pieces, repeat=n)]
+    texts += [None, '"x ""y""\r\n, 😀",\x00\n,""\r\n', '"' + '""' * 50_000 + '",b', "x," + "y" * 200_000, 'a,b\n' * 20_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string").repartition(4)
+    for n in (1, 2, 3):
+        got = {r.i: r.r for r in df.select("i", csvdoc.csv_records(F.col("t"), n).alias("r")).collect()}
+        wrong = [t for i, t in enumerate(texts) if got[i] != csvdoc.parse_csv_records(t, n)]
+        assert not wrong, (n, len(wrong), [str(t)[:20] for t in wrong[:20]])
+
+
 def test_csv_line_round_trips_awkward_text(spark):
     values = ['plain', 'a,b', 'say "hi"', 'line\nbreak', 'crlf\r\nx', ' outer ', 'trail\\', '😀', 'NA', '', None]
     df = spark.createDataFrame([(v, "k") for v in values], "v STRING, k STRING")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from moodlake.operators import messages, posts
 from moodlake.plans import feeds
 from moodlake.sources.tables import read_table
@@ -25,7 +27,14 @@ def test_scoring_runs_no_python(spark):
     text = plan_text(news_only)
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     both = plan_text(feeds.scored_rows(topic))
-    assert both.count("ArrowEvalPython") == 1
+    assert both.count("ArrowEvalPython") == 0
+
+
+@pytest.mark.parametrize("report", [
+    feeds.run_sentiment_daily_by_feed,
+])
+def test_reports_keep_post_documents_out_of_python(spark, report):
+    assert "EvalPython" not in plan_text(report(spark, data_root("sf0.01")))
 
 
 def test_post_winner_is_one_shuffle_with_partial_aggregation(spark):
