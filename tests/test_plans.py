@@ -34,6 +34,7 @@ def test_scoring_runs_no_python(spark):
     feeds.run_sentiment_daily_by_feed,
     feeds.run_sentiment_shift_alerts,
     feeds.run_feed_volume_daily,
+    feeds.run_sentiment_daily_trend,
 ])
 def test_reports_keep_post_documents_out_of_python(spark, report):
     assert "EvalPython" not in plan_text(report(spark, data_root("sf0.01")))
