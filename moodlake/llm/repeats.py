@@ -247,6 +247,12 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
                                       ["bucket", "hashes", "block_doc", "block_at", *_PLACES])
 
 
+def _buffers(rows: pa.Table) -> list[dict[str, pa.Buffer]]:
+    """Rows of binary columns without copying what they hold."""
+    columns = [[value.as_buffer() for value in column] for column in rows.columns]
+    return [dict(zip(rows.column_names, row)) for row in zip(*columns)]
+
+
 def _ties(later_only: bool) -> Callable[[pa.Table], pa.Table]:
     """Sort one bucket and keep, row by row, the places of strings that several documents hold.
 
@@ -259,19 +265,30 @@ def _ties(later_only: bool) -> Callable[[pa.Table], pa.Table]:
         if not rows.num_rows:
             return settled
         blocks = rows.select(["block_doc", "block_at"])
-        rows = rows.select(["hashes", *_PLACES]).to_pylist()
-        docs, places = zip(*map(_unpacked, rows))
-        key = np.concatenate([_unplaned(r["hashes"], len(d), np.uint64) for r, d in zip(rows, docs)])
+        rows = _buffers(rows.select(["hashes", *_PLACES]))
+        docs = [np.frombuffer(r["docs"], np.int64) for r in rows]
+        counts = [np.frombuffer(r["counts"], np.uint32) for r in rows]
+        ends = np.cumsum([c.sum(dtype=np.int64) for c in counts])
+        key = np.empty(ends[-1], np.uint64)
+        for row, begin, end in zip(rows, [0, *ends], ends):
+            key[begin:end] = _unplaned(row["hashes"], end - begin, np.uint64)
         order = np.argsort(key)
-        key, doc = key[order], np.concatenate(docs)[order]
-        runs = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-        sizes = np.diff(np.r_[runs, len(key)])
-        least = np.minimum.reduceat(doc, runs)
-        tied = np.zeros(len(key), bool)
-        tied[order] = (doc > np.repeat(least, sizes) if later_only
-                       else np.repeat(np.maximum.reduceat(doc, runs) != least, sizes))
-        ends = np.cumsum([len(d) for d in docs])
-        found = [_runs(d[t], p[t]) for d, p, t in zip(docs, places, np.split(tied, ends[:-1]))]
+        key = key[order]
+        # Most strings occur once; only the others need their documents.
+        same = key[1:] == key[:-1]
+        several = np.flatnonzero(np.r_[same, False] | np.r_[False, same])
+        key, order = key[several], order[several]
+        tied = np.zeros(ends[-1], bool)
+        if len(key):
+            run_ends = np.cumsum(np.concatenate(counts), dtype=np.int64)
+            doc = np.concatenate(docs)[np.searchsorted(run_ends, order, "right")]
+            runs = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+            sizes = np.diff(np.r_[runs, len(key)])
+            least = np.minimum.reduceat(doc, runs)
+            tied[order] = (doc > np.repeat(least, sizes) if later_only
+                           else np.repeat(np.maximum.reduceat(doc, runs) != least, sizes))
+        found = [_runs(*(part[own] for part in _unpacked(row))) if own.any() else (b"",) * len(_PLACES)
+                 for row, own in zip(rows, np.split(tied, ends[:-1]))]
         for name, column in zip(_PLACES, zip(*found)):
             blocks = blocks.append_column(name, pa.array(column, pa.binary()))
         return pa.concat_tables([settled, blocks.filter(pa.array([bool(f[0]) for f in found]))])
@@ -330,17 +347,22 @@ def _cut(text: str | None, places: np.ndarray | None, copied: bool) -> tuple[int
     return len(data), len(data) - len(kept), len(begins), kept
 
 
-def _cut_column(text: pd.Series, places: pd.Series, copied: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_cut(*row) for row in zip(text, places, copied)],
-                        columns=["n_bytes", "n_removed", "n_spans", "kept"])
+def _cut_column(whole: bool) -> Callable[[pd.Series, pd.Series, pd.Series], pd.DataFrame]:
+    """``_cut`` for Spark; with ``whole`` without the characters that a cut has split."""
 
+    def cut(text: pd.Series, places: pd.Series, copied: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame([_cut(*row) for row in zip(text, places, copied)],
+                           columns=["n_bytes", "n_removed", "n_spans", "kept"])
+        if whole:
+            out["kept"] = out["kept"].map(lambda data: data.decode("utf-8", "ignore").encode())
+        return out
 
-def _whole_characters(kept: pd.Series) -> pd.Series:
-    return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
+    return cut
 
 
-def _cut_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with a struct ``_cut``: n_bytes, n_removed, n_spans, kept."""
+def _cut_documents(docs: DataFrame, whole: bool = False) -> DataFrame:
+    """``docs`` with a struct ``_cut``: n_bytes, n_removed, n_spans, kept (``whole``
+    characters only, if asked for)."""
     spark = docs.sparkSession
     folder = run_dir(spark, "repeats")
     texts = docs.select("doc_id", "text")
@@ -361,7 +383,10 @@ def _cut_documents(docs: DataFrame) -> DataFrame:
     drop_stage(spark, f"{folder}/samples")
     repeated = (_repeated_places(marked, buckets, one_in, f"{folder}/suffixes")
                 .withColumnRenamed("places", "_places").join(copies, "doc_id", "full"))
-    cut = F.pandas_udf(_cut_column, "n_bytes long, n_removed long, n_spans long, kept binary")
+    cut = F.pandas_udf(_cut_column(whole), "n_bytes long, n_removed long, n_spans long, kept binary")
+    # Marked nondeterministic so that a filter on the result does not cut every text again,
+    # in Python workers of its own.
+    cut = cut.asNondeterministic()
     return docs.join(repeated, "doc_id", "left").select(
         *(docs[c] for c in docs.columns),
         cut("text", "_places", F.coalesce("_copied", F.lit(False))).alias("_cut"))
@@ -383,9 +408,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Characters that a cut has split are dropped.  Untouched texts, NULL included,
     and all other columns stay as they are.
     """
-    text = F.when(F.col("_cut.n_removed") == 0, F.col("text")).otherwise(
-        F.pandas_udf(_whole_characters, "string")("_cut.kept"))
-    return (_cut_documents(docs).where("_cut.n_removed = 0 OR _cut.n_removed < _cut.n_bytes")
+    text = F.when(F.col("_cut.n_removed") == 0, F.col("text")).otherwise(F.col("_cut.kept").cast("string"))
+    return (_cut_documents(docs, whole=True).where("_cut.n_removed = 0 OR _cut.n_removed < _cut.n_bytes")
             .withColumn("text", text).select(docs.columns))
 
 

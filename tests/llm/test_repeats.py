@@ -1,7 +1,10 @@
 """Removed passages against a dictionary of every 50-byte string."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from moodlake.llm import repeats
@@ -87,3 +90,25 @@ def test_empty_table(spark):
 def test_given_table(spark):
     docs = read_table(spark, data_root("sf0.01"), "documents")
     assert result(docs) == brute_force({r.doc_id: r.text for r in docs.collect()})
+
+
+def test_a_bucket_is_sorted_in_little_memory():
+    # Made-up strings: 400,000 hashes in one bucket, of which few occur twice.
+    count, rng = 400_000, np.random.default_rng(1)
+    hashes = rng.permutation(np.r_[np.arange(count - 100), np.arange(100)]).astype(np.uint64)
+    doc, place = np.repeat(np.arange(count // 100), 100), np.tile(np.arange(100), count // 100)
+    rows = pa.Table.from_batches([repeats._rows([
+        (0, repeats._planes(hashes[a:a + 4000], 5), int(doc[a]), 0, *repeats._runs(doc[a:a + 4000], place[a:a + 4000]))
+        for a in range(0, count, 4000)])])
+    tracemalloc.start()
+    found = repeats._ties(False)(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(len(repeats._unpacked(r)[0]) for r in found.to_pylist()) == 200
+    assert peak < 40 * count
+
+
+def test_texts_are_cut_once(spark):
+    docs = spark.createDataFrame([(1, "a" * 60), (2, "b" + "a" * 60)], "doc_id long, text string")
+    plan = repeats.without_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [") + plan.count("ArrowEvalPython(") == 1, plan
