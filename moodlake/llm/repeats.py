@@ -47,43 +47,33 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 SAMPLE = LENGTH - PERIOD + 1
 PASSES = 3
-BLOCK = 1 << 22       # bytes of text hashed at a time
+BLOCK = 1 << 22       # bytes of text whose strings are packed together
+TOGETHER = 1 << 14    # strings hashed at a time, few enough for a processor's cache
 BUCKET = 1 << 24      # bytes of text whose strings make up a bucket, at most about
 SEEN = 2_000          # documents, about, that are searched for common strings
 HEAVY = 100_000       # expected occurrences that make a string common: some 5 MB in a bucket
 OFTEN = 10            # occurrences seen that such an estimate takes at least
 
 _COVERED = np.isin(np.arange(PERIOD), COVER)
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+_ODD, _MIXED = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _PLACES = ["docs", "starts", "counts", "gaps"]
 _BLOCK = "block_doc long, block_at long, docs binary, starts binary, counts binary, gaps binary"
 _PACKED = f"bucket int, hashes binary, {_BLOCK}"
 
 
-def _string_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of the ``size`` bytes from each position on."""
-    count = len(data) - size + 1
-    part, width, out, done = data.astype(np.uint64) + np.uint64(1), 1, None, 0
-    part *= _ODD
-    while True:
-        if size & width:
-            piece = part[done:done + count]
-            if out is None:
-                out = piece.copy()
-            else:
-                out ^= out >> np.uint64(29)
-                out *= _ODD
-                out += piece
-            done += width
-        if done == size:
-            break
-        longer = part[:-width] ^ (part[:-width] >> np.uint64(32))
-        longer *= _ODD
-        longer += part[width:]
-        part, width = longer, 2 * width
-    out ^= out >> np.uint64(32)
-    out *= _ODD
-    return out ^ (out >> np.uint64(29))
+def _string_hashes(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of the ``size`` bytes from each position in ``at`` on."""
+    words = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))
+    out = np.zeros(len(at), np.uint64)
+    for start in range(0, len(at), TOGETHER):
+        places, part = at[start:start + TOGETHER], out[start:start + TOGETHER]
+        for step in (*range(0, size - 8, 8), size - 8):
+            part ^= words[places + step]
+            part *= _ODD
+            part ^= part >> np.uint64(32)
+            part *= _MIXED
+            part ^= part >> np.uint64(29)
+    return out
 
 
 def _planes(values: np.ndarray, width: int) -> bytes:
@@ -106,8 +96,8 @@ def _text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), offsets.astype(np.int64)
 
 
-def _strings(size: int, candidates: Callable | None, turn: int = 0, turns: int = 1) -> Callable:
-    """Hash the chosen positions of texts, block by block.
+def _strings(size: int, candidates: Callable, turn: int = 0, turns: int = 1) -> Callable:
+    """Hash the strings at the positions that ``candidates`` chooses, block by block.
 
     Yields hashes, rows and places of the strings, the doc_ids of the rows, and where
     in the first one the block starts.  One of ``turns`` calls returns each string,
@@ -118,36 +108,48 @@ def _strings(size: int, candidates: Callable | None, turn: int = 0, turns: int =
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             data, offsets = _text_bytes(batch.column("text"))
-            marks = candidates(batch, offsets) if candidates else None
+            chosen = candidates(batch, offsets)
             for start in range(offsets[0], offsets[-1], BLOCK):
                 end = min(start + BLOCK, offsets[-1])
-                count = min(end, len(data) - size + 1, offsets[-1] - size + 1) - start
-                if count <= 0:
-                    continue
+                at = chosen[slice(*np.searchsorted(chosen, (start, end)))]
                 first = np.searchsorted(offsets, start, "right") - 1
-                last = np.searchsorted(offsets, start + count, "left")
-                begins = offsets[first:last] - start
-                bounds = np.clip(offsets[first:last + 1] - start, 0, count)
-                doc = np.repeat(np.arange(last - first, dtype=np.int32), np.diff(bounds))
-                place = np.arange(count) - begins[doc]
-                chosen = (_COVERED[place % PERIOD] if marks is None
-                          else marks[start - offsets[0]:start - offsets[0] + count])
-                fits = offsets[first + 1:last + 1] - start - size
-                at = np.flatnonzero(chosen & (np.arange(count) <= fits[doc]))
+                last = np.searchsorted(offsets, end, "left")
+                bounds = offsets[first:last + 1]
+                doc = np.repeat(np.arange(last - first, dtype=np.int32), np.diff(np.searchsorted(at, bounds)))
+                fits = at + size <= bounds[1:][doc]
+                at, doc = at[fits], doc[fits]
                 if not len(at):
                     continue
-                hashes = _string_hashes(data[start:start + count + size - 1], size)[at]
+                hashes = _string_hashes(data, at, size)
                 if turns > 1:
                     own = np.flatnonzero(hashes % np.uint64(turns) == turn)
-                    hashes, at = hashes[own], at[own]
+                    hashes, at, doc = hashes[own], at[own], doc[own]
                     if not len(at):
                         continue
-                yield hashes, doc[at], place[at], ids[first:last], -int(begins[0])
+                yield hashes, doc, at - bounds[doc], ids[first:last], int(start - bounds[0])
 
     return blocks
 
 
-def _common_strings(texts: DataFrame, size: int, candidates: Callable | None, one_in: int) -> Broadcast:
+def _covered(batch: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
+    """The sampled positions of all texts."""
+    sizes = np.diff(offsets)
+    pattern = np.resize(_COVERED, sizes.max(initial=0))
+    return offsets[0] + np.flatnonzero(np.concatenate([pattern[:0], *(pattern[:size] for size in sizes)]))
+
+
+def _near_samples(batch: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
+    """The positions whose strings contain a shared sample."""
+    places = [np.frombuffer(b"".join(parts), np.uint32) for parts in batch.column("places").to_pylist()]
+    begin = np.repeat(offsets[:-1], [len(own) for own in places])
+    at = np.sort(begin + np.concatenate([np.zeros(0, np.uint32), *places]))
+    start = np.maximum(begin, at - PERIOD + 1)
+    start[1:] = np.maximum(start[1:], at[:-1] + 1)
+    counts = at - start + 1
+    return np.arange(counts.sum()) + np.repeat(start - np.cumsum(counts) + counts, counts)
+
+
+def _common_strings(texts: DataFrame, size: int, candidates: Callable, one_in: int) -> Broadcast:
     """Sorted hashes of common strings, and the smallest and largest doc_id that hold each."""
     strings = _strings(size, candidates)
 
@@ -323,16 +325,6 @@ def _repeated_places(marked: DataFrame, buckets: int, one_in: int, folder: str)
             .agg(F.flatten(F.collect_list("places")).alias("places")))
 
 
-def _near_samples(batch: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
-    """Marks each position whose string contains a shared sample."""
-    steps = np.zeros(offsets[-1] - offsets[0] + 2, np.int32)
-    for begin, places in zip(offsets - offsets[0], batch.column("places").to_pylist()):
-        at = np.frombuffer(b"".join(places), np.uint32).astype(np.int64)
-        np.add.at(steps, begin + np.maximum(at - PERIOD + 1, 0), 1)
-        np.add.at(steps, begin + at + 1, -1)
-    return np.cumsum(steps[:-1], dtype=np.int32) > 0
-
-
 def _cut(text: str | None, places: np.ndarray | None, copied: bool) -> tuple[int, int, int, bytes]:
     """(bytes, bytes removed, runs removed, what stays) of one text."""
     data = (text or "").encode("utf-8", "surrogatepass")
@@ -376,13 +368,14 @@ def _cut_documents(docs: DataFrame, whole: bool = False) -> DataFrame:
     one_in = held.texts // SEEN + 1
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), held.bytes // BUCKET + 1)
     texts = texts.join(copies, "doc_id", "left_anti")
-    common = _common_strings(texts, SAMPLE, None, one_in)
-    samples = texts.mapInArrow(_deal(_strings(SAMPLE, None), 5, buckets, common, False), _PACKED)
+    common = _common_strings(texts, SAMPLE, _covered, one_in)
+    samples = texts.mapInArrow(_deal(_strings(SAMPLE, _covered), 5, buckets, common, False), _PACKED)
     shared = _shared_places(samples, False, f"{folder}/samples")
     marked = write_stage(texts.join(shared, "doc_id"), f"{folder}/marked")
     drop_stage(spark, f"{folder}/samples")
-    repeated = (_repeated_places(marked, buckets, one_in, f"{folder}/suffixes")
-                .withColumnRenamed("places", "_places").join(copies, "doc_id", "full"))
+    places = _repeated_places(marked, buckets, one_in, f"{folder}/suffixes")
+    drop_stage(spark, f"{folder}/marked")
+    repeated = places.withColumnRenamed("places", "_places").join(copies, "doc_id", "full")
     cut = F.pandas_udf(_cut_column(whole), "n_bytes long, n_removed long, n_spans long, kept binary")
     # Marked nondeterministic so that a filter on the result does not cut every text again,
     # in Python workers of its own.

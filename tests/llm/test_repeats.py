@@ -112,3 +112,26 @@ def test_texts_are_cut_once(spark):
     docs = spark.createDataFrame([(1, "a" * 60), (2, "b" + "a" * 60)], "doc_id long, text string")
     plan = repeats.without_repeats(docs)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython [") + plan.count("ArrowEvalPython(") == 1, plan
+
+
+def test_only_chosen_strings_are_hashed():
+    # Made-up text of 4 million letters with a single shared sample.
+    size = 4_000_000
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([7]), pa.array(["abcdefgh" * (size // 8)]), pa.array([[np.uint32(1000).tobytes()]])],
+        ["doc_id", "text", "places"])
+    tracemalloc.start()
+    found = [*repeats._strings(repeats.LENGTH, repeats._near_samples)(iter([batch]))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    (_, doc, place, ids, block_at), = found
+    assert place.tolist() == list(range(1001 - repeats.PERIOD, 1001)) and set(doc) == {0}
+    assert ids.tolist() == [7] and block_at == 0
+    assert peak < size
+
+
+def test_marked_texts_do_not_stay_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeats, "run_dir", lambda spark, job: f"{tmp_path}/{job}")
+    rows = [(1, "a" * 60), (2, "b" + "a" * 60)]
+    assert result(spark.createDataFrame(rows, "doc_id long, text string")) == brute_force(dict(rows))
+    assert not [p for p in tmp_path.rglob("*") if p.name in ("marked", "samples")]
