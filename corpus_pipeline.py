@@ -16,16 +16,26 @@ from moodlake.session import run_dir, write_stage
 from moodlake.sources.tables import read_table
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in ``dropped``.
+
+    Those ids are written first: Spark then knows how few they are and leaves the
+    texts where they are, instead of shuffling them.
+    """
+    spark = docs.sparkSession
+    ids = write_stage(dropped.select("doc_id"), f"{run_dir(spark, 'dropped')}/ids")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity models accept."""
     scored = toxicity.score_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(scored.where("predicted = 1"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, scored.where("predicted = 1"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
-    later = simhash.near_duplicates(docs).where("doc_id != component_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, simhash.near_duplicates(docs).where("doc_id != component_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

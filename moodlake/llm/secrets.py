@@ -133,7 +133,10 @@ def find_secrets(docs: DataFrame, strings: DataFrame | None = None) -> DataFrame
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by MASK; other rows and columns stay."""
+    """``docs`` with every secret in ``text`` replaced by MASK; other rows and columns stay.
+
+    The spans are written first: Spark then knows how few they are and need not shuffle the texts.
+    """
     by_start = Window.partitionBy("doc_id").orderBy("start", "end")
     earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     joined = (find_secrets(docs)
@@ -141,6 +144,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
               .withColumn("group", F.sum(F.when(F.col("start") > F.col("reach"), 1).otherwise(0)).over(by_start))
               .groupBy("doc_id", "group").agg(F.min("start").alias("start"), F.max("end").alias("end"))
               .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_spans")))
+    joined = write_stage(joined, f"{run_dir(docs.sparkSession, 'secrets')}/spans")
     spans = F.col("_spans")
     pieces = F.transform(spans, lambda span, i: F.substring(
         F.col("text"), (F.when(i == 0, 0).otherwise(F.get(spans, i - 1)["end"]) + 1).cast("int"),

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlake.session import run_dir, write_stage
+from moodlake.session import drop_stage, run_dir, write_stage
 from moodlake.sources.tables import read_table
 
 DISCOUNT = 0.75       # occurrences taken from each difference to the expected count
@@ -176,6 +176,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_
     if models is None or models.isEmpty():
         return _predicted(texts, F.lit(0.0))
     position = F.log1p(F.greatest(text_evidence("text", models), F.lit(0.0)) * 100)
+    for counts in ("pairs", "words"):
+        drop_stage(spark, f"{folder}/{counts}")
     placed = write_stage(texts.select("doc_id", position.alias("position")), f"{folder}/evidence")
     seen = (placed.join(known.where("curve"), "doc_id")
             .groupBy(F.round("position", 2).alias("position"), "toxic").count().collect())

@@ -74,3 +74,21 @@ def test_empty_table(spark):
 def test_given_table(spark):
     docs = read_table(spark, data_root("sf0.01"), "documents")
     check(docs, {r.doc_id: r.text for r in docs.collect()})
+
+
+def test_texts_stay_in_place_when_few_hold_secrets(spark):
+    # Made-up long names without a secret, and one made-up key.
+    rng = random.Random(1)
+    rows = [(i, " ".join("".join(rng.choices("abcdefghijklmnop", k=40)) for _ in range(20))) for i in range(1000)]
+    rows.append((1000, "AKIA" + "A1B2" * 5))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        masked = secrets.mask_secrets(docs)
+        plan = masked._jdf.queryExecution().executedPlan().toString()
+        found = {r.doc_id: r.text for r in masked.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan, plan
+    assert len(found) == len(rows) and found[1000] == secrets.MASK and found[0] == rows[0][1]
