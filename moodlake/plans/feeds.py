@@ -29,7 +29,7 @@ from moodlake.operators import messages, reports
 from moodlake.plans import sinks, versions
 from moodlake.schemas import COMMON, COMMON_COLUMNS, COMMON_KEYED_COLUMNS, SCORED, SCORED_COLUMNS
 from moodlake.session import drop_stage, output_dir, prepare, run_dir, write_stage
-from moodlake.sources.tables import read_table
+from moodlake.sources.tables import empty_table, read_table
 
 TEXT_COLUMN = "public_post_comments"
 LABEL_COLUMN = "Sentiments"
@@ -254,7 +254,7 @@ def score_combined(spark: SparkSession, root: str, out_dir: str | None = None) -
     """
     base = out_dir or output_dir(spark, root)
     if versions.current(spark, f"{base}/combined/table") is None:
-        return spark.createDataFrame([], SCORED)
+        return empty_table(spark, SCORED)
     combined = versions.read_current(spark, f"{base}/combined/table", COMMON)
     return publish_scored(spark, combined, f"{base}/scored")
 

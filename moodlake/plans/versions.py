@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from moodlake.sources.tables import empty_table
+
 PREFIX = "version="
 MARKER = "_PUBLISHED"
 
@@ -59,5 +61,5 @@ def read_current(spark: SparkSession, path: str, schema: StructType | str) -> Da
     """The newest published version of a Parquet table; empty before the first."""
     folder = current(spark, path)
     if folder is None:
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return spark.read.parquet(folder)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moodlake.schemas import TOPIC_MESSAGES
 from moodlake.session import drop_stage, run_dir, write_stage
-from moodlake.sources.tables import table_path
+from moodlake.sources.tables import empty_table, table_path
 from moodlake.streaming.common import read_parquet_or_none
 
 CREATE_TIME = 0  # timestamp_type of messages stamped by their publisher
@@ -22,7 +22,7 @@ CREATE_TIME = 0  # timestamp_type of messages stamped by their publisher
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """All messages published below ``folder``; none before the first."""
     stored = read_parquet_or_none(spark, table_path(folder, "topic_messages"))
-    return spark.createDataFrame([], TOPIC_MESSAGES) if stored is None else stored
+    return empty_table(spark, TOPIC_MESSAGES) if stored is None else stored
 
 
 def publish(messages: DataFrame, topic: str, folder: str, partitions: int = 6) -> None:

@@ -21,6 +21,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows: a Parquet table of no files.
+
+    Unlike a frame made from an empty Python list, it starts no Python workers.
+    """
+    return spark.read.schema(schema).parquet()
+
+
 def _is_single_file(table: DataFrame, path: str) -> bool:
     """Whether the table is one file rather than a folder of part files.
 

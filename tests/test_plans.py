@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from moodlake.operators import messages, posts
-from moodlake.plans import feeds
+from moodlake.plans import feeds, versions
+from moodlake.sources import filetopic, topics
 from moodlake.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -40,6 +41,14 @@ def test_reports_keep_post_documents_out_of_python(spark, report):
     assert "EvalPython" not in plan_text(report(spark, data_root("sf0.01")))
 
 
+def test_tables_not_yet_written_start_no_python(spark, scratch):
+    before = versions.read_current(spark, f"{scratch}/sent", "rows BIGINT")
+    topic = filetopic.read(spark, scratch)
+    for table, columns in ((before, ["rows"]), (topic, list(topics.ENVELOPE))):
+        assert table.columns == columns and table.count() == 0
+        assert "ExistingRDD" not in plan_text(table)  # rows that Python workers would hand over
+
+
 def test_post_winner_is_one_shuffle_with_partial_aggregation(spark):
     df = posts.post_current_state(read_table(spark, data_root("sf0.01"), "post_listings"))
     text = df._jdf.queryExecution().executedPlan().toString()
