@@ -1,11 +1,9 @@
 """CSV documents carried in message bodies.
 
 Spark's CSV reader works on files and ``from_csv`` on a single record.  A whole
-CSV document held in one column value with a known number of fields is cut into
-records and fields by regular expressions, so documents of any number stay in
-Spark's own rows.  Documents that name their columns are parsed by a small
-vectorized helper run inside Spark tasks (Arrow batches through a pandas UDF).
-Writing CSV lines stays in built-in Spark expressions.
+CSV document held in one column value is cut into records and fields by regular
+expressions, so documents of any number stay in Spark's own rows.  Writing CSV
+lines stays in built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -14,15 +12,8 @@ import csv
 import io
 import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
-
-# Ship this module's helpers inside the tasks, so Python workers need only
-# pandas and PySpark, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def parse_csv_records(text: str | None, n_fields: int) -> list[list[str | None]] | None:
@@ -54,39 +45,40 @@ def parse_csv_records(text: str | None, n_fields: int) -> list[list[str | None]]
 # Possessive quantifiers keep long fields off the regular expression engine's stack.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",\\r\\n][^,\\r\\n]*+|)'
 
+# The start of a quoted name, and one name of a header with the comma before it.  Unlike in
+# records, text after a closing quote belongs to the name and the last quote may stay open.
+_QUOTED = '"([^"]*+(?:""[^"]*+)*+)'
+_NAME = rf'\G,({_QUOTED}(?:"[^,\r]*+|\z)|[^",\r][^,\r]*+|)(?:\r*+\z|(?=,))'
+
+
+def csv_names(header: Column) -> Column:
+    """The column names in the first line of a CSV text; NULL when a CR divides it."""
+    line = F.concat(F.lit(","), F.regexp_replace(header, r"\r\z", ""))
+
+    def name(field: Column) -> Column:
+        quoted = F.regexp_extract(field, rf"\A{_QUOTED}", 1)
+        return F.when(field.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')),
+                                                      F.substr(field, F.length(quoted) + 3))).otherwise(field)
+
+    whole = F.array_join(F.regexp_extract_all(line, F.lit(_NAME), F.lit(0)), "") == line
+    return F.when(whole, F.transform(F.regexp_extract_all(line, F.lit(_NAME), F.lit(1)), name))
+
 
-def csv_records(text: Column, n_fields: int) -> Column:
+def csv_records(text: Column, n_fields: int | Column) -> Column:
     """``parse_csv_records`` as a column: array of records, each an array of strings."""
-    record = rf"\G(?![\r\n]|\z)(?:{_FIELD},){{{n_fields - 1}}}+{_FIELD}(?:\r*+\n|\r*+\z)"
+    n_fields = n_fields if isinstance(n_fields, Column) else F.lit(n_fields)
+    record = F.concat(F.lit(rf"\G(?![\r\n]|\z)(?:{_FIELD},){{"), (n_fields - 1).cast("string"),
+                      F.lit(rf"}}+{_FIELD}(?:\r*+\n|\r*+\z)"))
     field = rf"\G({_FIELD})(?:,|[\r\n]*+\z)"
     value = lambda f: (F.when(f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2),
                                                            F.lit('""'), F.lit('"')))
                        .when(f != "", f))
-    records = F.regexp_extract_all(text, F.lit(record), F.lit(0))
+    records = F.regexp_extract_all(text, record, F.lit(0))
     # Matching ends at the first record that is not as it should be.
     return F.when(F.array_join(records, "") == text, F.transform(records, lambda r: F.transform(
         F.slice(F.regexp_extract_all(r, F.lit(field), F.lit(1)), 1, n_fields), value)))
 
 
-def parse_csv_column(text: str | None, column: str) -> list[str | None] | None:
-    """One column of a CSV text with a header, in record order; None when the text is not
-    CSV, lacks the column, or a record is not as long as the header."""
-    header, _, rest = (text or "").partition("\n")
-    names = next(csv.reader([header.removesuffix("\r")]), [])
-    records = parse_csv_records(rest, len(names)) if column in names else None
-    return None if records is None else [record[names.index(column)] for record in records]
-
-
-def csv_column_udf(column: str):
-    """pandas UDF: CSV text -> the values of ``column``, NULL if there are none to read."""
-
-    @F.pandas_udf(ArrayType(StringType()))
-    def parse(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: parse_csv_column(t, column))
-
-    return parse.asNondeterministic()
-
-
 def csv_field(c: Column) -> Column:
     """One CSV field: enclosed in double quotes (inner quotes doubled) when it
     holds a comma, double quote, CR or LF, or is empty; NULL is written as an

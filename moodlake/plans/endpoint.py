@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions import codec, scoring
-from moodlake.functions.csvdoc import csv_column_udf
+from moodlake.functions.csvdoc import csv_names, csv_records
 from moodlake.plans.feeds import TEXT_COLUMN
 
 CSV = "text/csv"
@@ -29,8 +29,14 @@ def answer_requests(requests: DataFrame, accept: str = "application/json") -> Da
     if accept not in ACCEPTED:
         raise ValueError(f"unsupported output type {accept!r}; use one of {ACCEPTED}")
     readable = F.coalesce((F.col("content_type") == CSV) & codec.utf8_valid("body"), F.lit(False))
-    texts = csv_column_udf(TEXT_COLUMN)(F.when(readable, codec.body_text("body")))
-    scored = (requests.select("request_key", texts.alias("texts"))
+    documents = (requests.select("request_key", F.when(readable, codec.body_text("body")).alias("text"))
+                 .withColumn("header", F.substring_index("text", "\n", 1))
+                 .withColumn("names", csv_names(F.col("header")))
+                 .withColumn("place", F.array_position("names", TEXT_COLUMN))
+                 .withColumn("rest", F.when(F.col("place") > 0, F.expr("substr(text, length(header) + 2)")))
+                 .withColumn("records", csv_records(F.col("rest"), F.size("names"))))
+    texts = F.transform("records", lambda r: F.get(r, F.col("place").cast("int") - 1))
+    scored = (documents.select("request_key", texts.alias("texts"))
               .withColumn("probabilities", scoring.nested_probabilities("texts")))
     result = (F.col("probabilities") if accept == CSV
               else scoring.nested_labels(F.col("probabilities")).alias("labels"))

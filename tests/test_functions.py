@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import itertools
 import math
@@ -175,6 +176,22 @@ def test_csv_records_in_a_column_are_those_of_the_parser(spark):
         assert not wrong, (n, len(wrong), [str(t)[:20] for t in wrong[:20]])
 
 
+def test_csv_names_are_those_of_the_parser(spark):
+    # Made-up headers, most of them oddly quoted.
+    headers = ["".join(p) for n in range(7) for p in itertools.product(["a", '"', ",", "\r"], repeat=n)]
+
+    def parsed(header):
+        try:
+            return next(csv.reader([header.removesuffix("\r")]), []) or [""]
+        except csv.Error:
+            return None
+
+    df = spark.createDataFrame(list(enumerate(headers)), "i int, t string").repartition(4)
+    got = {r.i: r.r for r in df.select("i", csvdoc.csv_names(F.col("t")).alias("r")).collect()}
+    wrong = [(t, got[i], parsed(t)) for i, t in enumerate(headers) if got[i] != parsed(t)]
+    assert not wrong, (len(wrong), wrong[:20])
+
+
 def test_csv_line_round_trips_awkward_text(spark):
     values = ['plain', 'a,b', 'say "hi"', 'line\nbreak', 'crlf\r\nx', ' outer ', 'trail\\', '😀', 'NA', '', None]
     df = spark.createDataFrame([(v, "k") for v in values], "v STRING, k STRING")

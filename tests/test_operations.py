@@ -34,11 +34,13 @@ def test_requests_are_answered_in_order_and_apart(spark):
         "ok": 'id,public_post_comments\n1,"a, ""b""\nc"\n2,\n3,plain\n4," outer "\n',
         "long": f"public_post_comments\r\n{long}\r\nplain\r\n", "header": "id,public_post_comments",
         "no column": "id,title\n1,plain\n", "ragged": "id,public_post_comments\n1\n", "empty": "",
-        "quote": 'public_post_comments\n"open\n'}
+        "quote": 'public_post_comments\n"open\n', "divided header": "id\rpublic_post_comments\n1\n"}
     rows = [(k, "text/csv", bytearray(v.encode())) for k, v in bodies.items()]
     rows += [("null", "text/csv", None), ("bytes", "text/csv", bytearray(b"public_post_comments\n\xff\n")),
              ("type", "text/html", rows[0][2]), ("no type", None, rows[0][2])]
     frame = spark.createDataFrame(rows, REQUEST)
+    plan = endpoint.answer_requests(frame)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan  # whole documents would go to Python workers in large batches
     got = {r.request_key: (r.status, r.n_rows, r.labels) for r in endpoint.answer_requests(frame).collect()}
     label = labels_of(spark, ['a, "b"\nc', "plain", " outer ", long])
     assert got.pop("ok") == ("ok", 4, [label['a, "b"\nc'], None, label["plain"], label[" outer "]])
